@@ -164,3 +164,99 @@ def stream_error_counts(chunks: DataFrame) -> DataFrame:
         F.count_distinct("request_id").alias("requests"),
         F.count_if(F.col("seq") == 0).alias("first_in_stream"),
     )
+
+
+# Reference SQL (DuckDB dialect) used to test the jobs. The gate is written the direct way:
+# concatenate each request's text, find the tag, and cut every chunk against that position.
+DECODED_CHUNKS_CTE = """
+uc AS (SELECT DISTINCT request_id, seq, line FROM chunk_lines),
+parsed_lines AS (
+    SELECT request_id, seq, line, coalesce(json_valid(line), false) AS ok FROM uc
+),
+dec AS (
+    SELECT request_id, seq, kind,
+           CASE WHEN kind = 'text' THEN json_extract_string(line, '$.response') END AS response,
+           CASE WHEN kind = 'error' THEN
+                CASE WHEN json_type(line, '$.error') = 'VARCHAR' THEN json_extract_string(line, '$.error')
+                     ELSE CAST(json_extract(line, '$.error') AS VARCHAR) END END AS error
+    FROM (
+        SELECT request_id, seq, line,
+               CASE WHEN NOT ok OR json_type(line) <> 'OBJECT' THEN 'skip'
+                    WHEN json_exists(line, '$.response') AND json_type(line, '$.response') = 'VARCHAR' THEN 'text'
+                    WHEN json_exists(line, '$.response') THEN 'invalid'
+                    WHEN json_exists(line, '$.error') THEN 'error'
+                    ELSE 'skip' END AS kind
+        FROM parsed_lines)
+)"""
+
+FRAMES_CTE = DECODED_CHUNKS_CTE + """,
+live AS (
+    SELECT * FROM (
+        SELECT *, min(CASE WHEN kind = 'invalid' THEN seq END) OVER (PARTITION BY request_id) AS stop FROM dec)
+    WHERE stop IS NULL OR seq <= stop
+),
+txt AS (
+    SELECT request_id, seq, response,
+           CAST(coalesce(sum(length(response)) OVER (PARTITION BY request_id ORDER BY seq
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS start
+    FROM live WHERE kind = 'text'
+),
+whole AS (SELECT request_id, string_agg(response, '' ORDER BY seq) AS s FROM txt GROUP BY request_id),
+cut AS (
+    SELECT request_id, CASE WHEN instr(s, '</think>') > 0 THEN instr(s, '</think>') + 7 END AS p FROM whole
+),
+frames AS (
+    SELECT t.request_id, t.seq, substring(t.response, greatest(c.p - t.start, 0) + 1) AS text,
+           NULL::VARCHAR AS error
+    FROM txt t JOIN cut c ON t.request_id = c.request_id
+    WHERE c.p IS NOT NULL AND length(t.response) > 0 AND t.start + length(t.response) > c.p
+    UNION ALL
+    SELECT request_id, seq, NULL::VARCHAR,
+           CASE WHEN kind = 'error' THEN error ELSE 'invalid response' END
+    FROM live WHERE kind IN ('error', 'invalid')
+),
+first_error AS (
+    SELECT request_id, min(seq) AS fe FROM frames WHERE error IS NOT NULL GROUP BY request_id
+),
+answers AS (
+    SELECT r.request_id,
+           coalesce((SELECT string_agg(f.text, '' ORDER BY f.seq) FROM frames f
+                     WHERE f.request_id = r.request_id AND f.text IS NOT NULL
+                       AND (e.fe IS NULL OR f.seq < e.fe)), '') AS answer,
+           (SELECT f.error FROM frames f WHERE f.request_id = r.request_id AND f.seq = e.fe) AS error
+    FROM (SELECT DISTINCT request_id FROM chunk_lines) r
+    LEFT JOIN first_error e ON e.request_id = r.request_id
+)"""
+
+DECODE_CHUNK_LINES_SQL = "WITH" + DECODED_CHUNKS_CTE + "\nSELECT request_id, seq, kind, response, error FROM dec"
+
+GATE_CHUNKS_SQL = "WITH" + FRAMES_CTE + "\nSELECT request_id, seq, text, error FROM frames"
+
+ASSEMBLE_ANSWERS_SQL = "WITH" + FRAMES_CTE + "\nSELECT request_id, answer, error FROM answers"
+
+REQUEST_STREAM_STATS_SQL = "WITH" + FRAMES_CTE + """,
+counts AS (
+    SELECT request_id, count(*) AS lines,
+           count(*) FILTER (WHERE kind = 'text') AS text_chunks,
+           count(*) FILTER (WHERE kind = 'skip') AS skipped,
+           count(*) FILTER (WHERE kind = 'error') AS errors,
+           count(*) FILTER (WHERE kind = 'invalid') AS invalid
+    FROM dec GROUP BY request_id
+),
+all_text AS (
+    SELECT request_id, string_agg(response, '' ORDER BY seq) AS s FROM dec WHERE kind = 'text' GROUP BY request_id
+)
+SELECT c.request_id, c.lines, c.text_chunks, c.skipped, c.errors, c.invalid,
+       coalesce(contains(t.s, '</think>'), false) AS closed,
+       CAST(length(a.answer) AS BIGINT) AS answer_chars,
+       contains(a.answer, '<think>') OR contains(a.answer, '</think>') AS tag_in_answer
+FROM counts c LEFT JOIN all_text t ON t.request_id = c.request_id
+JOIN answers a ON a.request_id = c.request_id
+"""
+
+STREAM_ERROR_COUNTS_SQL = "WITH" + DECODED_CHUNKS_CTE + """
+SELECT CASE WHEN kind = 'invalid' THEN 'invalid response' ELSE error END AS error,
+       count(*) AS lines, count(DISTINCT request_id) AS requests,
+       count(*) FILTER (WHERE seq = 0) AS first_in_stream
+FROM dec WHERE kind IN ('error', 'invalid') GROUP BY 1
+"""

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from netpulse.operators.enrich import inventory_ids
 from netpulse.operators.latest import newest_enriched_rows
-from netpulse.operators.questions import validate_questions
-from netpulse.operators.retrieval import ID_MISS_BRANCHES, route_questions
+from netpulse.operators.questions import _trim_sql, validate_questions
+from netpulse.operators.retrieval import ID_MISS_BRANCHES, _retrieval_cte, route_questions
 
 
 def branch_counts(questions: DataFrame, parsed: DataFrame, logs: DataFrame, devices: DataFrame) -> DataFrame:
@@ -69,3 +69,33 @@ def missing_device_requests(parsed: DataFrame, logs: DataFrame, devices: DataFra
     return missing.join(listed, "device_id", "left").select(
         "device_id", "questions", F.coalesce(F.col("in_inventory"), F.lit(False)).alias("in_inventory")
     )
+
+
+# Reference SQL (DuckDB dialect) used to test the jobs.
+BRANCH_COUNTS_SQL = _retrieval_cte() + f""",
+vq AS (SELECT DISTINCT question_id, message FROM questions),
+rejected AS (
+    SELECT question_id, 'rejected' AS branch FROM vq
+    WHERE message IS NULL OR {_trim_sql("message")} = ''
+)
+SELECT branch, count(DISTINCT question_id) AS questions
+FROM (SELECT question_id, branch FROM routes UNION ALL SELECT question_id, branch FROM rejected)
+GROUP BY branch
+"""
+
+ASKED_DEVICE_COUNTS_SQL = _retrieval_cte() + """,
+asked AS (
+    SELECT device_id, count(DISTINCT question_id) AS questions FROM parsed
+    WHERE device_id IS NOT NULL GROUP BY device_id
+)
+SELECT a.device_id, a.questions, i.device_id IS NOT NULL AS found,
+       CAST(row_number() OVER (ORDER BY a.questions DESC, a.device_id ASC) AS INTEGER) AS hot_rank
+FROM asked a LEFT JOIN ids i ON a.device_id = i.device_id
+"""
+
+MISSING_DEVICE_REQUESTS_SQL = _retrieval_cte() + """
+SELECT r.device_id, count(DISTINCT r.question_id) AS questions,
+       EXISTS (SELECT 1 FROM device_info d WHERE d.device_id = r.device_id) AS in_inventory
+FROM routes r WHERE r.branch IN ('id_miss', 'id_miss_model_hit', 'id_miss_model_miss')
+GROUP BY r.device_id
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from netpulse.functions.ordering import log_recency_order, recency_order
 from netpulse.functions.timefmt import seconds_between
+from netpulse.operators.enrich import ENRICHED_ROWS_CTE
 from netpulse.schemas import ACTIVITY_COLUMNS
 
 
@@ -83,3 +84,34 @@ def stale_devices(logs: DataFrame, devices: DataFrame, gap_hours: float = 24.0)
     stale = F.col("last_seen").isNull() | (F.col("last_seen") < t_max - gap)
     hours = seconds_between(F.col("last_seen"), t_max) / F.lit(3600.0)
     return joined_ids.where(stale).select("device_id", "last_seen", hours.alias("hours_silent"))
+
+
+# Reference SQL (DuckDB dialect) used to test the jobs: a full window over every joined row.
+LATEST_ROWS_CTE = ENRICHED_ROWS_CTE + """,
+latest AS (
+    SELECT device_id, device_model, location, timestamp, status FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY device_id
+            ORDER BY timestamp DESC NULLS LAST, status ASC NULLS LAST,
+                     device_model ASC NULLS LAST, location ASC NULLS LAST) AS rn
+        FROM joined) WHERE rn = 1
+)"""
+
+LATEST_STATUS_SQL = "WITH" + LATEST_ROWS_CTE + "\nSELECT * FROM latest"
+
+CURRENTLY_ONLINE_DEVICES_SQL = "WITH" + LATEST_ROWS_CTE + """
+SELECT device_id, device_model, location, timestamp AS last_seen FROM latest WHERE status = 'online'
+"""
+
+CURRENT_STATUS_BY_LOCATION_SQL = "WITH" + LATEST_ROWS_CTE + """
+SELECT location, status, count(*) AS devices FROM latest GROUP BY location, status
+"""
+
+STALE_DEVICES_SQL = "WITH" + ENRICHED_ROWS_CTE + """,
+tmax AS (SELECT max(timestamp) AS t FROM activity_log),
+seen AS (SELECT device_id, max(timestamp) AS last_seen FROM joined GROUP BY device_id)
+SELECT s.device_id, s.last_seen,
+       (epoch_us(tmax.t) - epoch_us(s.last_seen)) / 3600000000.0 AS hours_silent
+FROM seen s, tmax
+WHERE s.last_seen IS NULL OR s.last_seen < tmax.t - INTERVAL 24 HOUR
+"""

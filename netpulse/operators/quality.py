@@ -96,3 +96,57 @@ def late_arrivals(logs: DataFrame, lateness: dt.timedelta = dt.timedelta(hours=1
     delay = seconds_between(F.col("timestamp"), F.col("received_at"))
     late = logs.where(F.col("timestamp").isNotNull()).withColumn("delay_seconds", delay)
     return late.where(F.col("delay_seconds") > F.lit(lateness.total_seconds())).select(*LOG_COLUMNS, "delay_seconds")
+
+
+# Reference SQL (DuckDB dialect) used to test the jobs.
+DIMENSION_VIOLATIONS_SQL = """
+WITH g AS (
+    SELECT device_id, count(*) AS n,
+           count(*) FILTER (WHERE device_model IS NULL) AS nm,
+           count(*) FILTER (WHERE location IS NULL) AS nl
+    FROM device_info GROUP BY device_id
+)
+SELECT NULL::VARCHAR AS device_id, 'null_key' AS violation, n AS row_count FROM g WHERE device_id IS NULL
+UNION ALL SELECT device_id, 'duplicate_key', n FROM g WHERE device_id IS NOT NULL AND n >= 2
+UNION ALL SELECT device_id, 'null_model', nm FROM g WHERE device_id IS NOT NULL AND nm > 0
+UNION ALL SELECT device_id, 'null_location', nl FROM g WHERE device_id IS NOT NULL AND nl > 0
+"""
+
+DUPLICATE_LOGS_SQL = """
+WITH v AS (
+    SELECT log_id, count(*) AS c FROM activity_log WHERE log_id IS NOT NULL
+    GROUP BY log_id, device_id, timestamp, status, received_at
+)
+SELECT log_id, sum(c)::BIGINT AS row_count, count(*) AS versions, count(*) > 1 AS conflicting
+FROM v GROUP BY log_id HAVING sum(c) >= 2
+"""
+
+DEDUPE_LOGS_SQL = """
+WITH d AS (SELECT DISTINCT log_id, device_id, timestamp, status, received_at FROM activity_log)
+SELECT log_id, device_id, timestamp, status, received_at FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY log_id ORDER BY received_at DESC NULLS LAST, status ASC NULLS LAST,
+                                     timestamp ASC NULLS LAST, device_id ASC NULLS LAST) AS rn
+    FROM d WHERE log_id IS NOT NULL) WHERE rn = 1
+UNION ALL
+SELECT log_id, device_id, timestamp, status, received_at FROM d WHERE log_id IS NULL
+"""
+
+UNLISTED_STATUSES_SQL = """
+SELECT status, count(*) AS rows, count(DISTINCT device_id) AS devices
+FROM activity_log WHERE status IS NULL OR status NOT IN ('online', 'offline', 'standby')
+GROUP BY status
+"""
+
+TOP_ACTIVE_DEVICES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY events DESC, device_id ASC) AS INTEGER) AS rank, device_id, events
+FROM (SELECT device_id, count(*) AS events FROM activity_log WHERE device_id IS NOT NULL GROUP BY device_id)
+ORDER BY rank LIMIT 20
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT log_id, device_id, timestamp, status, received_at,
+       (epoch_us(received_at) - epoch_us(timestamp)) / 1000000.0 AS delay_seconds
+FROM activity_log
+WHERE timestamp IS NOT NULL AND epoch_us(received_at) - epoch_us(timestamp) > 3600000000
+"""

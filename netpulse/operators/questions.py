@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netpulse.functions.text import first_match, unicode_trim
+from netpulse.functions.text import WHITESPACE_CLASS, first_match, java_regex, unicode_trim
 from netpulse.functions.vocabulary import (
     DEVICE_ID_PATTERN,
     INTENT_CHECK_STATUS,
@@ -77,3 +77,56 @@ def frequent_questions(questions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("questions"), F.min("question_id").alias("first_question_id")
     )
     return grouped.where(F.col("questions") >= 2)
+
+
+# Reference SQL (DuckDB dialect) used to test the jobs.
+def _trim_sql(expr: str) -> str:
+    ws = WHITESPACE_CLASS
+    return f"regexp_replace({expr}, '^{ws}+|{ws}+$', '', 'g')"
+
+
+def _lower_sql(expr: str) -> str:
+    # Unicode lower-casing maps U+0130 to "i" plus U+0307; DuckDB's lower() drops the dot.
+    return f"lower(replace({expr}, '\u0130', 'i\u0307'))"
+
+
+def _parsed_cte() -> str:
+    hit = " OR ".join(f"contains(m, '{k}')" for k in INTENT_KEYWORDS)
+    id_re, term_re = java_regex(DEVICE_ID_PATTERN), java_regex(MODEL_TERM_PATTERN)
+    return f"""
+uq AS (SELECT DISTINCT question_id, message FROM questions),
+validated AS (
+    SELECT question_id, {_trim_sql("message")} AS text FROM uq
+),
+accepted AS (SELECT question_id, text FROM validated WHERE text IS NOT NULL AND text <> ''),
+lowered AS (SELECT question_id, text, {_lower_sql('text')} AS m FROM accepted),
+parsed AS (
+    SELECT question_id, text,
+           CASE WHEN {hit} THEN '{INTENT_CHECK_STATUS}' ELSE '{INTENT_UNKNOWN}' END AS intent,
+           CASE WHEN {hit} THEN upper(NULLIF(regexp_extract(m, '{id_re}', 0), '')) END AS device_id,
+           CASE WHEN {hit} THEN NULLIF(regexp_extract(m, '{term_re}', 0), '') END AS model_term
+    FROM lowered
+)"""
+
+
+PARSED_QUESTIONS_CTE = _parsed_cte()
+
+VALIDATE_QUESTIONS_SQL = f"""
+WITH uq AS (SELECT DISTINCT question_id, message FROM questions),
+t AS (SELECT question_id, message, {_trim_sql("message")} AS text FROM uq)
+SELECT question_id, text,
+       message IS NOT NULL AND text <> '' AS accepted,
+       CASE WHEN message IS NULL THEN 'missing' WHEN text = '' THEN 'empty' END AS reason
+FROM t
+"""
+
+PARSE_QUESTIONS_SQL = "WITH" + PARSED_QUESTIONS_CTE + """
+SELECT question_id, intent, device_id, model_term FROM parsed
+"""
+
+FREQUENT_QUESTIONS_SQL = f"""
+WITH uq AS (SELECT DISTINCT question_id, message FROM questions),
+n AS (SELECT question_id, {_lower_sql(_trim_sql("message"))} AS message FROM uq)
+SELECT message, count(*) AS questions, min(question_id) AS first_question_id
+FROM n WHERE message IS NOT NULL AND message <> '' GROUP BY message HAVING count(*) >= 2
+"""

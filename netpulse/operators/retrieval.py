@@ -22,7 +22,9 @@ from netpulse.functions.ordering import recency_order
 from netpulse.functions.text import contains_pattern, like_literal_key
 from netpulse.functions.timefmt import python_time_text
 from netpulse.functions.vocabulary import INTENT_CHECK_STATUS
+from netpulse.operators.enrich import ENRICHED_ROWS_CTE
 from netpulse.operators.latest import first_per_device, newest_enriched_rows
+from netpulse.operators.questions import PARSED_QUESTIONS_CTE
 from netpulse.schemas import ACTIVITY_COLUMNS
 
 MODEL_HIT_BRANCHES = ("model_hit", "id_miss_model_hit")
@@ -245,3 +247,78 @@ def question_contexts(
     if keep_text:
         cols.append("text")
     return q.select(*cols)
+
+
+# Reference SQL (DuckDB dialect) used to test the jobs. It ranks every joined row per term
+# with a LIKE join, the direct form of the search.
+def _retrieval_cte(case_sensitive: bool = True) -> str:
+    model = "j.device_model" if case_sensitive else "lower(j.device_model)"
+    term = "t.term" if case_sensitive else "lower(t.term)"
+    return "WITH" + ENRICHED_ROWS_CTE + "," + PARSED_QUESTIONS_CTE + f""",
+terms AS (SELECT DISTINCT model_term AS term FROM parsed WHERE model_term IS NOT NULL),
+term_rows AS (
+    SELECT t.term, j.device_id, j.device_model, j.location, j.status, j.timestamp,
+           CAST(row_number() OVER (
+               PARTITION BY t.term
+               ORDER BY j.timestamp DESC NULLS LAST, j.device_id ASC NULLS LAST, j.status ASC NULLS LAST,
+                        j.device_model ASC NULLS LAST, j.location ASC NULLS LAST) AS INTEGER) AS rank
+    FROM terms t JOIN joined j ON {model} LIKE '%' || {term} || '%'
+),
+top_rows AS (SELECT * FROM term_rows WHERE rank <= 5),
+firsts AS (
+    SELECT *, row_number() OVER (PARTITION BY term, device_id ORDER BY rank) AS d FROM top_rows
+),
+lists AS (
+    SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY rank) AS INTEGER) AS rank,
+           device_id, device_model, location, status, timestamp
+    FROM firsts WHERE d = 1
+),
+ids AS (SELECT DISTINCT device_id FROM joined),
+found_terms AS (SELECT DISTINCT term FROM term_rows),
+routes AS (
+    SELECT p.question_id, p.text, p.device_id, p.model_term,
+           CASE WHEN p.intent <> '{INTENT_CHECK_STATUS}' THEN 'off_topic'
+                WHEN p.device_id IS NOT NULL AND i.device_id IS NOT NULL THEN 'id_hit'
+                WHEN p.device_id IS NOT NULL AND p.model_term IS NOT NULL AND f.term IS NOT NULL THEN 'id_miss_model_hit'
+                WHEN p.device_id IS NOT NULL AND p.model_term IS NOT NULL THEN 'id_miss_model_miss'
+                WHEN p.device_id IS NOT NULL THEN 'id_miss'
+                WHEN p.model_term IS NOT NULL AND f.term IS NOT NULL THEN 'model_hit'
+                WHEN p.model_term IS NOT NULL THEN 'model_miss'
+                ELSE 'need_entity' END AS branch
+    FROM parsed p LEFT JOIN ids i ON p.device_id = i.device_id
+    LEFT JOIN found_terms f ON p.model_term = f.term
+),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY device_id
+            ORDER BY timestamp DESC NULLS LAST, status ASC NULLS LAST,
+                     device_model ASC NULLS LAST, location ASC NULLS LAST) AS rn
+        FROM joined) WHERE rn = 1
+)"""
+
+
+NEWEST_ROWS_PER_TERM_SQL = _retrieval_cte() + """
+SELECT term, rank, device_id, device_model, location, status, timestamp FROM top_rows
+"""
+
+ROUTE_QUESTIONS_SQL = _retrieval_cte() + "\nSELECT question_id, branch FROM routes"
+
+
+def _by_model_sql(case_sensitive: bool) -> str:
+    return _retrieval_cte(case_sensitive) + """
+SELECT r.question_id, l.rank, l.term, l.device_id, l.device_model, l.location, l.status, l.timestamp
+FROM routes r JOIN lists l ON r.model_term = l.term
+WHERE r.branch IN ('model_hit', 'id_miss_model_hit')
+"""
+
+
+RETRIEVE_BY_MODEL_SQL = _by_model_sql(True)
+RETRIEVE_BY_MODEL_CI_SQL = _by_model_sql(False)
+
+RETRIEVE_BY_ID_SQL = _retrieval_cte() + """
+SELECT p.question_id, p.device_id, l.device_id IS NOT NULL AS found,
+       l.device_model, l.location, l.timestamp, l.status
+FROM parsed p LEFT JOIN latest l ON p.device_id = l.device_id
+WHERE p.device_id IS NOT NULL
+"""

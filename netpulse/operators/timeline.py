@@ -131,3 +131,60 @@ def uptime_share(logs: DataFrame, statuses: Sequence[str] = STATUSES, **kw) -> D
         "device_id", "observed_seconds", *[f"{s}_seconds" for s in statuses],
         (F.col("online_seconds") / F.col("observed_seconds")).alias("online_share"),
     )
+
+
+# Reference SQL (DuckDB dialect) used to test the jobs: one ordered window per device.
+STATUS_SEQUENCE_CTE = """
+clean AS (
+    SELECT DISTINCT device_id, timestamp, status FROM activity_log
+    WHERE device_id IS NOT NULL AND timestamp IS NOT NULL AND status IN ('online', 'offline', 'standby')
+),
+seq AS (
+    SELECT *, lag(status) OVER (PARTITION BY device_id ORDER BY timestamp, status) AS prev_status
+    FROM clean
+),
+runs AS (
+    SELECT *, sum(CASE WHEN prev_status IS NULL OR prev_status <> status THEN 1 ELSE 0 END)
+              OVER (PARTITION BY device_id ORDER BY timestamp, status
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS run
+    FROM seq
+),
+periods AS (
+    SELECT device_id, run, min(status) AS status, min(timestamp) AS started_at,
+           max(timestamp) AS last_at, count(*) AS events
+    FROM runs GROUP BY device_id, run
+),
+closed AS (
+    SELECT p.*, n.started_at AS ended_at FROM periods p
+    LEFT JOIN periods n ON n.device_id = p.device_id AND n.run = p.run + 1
+)"""
+
+STATUS_TRANSITION_COUNTS_SQL = "WITH" + STATUS_SEQUENCE_CTE + """
+SELECT device_id, prev_status AS from_status, status AS to_status, count(*) AS transitions
+FROM seq WHERE prev_status IS NOT NULL AND prev_status <> status GROUP BY 1, 2, 3
+"""
+
+FLAPPING_DEVICES_SQL = "WITH" + STATUS_SEQUENCE_CTE + """
+SELECT device_id, date_trunc('hour', timestamp AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
+       count(*) AS transitions, count(*) FILTER (WHERE status = 'offline') AS offline_entries
+FROM seq WHERE prev_status IS NOT NULL AND prev_status <> status
+GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+
+STATUS_INTERVALS_SQL = "WITH" + STATUS_SEQUENCE_CTE + """
+SELECT device_id, status, started_at, ended_at, events FROM closed
+"""
+
+UPTIME_SHARE_SQL = "WITH" + STATUS_SEQUENCE_CTE + """,
+lens AS (SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0 AS secs FROM closed),
+dev AS (
+    SELECT device_id, (epoch_us(max(last_at)) - epoch_us(min(started_at))) / 1000000.0 AS observed_seconds,
+           coalesce(sum(secs) FILTER (WHERE status = 'online'), 0.0) AS online_seconds,
+           coalesce(sum(secs) FILTER (WHERE status = 'offline'), 0.0) AS offline_seconds,
+           coalesce(sum(secs) FILTER (WHERE status = 'standby'), 0.0) AS standby_seconds
+    FROM lens GROUP BY device_id
+)
+SELECT device_id, observed_seconds, online_seconds, offline_seconds, standby_seconds,
+       online_seconds / observed_seconds AS online_share
+FROM dev WHERE observed_seconds > 0
+"""

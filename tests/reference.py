@@ -1,0 +1,54 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+
+TABLES = ("device_info", "activity_log", "log_files", "questions", "chunk_lines")
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def norm(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    return v
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
+
+
+def rows_of_duck(folder: str, sql: str) -> list[tuple]:
+    con = duck(folder)
+    try:
+        return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+    finally:
+        con.close()
+
+
+def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> str:
+    from collections import Counter
+
+    a, b = Counter(spark_rows), Counter(duck_rows)
+    only_a = list((a - b).elements())[:limit]
+    only_b = list((b - a).elements())[:limit]
+    return f"spark={len(spark_rows)} duck={len(duck_rows)}\nonly spark: {only_a}\nonly duck: {only_b}"
