@@ -25,7 +25,12 @@ def decode_chunk_lines(lines: DataFrame) -> DataFrame:
     else (null included); error: no ``response`` but an ``error`` key (strings as is, other
     values as JSON text); skip: blank, malformed or non-object JSON, or neither key.
     """
-    unique = lines.select("request_id", "seq", "line").dropDuplicates(["request_id", "seq"])
+    return classify_chunk_lines(lines.select("request_id", "seq", "line").dropDuplicates(["request_id", "seq"]))
+
+
+def classify_chunk_lines(lines: DataFrame) -> DataFrame:
+    """``decode_chunk_lines`` without removing repeated lines (for streams, where the
+    stateful gate ignores repeats itself)."""
     v = F.try_parse_json(F.col("line"))
     is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
     resp = F.try_variant_get(v, "$.response", "variant")
@@ -41,7 +46,7 @@ def decode_chunk_lines(lines: DataFrame) -> DataFrame:
     err_text = F.when(
         F.schema_of_variant(err) == F.lit("STRING"), F.try_variant_get(err, "$", "string")
     ).otherwise(F.to_json(err))
-    decoded = unique.select("request_id", "seq", kind.alias("kind"), resp.alias("_r"), err_text.alias("_e"))
+    decoded = lines.select("request_id", "seq", kind.alias("kind"), resp.alias("_r"), err_text.alias("_e"))
     return decoded.select(
         "request_id", "seq", "kind",
         F.when(F.col("kind") == "text", F.try_variant_get(F.col("_r"), "$", "string")).alias("response"),

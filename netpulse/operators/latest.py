@@ -115,3 +115,20 @@ SELECT s.device_id, s.last_seen,
 FROM seen s, tmax
 WHERE s.last_seen IS NULL OR s.last_seen < tmax.t - INTERVAL 24 HOUR
 """
+
+# Status as of the midpoint of the log's time range (the job's default moment).
+STATUS_AS_OF_MIDPOINT_SQL = "WITH" + ENRICHED_ROWS_CTE + """,
+bound AS (
+    SELECT make_timestamp(CAST((epoch_us(min(timestamp)) + epoch_us(max(timestamp))) // 2 AS BIGINT))
+           AT TIME ZONE 'UTC' AS as_of
+    FROM activity_log
+),
+ranked AS (
+    SELECT j.*, row_number() OVER (
+        PARTITION BY j.device_id
+        ORDER BY j.timestamp DESC, j.status ASC NULLS LAST, j.device_model ASC NULLS LAST,
+                 j.location ASC NULLS LAST) AS rn
+    FROM joined j, bound b WHERE j.timestamp IS NOT NULL AND j.timestamp <= b.as_of
+)
+SELECT device_id, device_model, location, timestamp, status FROM ranked WHERE rn = 1
+"""
