@@ -64,7 +64,14 @@ def generate_chunks(
     return prompts.mapInPandas(_run_requests(generate, failure_line), CHUNK_SCHEMA)
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Compute once into the session's reliable checkpoint folder and cut the lineage, so
-    task retries and repeated reads see the same rows."""
-    return df.checkpoint(eager=True)
+def materialise(df: DataFrame, name: str = "materialised") -> DataFrame:
+    """Compute ``df`` once into a new Parquet table below the shared folder and read it back.
+
+    The lineage is cut, so task retries and repeated reads see the same rows, and the plan
+    runs exactly once (a reliable ``checkpoint()`` would compute it a second time to save it).
+    """
+    from netpulse.session import run_dir
+
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

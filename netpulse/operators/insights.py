@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from netpulse.operators.enrich import inventory_ids
 from netpulse.operators.latest import newest_enriched_rows
 from netpulse.operators.questions import _trim_sql, validate_questions
-from netpulse.operators.retrieval import ID_MISS_BRANCHES, _retrieval_cte, route_questions
+from netpulse.operators.retrieval import DEFAULT_K, ID_MISS_BRANCHES, _retrieval_cte, route_questions
 
 
 def branch_counts(questions: DataFrame, parsed: DataFrame, logs: DataFrame, devices: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def asked_device_counts(parsed: DataFrame, logs: DataFrame, devices: DataFrame)
     asked = parsed.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(
         F.count_distinct("question_id").alias("questions")
     )
-    active = newest_enriched_rows(logs, devices, 1).select("device_id").distinct().withColumn("found", F.lit(True))
+    active = newest_enriched_rows(logs, devices, DEFAULT_K).select("device_id").distinct().withColumn("found", F.lit(True))
     flagged = asked.join(active, "device_id", "left").select(
         "device_id", "questions", F.coalesce(F.col("found"), F.lit(False)).alias("found")
     )

@@ -75,6 +75,13 @@ def asked_terms(parsed: DataFrame) -> DataFrame:
     return parsed.select(F.col("model_term").alias("term")).where(F.col("term").isNotNull()).distinct()
 
 
+def _ranked_term_rows(recent: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+    rows = recent.join(pairs, "device_model")
+    w = Window.partitionBy("term").orderBy(*recency_order(with_device=True))
+    ranked = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("term", "rank", "device_id", "device_model", "location", "status", "timestamp")
+
+
 def newest_rows_per_term(
     parsed: DataFrame, logs: DataFrame, devices: DataFrame, k: int = DEFAULT_K, case_sensitive: bool = True
 ) -> DataFrame:
@@ -84,11 +91,7 @@ def newest_rows_per_term(
     common term (many models) still sends at most ``k`` rows per map task.
     """
     recent = newest_enriched_rows(logs, devices, k)
-    pairs = term_model_matches(asked_terms(parsed), recent, case_sensitive)
-    rows = recent.join(pairs, "device_model")
-    w = Window.partitionBy("term").orderBy(*recency_order(with_device=True))
-    ranked = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("term", "rank", "device_id", "device_model", "location", "status", "timestamp")
+    return _ranked_term_rows(recent, term_model_matches(asked_terms(parsed), recent, case_sensitive), k)
 
 
 def term_device_lists(newest: DataFrame) -> DataFrame:
@@ -99,16 +102,9 @@ def term_device_lists(newest: DataFrame) -> DataFrame:
     return firsts.withColumn("rank", F.row_number().over(w_term))
 
 
-def route_questions(
-    parsed: DataFrame, logs: DataFrame, devices: DataFrame, case_sensitive: bool = True, keep_parse: bool = False
-) -> DataFrame:
-    """One of eight branches per accepted question; a found id wins over the term."""
-    recent = newest_enriched_rows(logs, devices, 1)
+def _route(parsed: DataFrame, recent: DataFrame, pairs: DataFrame, keep_parse: bool) -> DataFrame:
     active = recent.select("device_id").distinct().withColumn("id_found", F.lit(True))
-    found_terms = (
-        term_model_matches(asked_terms(parsed), recent, case_sensitive)
-        .select(F.col("term").alias("model_term")).distinct().withColumn("term_found", F.lit(True))
-    )
+    found_terms = pairs.select(F.col("term").alias("model_term")).distinct().withColumn("term_found", F.lit(True))
     p = parsed.join(active, "device_id", "left").join(found_terms, "model_term", "left")
     has_id, has_term = F.col("device_id").isNotNull(), F.col("model_term").isNotNull()
     id_found = F.coalesce(F.col("id_found"), F.lit(False))
@@ -129,8 +125,18 @@ def route_questions(
     return p.select(*cols)
 
 
+def route_questions(
+    parsed: DataFrame, logs: DataFrame, devices: DataFrame, case_sensitive: bool = True, keep_parse: bool = False
+) -> DataFrame:
+    """One of eight branches per accepted question; a found id wins over the term."""
+    recent = newest_enriched_rows(logs, devices, DEFAULT_K)
+    pairs = term_model_matches(asked_terms(parsed), recent, case_sensitive)
+    return _route(parsed, recent, pairs, keep_parse)
+
+
 def latest_by_device(logs: DataFrame, devices: DataFrame) -> DataFrame:
-    rows = newest_enriched_rows(logs, devices, 1)
+    # The same per-device table as the model search, so one plan feeds every lookup.
+    rows = newest_enriched_rows(logs, devices, DEFAULT_K)
     return first_per_device(rows, recency_order(with_device=True)).select(*ACTIVITY_COLUMNS)
 
 
@@ -150,11 +156,13 @@ def retrieve_by_model(
 ) -> DataFrame:
     """Questions routed to a model search, with the distinct devices among their term's
     ``k`` newest matching rows, in rank order."""
-    routes = route_questions(parsed, logs, devices, case_sensitive, keep_parse=True)
+    recent = newest_enriched_rows(logs, devices, k)
+    pairs = term_model_matches(asked_terms(parsed), recent, case_sensitive)
+    routes = _route(parsed, recent, pairs, keep_parse=True)
     asked = routes.where(F.col("branch").isin(list(MODEL_HIT_BRANCHES))).select(
         "question_id", F.col("model_term").alias("term")
     )
-    lists = term_device_lists(newest_rows_per_term(parsed, logs, devices, k, case_sensitive))
+    lists = term_device_lists(_ranked_term_rows(recent, pairs, k))
     return asked.join(lists, "term").select(
         "question_id", "rank", "term", "device_id", "device_model", "location", "status", "timestamp"
     )
@@ -215,11 +223,13 @@ def question_contexts(
     Device lists are rendered once per term (at most ``k`` lines each) and then joined to
     the questions that asked for the term.
     """
-    routes = route_questions(parsed, logs, devices, case_sensitive, keep_parse=True)
-    latest = latest_by_device(logs, devices).select(
+    recent = newest_enriched_rows(logs, devices, k)
+    pairs = term_model_matches(asked_terms(parsed), recent, case_sensitive)
+    routes = _route(parsed, recent, pairs, keep_parse=True)
+    latest = first_per_device(recent, recency_order(with_device=True)).select(
         "device_id", _row_text(wording.id_hit, wording).alias("id_sentence")
     )
-    lists = term_device_lists(newest_rows_per_term(parsed, logs, devices, k, case_sensitive))
+    lists = term_device_lists(_ranked_term_rows(recent, pairs, k))
     per_term = lists.withColumn("line", _row_text(wording.device_line, wording)).groupBy("term").agg(
         F.expr("listagg(line, '\\n') WITHIN GROUP (ORDER BY rank)").alias("lines"),
         F.sort_array(F.collect_list(F.struct("rank", "device_id"))).getField("device_id").alias("listed"),

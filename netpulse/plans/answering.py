@@ -22,7 +22,7 @@ def retrieval_log(logs: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 
     Every lookup of the question pipeline reads this table instead of the full log.
     """
-    return materialise(newest_log_rows(logs, k))
+    return materialise(newest_log_rows(logs, k), "retrieval-log")
 
 
 def chunks_for_questions(
@@ -39,7 +39,7 @@ def chunks_for_questions(
     parsed = parse_questions(questions, keep_text=True)
     contexts = question_contexts(parsed, logs, devices, wording=context_wording, keep_text=True)
     records = request_records(build_prompts(contexts, prompt_wording), model)
-    lines = materialise(generate_chunks(records, generate, partitions))
+    lines = materialise(generate_chunks(records, generate, partitions), "chunks")
     return contexts, lines
 
 

@@ -28,7 +28,8 @@ from netpulse.operators import (
 )
 from netpulse.operators.prompts import build_prompts as _build_prompts
 from netpulse.operators.prompts import request_records as _request_records
-from netpulse.session import apply_required_conf
+from netpulse.plans.answering import retrieval_log
+from netpulse.session import apply_required_conf, ensure_checkpoint_dir
 from netpulse.sources.csv_lines import ingest_log_files as _ingest_log_files
 from netpulse.sources.csv_lines import log_file_rejects as _log_file_rejects
 from netpulse.sources.tables import read_table
@@ -57,6 +58,13 @@ def _parsed(spark: SparkSession, folder: str, keep_text: bool = False) -> DataFr
     return questions.parse_questions(_questions(spark, folder), keep_text=keep_text)
 
 
+def _retrieval_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's newest log rows, checkpointed once: every question lookup reads only
+    these, so the question jobs scan the full log a single time."""
+    ensure_checkpoint_dir(spark)
+    return retrieval_log(_logs(spark, folder))
+
+
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.enrich(_logs(spark, folder), _devices(spark, folder))
 
@@ -206,28 +214,28 @@ def frequent_questions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_questions(spark: SparkSession, folder: str, case_sensitive: bool = True) -> DataFrame:
-    return retrieval.route_questions(_parsed(spark, folder), _logs(spark, folder), _devices(spark, folder), case_sensitive)
+    return retrieval.route_questions(_parsed(spark, folder), _retrieval_logs(spark, folder), _devices(spark, folder), case_sensitive)
 
 
 def retrieve_by_id(spark: SparkSession, folder: str) -> DataFrame:
-    return retrieval.retrieve_by_id(_parsed(spark, folder), _logs(spark, folder), _devices(spark, folder))
+    return retrieval.retrieve_by_id(_parsed(spark, folder), _retrieval_logs(spark, folder), _devices(spark, folder))
 
 
 def retrieve_by_model(spark: SparkSession, folder: str) -> DataFrame:
-    return retrieval.retrieve_by_model(_parsed(spark, folder), _logs(spark, folder), _devices(spark, folder), True)
+    return retrieval.retrieve_by_model(_parsed(spark, folder), _retrieval_logs(spark, folder), _devices(spark, folder), True)
 
 
 def retrieve_by_model_ci(spark: SparkSession, folder: str) -> DataFrame:
-    return retrieval.retrieve_by_model(_parsed(spark, folder), _logs(spark, folder), _devices(spark, folder), False)
+    return retrieval.retrieve_by_model(_parsed(spark, folder), _retrieval_logs(spark, folder), _devices(spark, folder), False)
 
 
 def newest_rows_per_term(spark: SparkSession, folder: str) -> DataFrame:
-    return retrieval.newest_rows_per_term(_parsed(spark, folder), _logs(spark, folder), _devices(spark, folder))
+    return retrieval.newest_rows_per_term(_parsed(spark, folder), _retrieval_logs(spark, folder), _devices(spark, folder))
 
 
 def question_contexts(spark: SparkSession, folder: str, keep_text: bool = False) -> DataFrame:
     return retrieval.question_contexts(
-        _parsed(spark, folder, keep_text=True), _logs(spark, folder), _devices(spark, folder), keep_text=keep_text
+        _parsed(spark, folder, keep_text=True), _retrieval_logs(spark, folder), _devices(spark, folder), keep_text=keep_text
     )
 
 
@@ -240,15 +248,15 @@ def request_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def branch_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.branch_counts(_questions(spark, folder), _parsed(spark, folder), _logs(spark, folder), _devices(spark, folder))
+    return insights.branch_counts(_questions(spark, folder), _parsed(spark, folder), _retrieval_logs(spark, folder), _devices(spark, folder))
 
 
 def asked_device_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.asked_device_counts(_parsed(spark, folder), _logs(spark, folder), _devices(spark, folder))
+    return insights.asked_device_counts(_parsed(spark, folder), _retrieval_logs(spark, folder), _devices(spark, folder))
 
 
 def missing_device_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.missing_device_requests(_parsed(spark, folder), _logs(spark, folder), _devices(spark, folder))
+    return insights.missing_device_requests(_parsed(spark, folder), _retrieval_logs(spark, folder), _devices(spark, folder))
 
 
 # --- model streams ---------------------------------------------------------------------
