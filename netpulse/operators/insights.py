@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netpulse.operators.enrich import inventory_ids
+from netpulse.operators.generation import materialise
 from netpulse.operators.latest import newest_enriched_rows
 from netpulse.operators.questions import _trim_sql, validate_questions
 from netpulse.operators.retrieval import DEFAULT_K, ID_MISS_BRANCHES, _retrieval_cte, route_questions
@@ -25,10 +26,10 @@ def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
 
     Rows are range-partitioned and sorted, numbered within their partition, and offset by
     the row counts of earlier partitions (one small row per partition). The partitioned
-    table is checkpointed first so both uses see the same partition assignment.
+    table is written once first, so both uses see the same partition assignment.
     """
     parts = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_p", F.spark_partition_id())
-    parts = parts.checkpoint(eager=True)
+    parts = materialise(parts, "global-rank")
     local = Window.partitionBy("_p").orderBy(*order)
     numbered = parts.withColumn("_i", F.row_number().over(local))
     sizes = parts.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
