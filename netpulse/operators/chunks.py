@@ -25,7 +25,10 @@ def decode_chunk_lines(lines: DataFrame) -> DataFrame:
     else (null included); error: no ``response`` but an ``error`` key (strings as is, other
     values as JSON text); skip: blank, malformed or non-object JSON, or neither key.
     """
-    return classify_chunk_lines(lines.select("request_id", "seq", "line").dropDuplicates(["request_id", "seq"]))
+    # Partitioning by request serves both the de-duplication and the per-request windows
+    # of the gate, so the lines are shuffled once.
+    unique = lines.select("request_id", "seq", "line").repartition("request_id").dropDuplicates(["request_id", "seq"])
+    return classify_chunk_lines(unique)
 
 
 def classify_chunk_lines(lines: DataFrame) -> DataFrame:

@@ -40,8 +40,19 @@ def status_sequence(
     changed (the row starts a period), run (0-based period index within the device).
     Order within a device: timestamp, then status ascending.
     """
-    rows = clean_status_rows(logs, statuses).withColumn(
-        "bucket", F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    keep = (
+        F.col("device_id").isNotNull()
+        & F.col("timestamp").isNotNull()
+        & F.col("status").isin(list(statuses))
+    )
+    bucket = F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    # One shuffle by (device, bucket) serves the de-duplication, the ordered window and the
+    # join with the bucket table below: all three need rows clustered by these keys.
+    rows = (
+        logs.where(keep)
+        .select("device_id", "timestamp", "status", bucket.alias("bucket"))
+        .repartition("device_id", "bucket")
+        .distinct()
     )
     w = Window.partitionBy("device_id", "bucket").orderBy("timestamp", "status")
     rows = rows.withColumn("local_prev", F.lag("status").over(w))
