@@ -119,11 +119,14 @@ def gate_chunks_stream(
     tag: str | None = THINK_CLOSE,
     idle_timeout_ms: int = 3_600_000,
     once: bool = True,
+    sink_format: str = "parquet",
 ) -> DataFrame:
-    """Gate chunk-line files arriving under ``source``; frames are appended to ``out_path``
-    (a Parquet file sink, exactly once per checkpoint). Returns the frames written so far."""
+    """Gate chunk-line files arriving under ``source``; frames are appended to ``out_path``,
+    a file sink that commits each frame exactly once per checkpoint. With
+    ``sink_format="json"`` the frames are NDJSON lines that omit the NULL field. Returns the
+    frames written so far."""
     lines = read_stream(spark, source, schemas.CHUNK_LINES, files_per_batch)
     frames = gate_stream(lines, tag, idle_timeout_ms)
-    writer = frames.writeStream.format("parquet").option("path", out_path).outputMode("append")
+    writer = frames.writeStream.format(sink_format).option("path", out_path).outputMode("append")
     run(start(writer, checkpoint, once), once)
-    return spark.read.schema(schemas.FRAMES).parquet(out_path)
+    return spark.read.schema(schemas.FRAMES).format(sink_format).load(out_path)

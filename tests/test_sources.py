@@ -92,3 +92,18 @@ def test_frame_records_round_trip(spark, scratch_dir):
     chunks.write_frame_records(records, path)
     written = sorted((json.loads(r.value) for r in spark.read.text(path).collect()), key=str)
     assert written == sorted([{"text": "Hi é"}, {"error": "overloaded"}], key=str)
+
+
+def test_csv_files_with_declared_schema(spark, scratch_dir):
+    # Made-up collector file with a bad timestamp, a short row and an extra field.
+    path = os.path.join(scratch_dir, "log.csv")
+    with open(path, "w") as fh:
+        fh.write("log_id,device_id,timestamp,status\n")
+        fh.write("L1,DEV001,2025-06-01 10:00:00,online\n")
+        fh.write("L2,DEV002,2025-06-31 10:00:00,offline\n")
+        fh.write("L3,DEV003\n")
+        fh.write("L4,DEV004,2025-06-01 11:00:00,standby,extra\n")
+    rows = {r.log_id: tuple(r) for r in csv_lines.read_activity_csv(spark, path).collect()}
+    assert rows["L1"] == ("L1", "DEV001", dt.datetime(2025, 6, 1, 10), "online")
+    assert rows["L2"][2] is None and rows["L3"] == ("L3", "DEV003", None, None)
+    assert rows["L4"] == ("L4", "DEV004", dt.datetime(2025, 6, 1, 11), "standby")

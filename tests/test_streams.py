@@ -90,3 +90,15 @@ def test_device_state_and_incremental_enrichment(spark, scratch_dir):
     expected = enrich.enrich(logs, devices_df(spark))
     assert table.count() == expected.count()
     assert table.drop("day").subtract(expected).count() == 0
+
+
+def test_gate_stream_ndjson_sink(spark, scratch_dir):
+    lines = _chunk_lines(spark)
+    src = os.path.join(scratch_dir, "in")
+    _write_pieces(lines, src, 2)
+    out = os.path.join(scratch_dir, "frames")
+    got = gate_stream.gate_chunks_stream(spark, src, out, os.path.join(scratch_dir, "ck"), sink_format="json")
+    want = chunks.gate_chunks(chunks.decode_chunk_lines(lines))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    raw = [json.loads(r.value) for r in spark.read.text(out).collect()]
+    assert all(("text" in d) != ("error" in d) for d in raw)
