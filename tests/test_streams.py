@@ -102,3 +102,17 @@ def test_gate_stream_ndjson_sink(spark, scratch_dir):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
     raw = [json.loads(r.value) for r in spark.read.text(out).collect()]
     assert all(("text" in d) != ("error" in d) for d in raw)
+
+
+def test_hourly_stream_restart_does_not_double_count(spark, scratch_dir):
+    logs = _late_logs(spark)
+    rows = logs.collect()
+    src = os.path.join(scratch_dir, "in")
+    paths = [os.path.join(scratch_dir, d) for d in ("out", "late", "ck")]
+    _write_pieces(spark.createDataFrame(rows[:120], schemas.ACTIVITY_LOG), src, 2)
+    activity_streams.hourly_status_stream(spark, src, *paths)
+    _write_pieces(spark.createDataFrame(rows[120:], schemas.ACTIVITY_LOG), src, 2)
+    got = activity_streams.hourly_status_stream(spark, src, *paths)
+    on_time = logs.where("received_at <= timestamp + INTERVAL 3 HOURS")
+    want = sorted(tuple(r) for r in traffic.hourly_status_counts(on_time).collect())
+    assert sorted(tuple(r) for r in got.select("hour", "status", "events", "devices").collect()) == want
