@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netpulse.functions.ordering import log_recency_order, recency_order
-from netpulse.functions.timefmt import seconds_between
 from netpulse.operators.enrich import ENRICHED_ROWS_CTE
 from netpulse.schemas import ACTIVITY_COLUMNS
 
@@ -82,7 +81,7 @@ def stale_devices(logs: DataFrame, devices: DataFrame, gap_hours: float = 24.0)
     joined_ids = per_device.join(devices.select("device_id").distinct(), "device_id", "left_semi")
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_hours * 3600.0))
     stale = F.col("last_seen").isNull() | (F.col("last_seen") < t_max - gap)
-    hours = seconds_between(F.col("last_seen"), t_max) / F.lit(3600.0)
+    hours = (F.unix_micros(t_max) - F.unix_micros(F.col("last_seen"))) / F.lit(3_600_000_000.0)
     return joined_ids.where(stale).select("device_id", "last_seen", hours.alias("hours_silent"))
 
 

@@ -128,9 +128,10 @@ def uptime_share(logs: DataFrame, statuses: Sequence[str] = STATUSES, **kw) -> D
     """Seconds spent in each status over closed periods, and the online share of the
     observed span (last minus first timestamp). Devices with one distinct time are omitted."""
     periods = _periods(status_sequence(logs, statuses, **kw))
-    length = seconds_between(F.col("started_at"), F.col("ended_at"))
+    # Sum whole microseconds, then divide once: the result does not depend on summation order.
+    micros = F.unix_micros(F.col("ended_at")) - F.unix_micros(F.col("started_at"))
     sums = [
-        F.coalesce(F.sum(F.when(F.col("status") == s, length)), F.lit(0.0)).alias(f"{s}_seconds")
+        (F.coalesce(F.sum(F.when(F.col("status") == s, micros)), F.lit(0)) / F.lit(1_000_000.0)).alias(f"{s}_seconds")
         for s in statuses
     ]
     per_device = periods.groupBy("device_id").agg(
@@ -187,12 +188,12 @@ SELECT device_id, status, started_at, ended_at, events FROM closed
 """
 
 UPTIME_SHARE_SQL = "WITH" + STATUS_SEQUENCE_CTE + """,
-lens AS (SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0 AS secs FROM closed),
+lens AS (SELECT *, epoch_us(ended_at) - epoch_us(started_at) AS micros FROM closed),
 dev AS (
     SELECT device_id, (epoch_us(max(last_at)) - epoch_us(min(started_at))) / 1000000.0 AS observed_seconds,
-           coalesce(sum(secs) FILTER (WHERE status = 'online'), 0.0) AS online_seconds,
-           coalesce(sum(secs) FILTER (WHERE status = 'offline'), 0.0) AS offline_seconds,
-           coalesce(sum(secs) FILTER (WHERE status = 'standby'), 0.0) AS standby_seconds
+           CAST(coalesce(sum(micros) FILTER (WHERE status = 'online'), 0) AS BIGINT) / 1000000.0 AS online_seconds,
+           CAST(coalesce(sum(micros) FILTER (WHERE status = 'offline'), 0) AS BIGINT) / 1000000.0 AS offline_seconds,
+           CAST(coalesce(sum(micros) FILTER (WHERE status = 'standby'), 0) AS BIGINT) / 1000000.0 AS standby_seconds
     FROM lens GROUP BY device_id
 )
 SELECT device_id, observed_seconds, online_seconds, offline_seconds, standby_seconds,
