@@ -41,6 +41,7 @@ def _logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _devices(spark: SparkSession, folder: str) -> DataFrame:
+    apply_required_conf(spark)
     return read_table(spark, folder, "device_info", schemas.DEVICE_INFO)
 
 
@@ -191,12 +192,17 @@ def flapping_devices(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.flapping_devices(_logs(spark, folder))
 
 
+def _log_files(spark: SparkSession, folder: str) -> DataFrame:
+    apply_required_conf(spark)
+    return read_table(spark, folder, "log_files", schemas.LOG_FILES)
+
+
 def ingest_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest_log_files(read_table(spark, folder, "log_files", schemas.LOG_FILES))
+    return _ingest_log_files(_log_files(spark, folder))
 
 
 def log_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return _log_file_rejects(read_table(spark, folder, "log_files", schemas.LOG_FILES))
+    return _log_file_rejects(_log_files(spark, folder))
 
 
 # --- questions ---------------------------------------------------------------------------

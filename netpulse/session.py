@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,14 +38,17 @@ def apply_required_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs write intermediate tables and streaming checkpoints below it, so they must live on
-    storage that every executor can reach. The setting is required; it is never invented here.
+    Jobs write intermediate tables and streaming checkpoints below it, so on a cluster it
+    must be storage that every executor can reach, and an unset value is an error. Only a
+    local-mode session without the setting (a test or a laptop run) gets a folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="netpulse-checkpoints-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
