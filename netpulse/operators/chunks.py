@@ -174,7 +174,7 @@ def stream_error_counts(chunks: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) used to test the jobs. The gate is written the direct way:
+# Test SQL (DuckDB dialect) used to test the jobs. The gate is written the direct way:
 # concatenate each request's text, find the tag, and cut every chunk against that position.
 DECODED_CHUNKS_CTE = """
 uc AS (SELECT DISTINCT request_id, seq, line FROM chunk_lines),

@@ -72,7 +72,7 @@ def missing_device_requests(parsed: DataFrame, logs: DataFrame, devices: DataFra
     )
 
 
-# Reference SQL (DuckDB dialect) used to test the jobs.
+# Test SQL (DuckDB dialect) used to test the jobs.
 BRANCH_COUNTS_SQL = _retrieval_cte() + f""",
 vq AS (SELECT DISTINCT question_id, message FROM questions),
 rejected AS (

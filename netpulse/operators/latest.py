@@ -85,7 +85,7 @@ def stale_devices(logs: DataFrame, devices: DataFrame, gap_hours: float = 24.0)
     return joined_ids.where(stale).select("device_id", "last_seen", hours.alias("hours_silent"))
 
 
-# Reference SQL (DuckDB dialect) used to test the jobs: a full window over every joined row.
+# Test SQL (DuckDB dialect) used to test the jobs: a full window over every joined row.
 LATEST_ROWS_CTE = ENRICHED_ROWS_CTE + """,
 latest AS (
     SELECT device_id, device_model, location, timestamp, status FROM (

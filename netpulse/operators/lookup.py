@@ -47,7 +47,7 @@ def model_search(activity: DataFrame, term: str, case_sensitive: bool = True) ->
     return activity.where(cond).select(*ACTIVITY_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect): the model search for the term 'Router', case-sensitive.
+# Test SQL (DuckDB dialect): the model search for the term 'Router', case-sensitive.
 MODEL_SEARCH_ROUTER_SQL = """
 SELECT d.device_id, d.device_model, d.location, a.timestamp, a.status
 FROM activity_log a JOIN device_info d ON a.device_id = d.device_id

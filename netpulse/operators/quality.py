@@ -98,7 +98,7 @@ def late_arrivals(logs: DataFrame, lateness: dt.timedelta = dt.timedelta(hours=1
     return late.where(F.col("delay_seconds") > F.lit(lateness.total_seconds())).select(*LOG_COLUMNS, "delay_seconds")
 
 
-# Reference SQL (DuckDB dialect) used to test the jobs.
+# Test SQL (DuckDB dialect) used to test the jobs.
 DIMENSION_VIOLATIONS_SQL = """
 WITH g AS (
     SELECT device_id, count(*) AS n,

@@ -79,7 +79,7 @@ def frequent_questions(questions: DataFrame) -> DataFrame:
     return grouped.where(F.col("questions") >= 2)
 
 
-# Reference SQL (DuckDB dialect) used to test the jobs.
+# Test SQL (DuckDB dialect) used to test the jobs.
 def _trim_sql(expr: str) -> str:
     ws = WHITESPACE_CLASS
     return f"regexp_replace({expr}, '^{ws}+|{ws}+$', '', 'g')"

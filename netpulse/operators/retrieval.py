@@ -259,7 +259,7 @@ def question_contexts(
     return q.select(*cols)
 
 
-# Reference SQL (DuckDB dialect) used to test the jobs. It ranks every joined row per term
+# Test SQL (DuckDB dialect) used to test the jobs. It ranks every joined row per term
 # with a LIKE join, the direct form of the search.
 def _retrieval_cte(case_sensitive: bool = True) -> str:
     model = "j.device_model" if case_sensitive else "lower(j.device_model)"

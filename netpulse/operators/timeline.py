@@ -145,7 +145,7 @@ def uptime_share(logs: DataFrame, statuses: Sequence[str] = STATUSES, **kw) -> D
     )
 
 
-# Reference SQL (DuckDB dialect) used to test the jobs: one ordered window per device.
+# Test SQL (DuckDB dialect) used to test the jobs: one ordered window per device.
 STATUS_SEQUENCE_CTE = """
 clean AS (
     SELECT DISTINCT device_id, timestamp, status FROM activity_log

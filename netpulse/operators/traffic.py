@@ -45,7 +45,7 @@ def delivery_delay_quantiles(logs: DataFrame, accuracy: int = 10_000) -> DataFra
     return q.select("day", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
 
 
-# Reference SQL (DuckDB dialect) used to test the jobs.
+# Test SQL (DuckDB dialect) used to test the jobs.
 HOURLY_STATUS_COUNTS_SQL = """
 SELECT date_trunc('hour', timestamp AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, status,
        count(*) AS events, count(DISTINCT device_id) AS devices

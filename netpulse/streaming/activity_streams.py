@@ -156,7 +156,7 @@ def read_enriched_days(spark: SparkSession, path: str) -> DataFrame:
     return table.select(*schemas.ACTIVITY_COLUMNS, F.col("day").cast("date").alias("day"))
 
 
-# Reference SQL (DuckDB dialect) for the final content of the streamed tables.
+# Test SQL (DuckDB dialect) for the final content of the streamed tables.
 HOURLY_STATUS_STREAM_SQL = """
 SELECT date_trunc('hour', timestamp AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, status,
        count(*) AS events, count(DISTINCT device_id) AS devices

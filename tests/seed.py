@@ -1,4 +1,4 @@
-"""Small hand-made tables: the assistant's seed inventory and log, plus odd rows."""
+"""Small hand-made tables: a five-device inventory and its status log."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ from netpulse import schemas
 from netpulse.operators import chunks, generation, lookup, prompts, questions, retrieval
 from netpulse.plans import answering, jobs
 from tests.conftest import data_dir
-from tests.reference import rows_of_duck
+from tests.duck import rows_of_duck
 from tests.seed import devices_df, logs_df
 
 
