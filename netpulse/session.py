@@ -14,7 +14,6 @@ REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
 }
 
 
@@ -63,3 +62,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return os.path.join(shared_dir(spark), "netpulse", job, uuid.uuid4().hex)
+
+
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created with ``run_dir`` in the same run.
+
+    Only paths below the shared folder's ``netpulse`` area are accepted, so a path that
+    came from an argument, a setting or the data is never removed.
+    """
+    own_root = os.path.join(shared_dir(spark), "netpulse") + "/"
+    if not path.startswith(own_root):
+        raise ValueError(f"not a run folder of this job: {path}")
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

@@ -107,3 +107,29 @@ def test_csv_files_with_declared_schema(spark, scratch_dir):
     assert rows["L1"] == ("L1", "DEV001", dt.datetime(2025, 6, 1, 10), "online")
     assert rows["L2"][2] is None and rows["L3"] == ("L3", "DEV003", None, None)
     assert rows["L4"] == ("L4", "DEV004", dt.datetime(2025, 6, 1, 11), "standby")
+
+
+def test_etl_files_hold_one_global_time_order(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from netpulse.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    folder = os.path.join(data_dir(), "sf0.01")
+    url = _derby_url()
+    write_jdbc_table(read_table(spark, folder, "device_info", schemas.DEVICE_INFO), url, "DEVICE_INFO", DERBY)
+    out = os.path.join(scratch_dir, "device_activity")
+    # Keep the range partitions apart so the table spans several files.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        etl.enrich_activity(spark, os.path.join(folder, "activity_log.parquet"), etl.JdbcTable(url, "DEVICE_INFO", DERBY), out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    per_file = (
+        spark.read.parquet(out).groupBy(F.input_file_name().alias("f"))
+        .agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"), F.count_if(F.col("timestamp").isNull()).alias("nulls"))
+        .orderBy("f").collect()
+    )
+    assert len(per_file) > 1
+    assert all(a.hi <= b.lo for a, b in zip(per_file, per_file[1:]) if a.hi and b.lo)
+    assert all(r.nulls == 0 for r in per_file[1:] if r.lo is not None) or per_file[0].nulls > 0
