@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from netpulse import schemas
 from netpulse.functions.timefmt import utc_day
-from netpulse.streaming.common import read_stream, run, start, write_batch_version
+from netpulse.streaming.common import compact_versions, read_stream, run, start, write_batch_version
 
 
 # --- hourly status counts ----------------------------------------------------------------
@@ -113,12 +113,19 @@ def device_state_stream(
 
 
 def read_device_state(spark: SparkSession, path: str) -> DataFrame:
+    """The state table: each device's newest version among the batch partitions."""
     rows = spark.read.parquet(path)
     w = Window.partitionBy("device_id").orderBy(F.col("batch").desc())
     newest = rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
     return newest.select("device_id", "last_timestamp", "last_status", "first_timestamp", "events")
 
 
+def compact_device_state(spark: SparkSession, path: str, out_path: str) -> DataFrame:
+    """Write the merged state table (one row per device) to ``out_path`` and read it back."""
+    compact_versions(spark.read.parquet(path), ["device_id"], out_path)
+    return spark.read.parquet(out_path)
+
+
 # --- incremental enrichment ----------------------------------------------------------------
 
 def enrich_incremental(

@@ -84,6 +84,8 @@ def test_device_state_and_incremental_enrichment(spark, scratch_dir):
     want = {r.device_id: (r.n, r.first) for r in logs.groupBy("device_id").agg({"*": "count", "timestamp": "min"})
             .withColumnsRenamed({"count(1)": "n", "min(timestamp)": "first"}).collect()}
     assert got == want
+    compacted = activity_streams.compact_device_state(spark, os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "compact"))
+    assert sorted(tuple(r) for r in compacted.collect()) == sorted(tuple(r) for r in state.collect())
     out, ck = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck2")
     activity_streams.enrich_incremental(spark, src, devices_df(spark), out, ck)
     table = activity_streams.enrich_incremental(spark, src, devices_df(spark), out, ck)  # a rerun adds nothing
