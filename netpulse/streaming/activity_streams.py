@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netpulse import schemas
-from netpulse.functions.timefmt import utc_day
+from netpulse.functions.timefmt import utc_day, utc_hour
 from netpulse.streaming.common import compact_versions, read_stream, run, start, write_batch_version
 
 
@@ -28,16 +28,18 @@ def hourly_status_stream(
     """Hourly (hour, status) counts of rows delivered at most ``max_delay`` after their event.
 
     Later rows go to ``late_path`` (a Parquet file sink). On-time rows are counted per
-    (hour, status, device) in a stateful aggregation whose watermark trails the event time
-    by ``max_delay``. Rows arrive in received_at order, so no on-time row can fall behind it,
-    and an hour's state is dropped once the watermark passes it. Each micro-batch writes
-    the updated groups as a versioned partition; ``read_hourly_status`` combines them.
+    (hour, status, device) in a stateful aggregation. Its watermark follows
+    ``least(timestamp, received_at)``, which never runs ahead of arrival time, so a row dated
+    in the future cannot push it past rows still to come. Rows arrive in received_at order,
+    so no on-time row falls behind the watermark, and a group's state is dropped once the
+    watermark passes its hour. Each micro-batch writes the updated groups as a versioned
+    partition; ``read_hourly_status`` combines them.
     """
     logs = read_stream(spark, source, schemas.ACTIVITY_LOG, files_per_batch)
     valid = logs.where(F.col("timestamp").isNotNull() & F.col("status").isNotNull())
     late_cond = F.col("received_at") > F.col("timestamp") + F.lit(max_delay)
     late = valid.where(late_cond)
-    on_time = valid.where(~late_cond)
+    on_time = valid.where(~late_cond).withColumn("event_time", F.least(F.col("timestamp"), F.col("received_at")))
 
     late_q = start(
         late.writeStream.format("parquet").option("path", late_path).outputMode("append"),
@@ -45,10 +47,12 @@ def hourly_status_stream(
     )
     delay = f"{int(max_delay.total_seconds())} seconds"
     per_device = (
-        on_time.withWatermark("timestamp", delay)
-        .groupBy(F.window("timestamp", "1 hour").alias("w"), "status", "device_id")
+        on_time.withWatermark("event_time", delay)
+        .groupBy(
+            F.window("event_time", "1 hour").alias("w"), utc_hour(F.col("timestamp")).alias("hour"), "status", "device_id"
+        )
         .agg(F.count(F.lit(1)).alias("events"))
-        .select(F.col("w.start").alias("hour"), "status", "device_id", "events")
+        .select(F.col("w.start").alias("window_start"), "hour", "status", "device_id", "events")
     )
     counts_q = start(
         per_device.writeStream.outputMode("update").foreachBatch(
@@ -62,12 +66,14 @@ def hourly_status_stream(
 
 
 def read_hourly_status(spark: SparkSession, path: str) -> DataFrame:
-    """Final (hour, status) counts from the versioned group rows: each (hour, status, device)
-    keeps its newest version, then devices and events are summed per hour and status."""
+    """Final (hour, status) counts from the versioned group rows: each group keeps its newest
+    version, then events are summed and devices counted once per hour and status."""
     rows = spark.read.parquet(path)
-    newest = rows.groupBy("hour", "status", "device_id").agg(F.max_by("events", "batch").alias("events"))
+    newest = rows.groupBy("window_start", "hour", "status", "device_id").agg(
+        F.max_by("events", "batch").alias("events")
+    )
     return newest.groupBy("hour", "status").agg(
-        F.sum("events").alias("events"), F.count("device_id").alias("devices")
+        F.sum("events").alias("events"), F.count_distinct("device_id").alias("devices")
     )
 
 

@@ -58,6 +58,8 @@ def _late_logs(spark):
         ts = t(0, 0) + dt.timedelta(minutes=7 * i)
         delay = dt.timedelta(hours=5) if i % 9 == 0 else dt.timedelta(seconds=30 + i)
         rows.append((f"L{i}", f"DEV00{i % 5 + 1}", ts, ["online", "offline", "standby"][i % 3], ts + delay))
+    # A device clock five hours ahead: the row arrives early in the stream, dated later.
+    rows.append(("LF", "DEV001", t(2, 0) + dt.timedelta(hours=5), "online", t(2, 0)))
     rows.sort(key=lambda r: r[4])
     return spark.createDataFrame(rows, schemas.ACTIVITY_LOG)
 
