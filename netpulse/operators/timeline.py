@@ -124,6 +124,24 @@ def status_intervals(logs: DataFrame, **kw) -> DataFrame:
     return _periods(status_sequence(logs, **kw)).select("device_id", "status", "started_at", "ended_at", "events")
 
 
+def open_outages(logs: DataFrame, devices: DataFrame, **kw) -> DataFrame:
+    """Devices whose current status period is offline: since when, last report, and hours
+    offline up to the newest timestamp of the whole log.
+
+    The open period of each device is its last one (no next period); the inventory adds
+    model and location (a device listed twice appears twice).
+    """
+    periods = _periods(status_sequence(logs, **kw))
+    t_max = logs.agg(F.max("timestamp")).scalar()
+    open_offline = periods.where(F.col("ended_at").isNull() & (F.col("status") == "offline"))
+    hours = (F.unix_micros(t_max) - F.unix_micros(F.col("started_at"))) / F.lit(3_600_000_000.0)
+    return open_offline.join(devices.select("device_id", "device_model", "location"), "device_id").select(
+        "device_id", "device_model", "location",
+        F.col("started_at").alias("offline_since"), F.col("last_at").alias("last_seen"),
+        F.col("events").alias("reports"), hours.alias("hours_offline"),
+    )
+
+
 def uptime_share(logs: DataFrame, statuses: Sequence[str] = STATUSES, **kw) -> DataFrame:
     """Seconds spent in each status over closed periods, and the online share of the
     observed span (last minus first timestamp). Devices with one distinct time are omitted."""
@@ -200,3 +218,11 @@ SELECT device_id, observed_seconds, online_seconds, offline_seconds, standby_sec
        online_seconds / observed_seconds AS online_share
 FROM dev WHERE observed_seconds > 0
 """
+
+OPEN_OUTAGES_SQL = "WITH" + STATUS_SEQUENCE_CTE + """,
+tmax AS (SELECT max(timestamp) AS t FROM activity_log)
+SELECT c.device_id, d.device_model, d.location, c.started_at AS offline_since, c.last_at AS last_seen,
+       c.events AS reports, (epoch_us(tmax.t) - epoch_us(c.started_at)) / 3600000000.0 AS hours_offline
+FROM closed c JOIN device_info d ON c.device_id = d.device_id, tmax
+WHERE c.ended_at IS NULL AND c.status = 'offline'
+"""

@@ -188,6 +188,10 @@ def uptime_share(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.uptime_share(_logs(spark, folder))
 
 
+def open_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.open_outages(_logs(spark, folder), _devices(spark, folder))
+
+
 def flapping_devices(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.flapping_devices(_logs(spark, folder))
 
