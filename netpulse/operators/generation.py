@@ -53,14 +53,16 @@ def generate_chunks(
     """Numbered NDJSON chunk lines per request from ``generate(prompt)``.
 
     ``records`` holds request_id and record (the JSON request). Requests are spread evenly
-    over ``partitions`` tasks with a round-robin repartition. Each task calls the generator
-    once per request through Arrow batches. The result is lazy and the generator may not be
+    over ``partitions`` tasks (default: the cluster's default parallelism) with a
+    round-robin repartition, which adaptive execution does not coalesce, so model calls run
+    in parallel even when the prompt table is small. Each task calls the generator once per
+    request through Arrow batches; ``partitions`` also bounds concurrent calls to the service. The result is lazy and the generator may not be
     deterministic, so callers should materialise it once (``materialise``) before reading it
     twice.
     """
     prompts = records.select("request_id", F.get_json_object("record", "$.prompt").alias("prompt"))
-    if partitions:
-        prompts = prompts.repartition(partitions)
+    n = partitions or records.sparkSession.sparkContext.defaultParallelism
+    prompts = prompts.repartition(n)
     return prompts.mapInPandas(_run_requests(generate, failure_line), CHUNK_SCHEMA)
 
 
