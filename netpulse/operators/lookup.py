@@ -53,3 +53,10 @@ SELECT d.device_id, d.device_model, d.location, a.timestamp, a.status
 FROM activity_log a JOIN device_info d ON a.device_id = d.device_id
 WHERE d.device_model LIKE '%Router%'
 """
+
+# The lookup of every offline event (no limit), as test SQL.
+LOOKUP_OFFLINE_SQL = """
+SELECT d.device_id, d.device_model, d.location, a.timestamp, a.status
+FROM activity_log a JOIN device_info d ON a.device_id = d.device_id
+WHERE a.status = 'offline'
+"""

@@ -121,8 +121,9 @@ def stale_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_activity(spark: SparkSession, folder: str, column: str | None = "status", value: str | None = "offline",
-                    like: bool = False, limit: int | None = 100, order_column: str | None = "timestamp",
+                    like: bool = False, limit: int | None = None, order_column: str | None = "timestamp",
                     descending: bool = True) -> DataFrame:
+    """Every offline event, newest first, unless other lookup parameters are given."""
     return lookup.lookup_activity(_enriched(spark, folder), column, value, like, limit, order_column, descending)
 
 
