@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from netpulse import schemas
-from netpulse.operators import chunks, generation, lookup, prompts, questions, retrieval
+from netpulse.operators import chunks, generation, lookup, prompts
 from netpulse.plans import answering, jobs
 from tests.conftest import data_dir
 from tests.duck import rows_of_duck

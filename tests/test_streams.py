@@ -8,7 +8,7 @@ import random
 from netpulse import schemas
 from netpulse.operators import chunks, enrich, traffic
 from netpulse.streaming import activity_streams, gate_stream
-from tests.seed import devices_df, logs_df, t
+from tests.seed import devices_df, t
 
 
 def _write_pieces(df, folder, pieces):
