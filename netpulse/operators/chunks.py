@@ -35,7 +35,10 @@ def classify_chunk_lines(lines: DataFrame) -> DataFrame:
     """``decode_chunk_lines`` without removing repeated lines (for streams, where the
     stateful gate ignores repeats itself)."""
     v = F.try_parse_json(F.col("line"))
-    is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
+    # The parser stops after the first value; text after the closing brace makes the line
+    # invalid JSON, so an object line must end with "}" and JSON white space only.
+    ends_object = F.regexp_like(F.col("line"), F.lit(r"\}[ \t\n\r]*$"))
+    is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT")) & ends_object
     resp = F.try_variant_get(v, "$.response", "variant")
     err = F.try_variant_get(v, "$.error", "variant")
     resp_is_string = F.schema_of_variant(resp) == F.lit("STRING")

@@ -14,6 +14,8 @@ REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # JSON objects with a repeated key keep the last value, as Python's json module does.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

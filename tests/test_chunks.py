@@ -45,11 +45,12 @@ def test_gate_and_answers(spark):
 def test_decode_kinds(spark):
     # Made-up lines: blank, truncated, non-object, neither key, null response, object error.
     lines = ["", "   ", '{"response": "a"', "[1, 2]", '{"done": true}', '{"response": null}',
-             '{"error": {"code": 5}}', '{"response": "\\u00e9", "error": "x"}']
+             '{"error": {"code": 5}}', '{"response": "\\u00e9", "error": "x"}',
+             '{"response": "x"} trailing', '{"response": "a", "response": "b"}']
     df = spark.createDataFrame([(1, i, x) for i, x in enumerate(lines)], schemas.CHUNK_LINES)
     got = [(r.kind, r.response, r.error) for r in chunks.decode_chunk_lines(df).orderBy("seq").collect()]
-    assert [g[0] for g in got] == ["skip", "skip", "skip", "skip", "skip", "invalid", "error", "text"]
-    assert json.loads(got[6][2]) == {"code": 5} and got[7][1] == "\u00e9"
+    assert [g[0] for g in got] == ["skip", "skip", "skip", "skip", "skip", "invalid", "error", "text", "skip", "text"]
+    assert json.loads(got[6][2]) == {"code": 5} and got[7][1] == "\u00e9" and got[9][1] == "b"
 
 
 def test_answer_does_not_depend_on_chunk_split(spark):
