@@ -112,12 +112,12 @@ def gate_chunks(chunks: DataFrame, tag: str | None = THINK_CLOSE) -> DataFrame:
     return rows.where(F.col("text").isNotNull() | F.col("error").isNotNull()).select("request_id", "seq", "text", "error")
 
 
-def assemble_answers(chunks: DataFrame, tag: str | None = THINK_CLOSE) -> DataFrame:
-    """Answer per request: frame texts before the first error frame, in seq order, and that
-    error; '' when there is no text. Every request of the input gets a row."""
-    rows = gate_rows(chunks, tag)
+def answers_from_frames(frames: DataFrame) -> DataFrame:
+    """Answer per request from its frames: texts before the first error frame, in seq
+    order ('' when none), and that error. Frame-less rows (text and error NULL) may be
+    included; they only make sure their request gets a row."""
     first_err = F.min(F.when(F.col("error").isNotNull(), F.col("seq"))).over(Window.partitionBy("request_id"))
-    rows = rows.withColumn("_fe", first_err)
+    rows = frames.withColumn("_fe", first_err)
     kept = F.when(F.col("_fe").isNull() | (F.col("seq") < F.col("_fe")), F.col("text"))
     rows = rows.withColumn("_kept", kept)
     return rows.groupBy("request_id").agg(
@@ -126,6 +126,12 @@ def assemble_answers(chunks: DataFrame, tag: str | None = THINK_CLOSE) -> DataFr
     )
 
 
+def assemble_answers(chunks: DataFrame, tag: str | None = THINK_CLOSE) -> DataFrame:
+    """Answer per request: frame texts before the first error frame, in seq order, and that
+    error; '' when there is no text. Every request of the input gets a row."""
+    return answers_from_frames(gate_rows(chunks, tag).select("request_id", "seq", "text", "error"))
+
+
 def frame_records(frames: DataFrame) -> DataFrame:
     """NDJSON line per frame with exactly one key; ``to_json`` omits the NULL field."""
     return frames.select("request_id", "seq", F.to_json(F.struct("text", "error")).alias("line"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from netpulse import schemas
 from netpulse.functions.vocabulary import DEFAULT_MODEL, THINK_CLOSE
-from netpulse.operators.chunks import assemble_answers, decode_chunk_lines, gate_chunks
+from netpulse.operators.chunks import answers_from_frames, assemble_answers, decode_chunk_lines, gate_chunks
 from netpulse.operators.generation import Generator, generate_chunks, materialise
 from netpulse.operators.latest import newest_log_rows
 from netpulse.operators.prompts import PromptWording, build_prompts, request_records
@@ -106,3 +106,8 @@ def chat_answer_stream(
 
 def read_answer_frames(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("request_id", "seq", "text", "error", F.col("batch"))
+
+
+def read_stream_answers(spark: SparkSession, path: str) -> DataFrame:
+    """Assembled answers of the requests that produced frames so far."""
+    return answers_from_frames(read_answer_frames(spark, path).drop("batch"))

@@ -113,3 +113,16 @@ def test_answer_questions_end_to_end(spark):
     assert out[1].branch == "id_hit" and out[1].answer.startswith("OK ")
     assert out[2].error == "generation failed"
     assert out[4].branch == "off_topic"
+
+
+def test_chat_stream_answers_equal_batch_answers(spark, scratch_dir):
+    qs = spark.createDataFrame([(1, "cek status DEV001"), (2, "status DEV002"), (4, "halo"), (5, "cek Router")],
+                               schemas.QUESTIONS)
+    src = os.path.join(scratch_dir, "in")
+    qs.coalesce(1).write.parquet(src)
+    answering.chat_answer_stream(spark, src, logs_df(spark), devices_df(spark), made_up_model,
+                                 os.path.join(scratch_dir, "frames"), os.path.join(scratch_dir, "ck"))
+    streamed = {r.request_id: (r.answer, r.error) for r in answering.read_stream_answers(spark, os.path.join(scratch_dir, "frames")).collect()}
+    batch = {r.question_id: (r.answer, r.error)
+             for r in answering.answer_questions(spark, qs, logs_df(spark), devices_df(spark), made_up_model).collect()}
+    assert streamed == {q: v for q, v in batch.items() if v != ("", None)}
