@@ -75,11 +75,15 @@ def test_etl_failure_keeps_previous_table(spark, scratch_dir):
     assert spark.read.parquet(out).count() == 11
 
 
-def test_replace_device_table_quarantines_and_reads_back(spark):
+def test_replace_device_table_quarantines_and_reads_back(spark, scratch_dir):
     url = _derby_url()
     rows = DEVICES + [("DEV001", "Router 001", "Jakarta"), ("DEV002", "Switch 002", "Bandung"),
                       (None, "Router 009", "Medan"), ("DEV006", None, "Medan")]
-    table, rejected = inventory.replace_device_table(spark, devices_df(spark, rows), url, "DEVICE_INFO", DERBY)
+    quarantine = os.path.join(scratch_dir, "quarantine")
+    table, rejected = inventory.replace_device_table(
+        spark, devices_df(spark, rows), url, "DEVICE_INFO", DERBY, quarantine_path=quarantine
+    )
+    assert spark.read.parquet(quarantine).count() == 4
     assert sorted(r.device_id for r in table.collect()) == ["DEV001", "DEV003", "DEV004", "DEV005"]
     reasons = sorted((r.device_id, r.reason) for r in rejected.collect() if r.device_id)
     assert reasons == [("DEV002", "duplicate_device_id"), ("DEV002", "duplicate_device_id"), ("DEV006", "null_device_model")]
