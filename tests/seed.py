@@ -1,4 +1,4 @@
-"""Small hand-made tables: a five-device inventory and its status log."""
+"""Small hand-made tables, made up for the tests: a five-device inventory and its status log."""
 
 from __future__ import annotations
 

@@ -16,6 +16,7 @@ def _lines(spark, streams):
     return spark.createDataFrame(rows, schemas.CHUNK_LINES)
 
 
+# Made-up chunk streams covering the gate's cases.
 ERR = json.dumps({"error": "overloaded"})
 STREAMS = {
     1: ["T:<think>a</think>Hi", "T: there"],

@@ -22,6 +22,7 @@ def _write_pieces(df, folder, pieces):
 
 
 def _chunk_lines(spark):
+    # Made-up model streams: reasoning tags split at random points, errors and an invalid line.
     rng = random.Random(3)
     rows = []
     for rid in range(1, 25):
@@ -53,6 +54,7 @@ def test_gate_stream_equals_batch_across_restart(spark, scratch_dir):
 
 
 def _late_logs(spark):
+    # A made-up log: a row every seven minutes, every ninth delivered five hours late.
     rows = []
     for i in range(200):
         ts = t(0, 0) + dt.timedelta(minutes=7 * i)
