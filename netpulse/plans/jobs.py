@@ -73,26 +73,32 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
 # --- enriched activity -----------------------------------------------------------------
 
 def status_summary_direct(spark: SparkSession, folder: str) -> DataFrame:
+    """Online, offline and standby counts per device, model and location, straight from the log and inventory."""
     return reports.status_summary(_logs(spark, folder), _devices(spark, folder))
 
 
 def status_summary_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Status counts and active devices per location."""
     return reports.status_summary_by(_logs(spark, folder), _devices(spark, folder), "location")
 
 
 def status_summary_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Status counts and active devices per device model, as stored."""
     return reports.status_summary_by(_logs(spark, folder), _devices(spark, folder), "device_model")
 
 
 def daily_device_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Status counts per device and UTC day."""
     return reports.daily_device_status(_logs(spark, folder), _devices(spark, folder))
 
 
 def render_status_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each enriched event as one readable status line with Python-style UTC time text."""
     return reports.render_status_lines(_enriched(spark, folder))
 
 
 def latest_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's newest enriched row: its current status."""
     return latest.latest_status(_logs(spark, folder), _devices(spark, folder))
 
 
@@ -109,14 +115,17 @@ def status_as_of(spark: SparkSession, folder: str, as_of: dt.datetime | None = N
 
 
 def currently_online_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices whose newest enriched row says online, with when they were last seen."""
     return latest.currently_online_devices(_logs(spark, folder), _devices(spark, folder))
 
 
 def current_status_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices per location and current status."""
     return latest.current_status_by_location(_logs(spark, folder), _devices(spark, folder))
 
 
 def stale_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices silent for more than a day before the newest activity of the whole log."""
     return latest.stale_devices(_logs(spark, folder), _devices(spark, folder))
 
 
@@ -128,72 +137,89 @@ def lookup_activity(spark: SparkSession, folder: str, column: str | None = "stat
 
 
 def model_search(spark: SparkSession, folder: str, term: str = "Router", case_sensitive: bool = True) -> DataFrame:
+    """Enriched events whose model contains a term (LIKE, case-sensitive by default)."""
     return lookup.model_search(_enriched(spark, folder), term, case_sensitive)
 
 
 def orphan_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Log rows the enrichment drops: missing or unknown device id, with the reason."""
     return enrich.orphan_logs(_logs(spark, folder), _devices(spark, folder))
 
 
 def silent_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory devices that never appear in the log."""
     return enrich.silent_devices(_logs(spark, folder), _devices(spark, folder))
 
 
 # --- raw log quality and traffic -------------------------------------------------------
 
 def dimension_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory rows breaking the table's constraints: missing or repeated id, missing model or location."""
     return quality.dimension_violations(_devices(spark, folder))
 
 
 def duplicate_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Log ids with several rows, telling exact re-sends from conflicting versions."""
     return quality.duplicate_logs(_logs(spark, folder))
 
 
 def dedupe_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per log id, the most recently received version."""
     return quality.dedupe_logs(_logs(spark, folder))
 
 
 def unlisted_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Status values outside the vocabulary, with rows and devices."""
     return quality.unlisted_statuses(_logs(spark, folder))
 
 
 def top_active_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 device ids with most log rows."""
     return quality.top_active_devices(_logs(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows received more than an hour after their event, with the delay."""
     return quality.late_arrivals(_logs(spark, folder))
 
 
 def hourly_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and reporting devices per UTC hour and status."""
     return traffic.hourly_status_counts(_logs(spark, folder))
 
 
 def approx_daily_active_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct reporting devices per UTC day (HyperLogLog++)."""
     return traffic.approx_daily_active_devices(_logs(spark, folder))
 
 
 def delivery_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p95 and p99 delivery delay per UTC day."""
     return traffic.delivery_delay_quantiles(_logs(spark, folder))
 
 
 def status_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each device moves from one status to another."""
     return timeline.status_transition_counts(_logs(spark, folder))
 
 
 def status_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of unchanged status per device, with start, end and event count."""
     return timeline.status_intervals(_logs(spark, folder))
 
 
 def uptime_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds per status over closed periods and the online share of each device."""
     return timeline.uptime_share(_logs(spark, folder))
 
 
 def open_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices currently in an offline period: since when and for how many hours."""
     return timeline.open_outages(_logs(spark, folder), _devices(spark, folder))
 
 
 def flapping_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Device hours with three or more status changes."""
     return timeline.flapping_devices(_logs(spark, folder))
 
 
@@ -203,94 +229,116 @@ def _log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed log rows parsed by position from raw collector CSV lines."""
     return _ingest_log_files(_log_files(spark, folder))
 
 
 def log_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Collector CSV lines that are short, long, badly timed or under a reordered header."""
     return _log_file_rejects(_log_files(spark, folder))
 
 
 # --- questions ---------------------------------------------------------------------------
 
 def validate_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted or rejected chat questions, trimmed of Unicode white space."""
     return questions.validate_questions(_questions(spark, folder))
 
 
 def parse_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Intent, first device id and first model term of each accepted question."""
     return _parsed(spark, folder)
 
 
 def frequent_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages asked under two or more question ids, ignoring case and outer spaces."""
     return questions.frequent_questions(_questions(spark, folder))
 
 
 def route_questions(spark: SparkSession, folder: str, case_sensitive: bool = True) -> DataFrame:
+    """One of eight answer branches per accepted question."""
     return retrieval.route_questions(_parsed(spark, folder), _retrieval_logs(spark, folder), _devices(spark, folder), case_sensitive)
 
 
 def retrieve_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """For questions naming a device id, that device's newest enriched row."""
     return retrieval.retrieve_by_id(_parsed(spark, folder), _retrieval_logs(spark, folder), _devices(spark, folder))
 
 
 def retrieve_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """For model searches, the distinct devices among the term's five newest rows."""
     return retrieval.retrieve_by_model(_parsed(spark, folder), _retrieval_logs(spark, folder), _devices(spark, folder), True)
 
 
 def retrieve_by_model_ci(spark: SparkSession, folder: str) -> DataFrame:
+    """The model search ignoring letter case."""
     return retrieval.retrieve_by_model(_parsed(spark, folder), _retrieval_logs(spark, folder), _devices(spark, folder), False)
 
 
 def newest_rows_per_term(spark: SparkSession, folder: str) -> DataFrame:
+    """The five newest enriched rows for each asked model term."""
     return retrieval.newest_rows_per_term(_parsed(spark, folder), _retrieval_logs(spark, folder), _devices(spark, folder))
 
 
 def question_contexts(spark: SparkSession, folder: str, keep_text: bool = False) -> DataFrame:
+    """Branch, listed devices and context text per accepted question."""
     return retrieval.question_contexts(
         _parsed(spark, folder, keep_text=True), _retrieval_logs(spark, folder), _devices(spark, folder), keep_text=keep_text
     )
 
 
 def build_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """The model prompt per accepted question."""
     return _build_prompts(question_contexts(spark, folder, keep_text=True))
 
 
 def request_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The streaming generation request (JSON) per prompt."""
     return _request_records(build_prompts(spark, folder))
 
 
 def branch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions per answer branch, rejected ones as their own group."""
     return insights.branch_counts(_questions(spark, folder), _parsed(spark, folder), _retrieval_logs(spark, folder), _devices(spark, folder))
 
 
 def asked_device_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions naming each device id, whether it has activity, and its rank."""
     return insights.asked_device_counts(_parsed(spark, folder), _retrieval_logs(spark, folder), _devices(spark, folder))
 
 
 def missing_device_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Asked device ids without activity, and whether the inventory lists them."""
     return insights.missing_device_requests(_parsed(spark, folder), _retrieval_logs(spark, folder), _devices(spark, folder))
 
 
 # --- model streams ---------------------------------------------------------------------
 
 def decode_chunk_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Model chunk lines decoded into text, error, invalid or skipped chunks."""
     return _chunks(spark, folder)
 
 
 def gate_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer frames with the model's reasoning prefix removed and errors as frames."""
     return chunks.gate_chunks(_chunks(spark, folder))
 
 
 def assemble_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's final answer up to its first error."""
     return chunks.assemble_answers(_chunks(spark, folder))
 
 
 def frame_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each frame as an NDJSON record with either a text or an error field."""
     return chunks.frame_records(chunks.gate_chunks(_chunks(spark, folder)))
 
 
 def request_stream_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request: chunk counts by kind, whether reasoning closed, answer length, leaked tags."""
     return chunks.request_stream_stats(_chunks(spark, folder))
 
 
 def stream_error_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream errors by message, with lines, requests and first-line errors."""
     return chunks.stream_error_counts(_chunks(spark, folder))

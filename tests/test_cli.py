@@ -8,7 +8,7 @@ from tests.conftest import data_dir
 
 def test_lists_every_folder_job(capsys):
     assert main(["--list"]) == 0
-    listed = capsys.readouterr().out.split()
+    listed = [line.split("\t")[0] for line in capsys.readouterr().out.splitlines()]
     assert listed == job_names() and "latest_status" in listed and "_logs" not in listed
 
 
