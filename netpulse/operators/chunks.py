@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from netpulse.functions.vocabulary import THINK_CLOSE, THINK_OPEN
 
 INVALID_RESPONSE = "invalid response"
+END_OF_LINE = "end of chunk line"
 
 
 def decode_chunk_lines(lines: DataFrame) -> DataFrame:
@@ -31,14 +32,15 @@ def decode_chunk_lines(lines: DataFrame) -> DataFrame:
     return classify_chunk_lines(unique)
 
 
-def classify_chunk_lines(lines: DataFrame) -> DataFrame:
+def classify_chunk_lines(lines: DataFrame, *more: str) -> DataFrame:
     """``decode_chunk_lines`` without removing repeated lines (for streams, where the
-    stateful gate ignores repeats itself)."""
-    v = F.try_parse_json(F.col("line"))
-    # The parser stops after the first value; text after the closing brace makes the line
-    # invalid JSON, so an object line must end with "}" and JSON white space only.
-    ends_object = F.regexp_like(F.col("line"), F.lit(r"\}[ \t\n\r]*$"))
-    is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT")) & ends_object
+    stateful gate ignores repeats itself); ``more`` columns are kept."""
+    # The parser stops after the first value. Inside an array with a mark behind it, the whole
+    # line has to be that value for the mark to be the second one.
+    both = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(f', "{END_OF_LINE}"]')))
+    whole = F.coalesce(F.try_variant_get(both, "$[1]", "string") == END_OF_LINE, F.lit(False))
+    v = F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+    is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
     resp = F.try_variant_get(v, "$.response", "variant")
     err = F.try_variant_get(v, "$.error", "variant")
     resp_is_string = F.schema_of_variant(resp) == F.lit("STRING")
@@ -49,14 +51,13 @@ def classify_chunk_lines(lines: DataFrame) -> DataFrame:
         .when(err.isNotNull(), "error")
         .otherwise("skip")
     )
-    err_text = F.when(
-        F.schema_of_variant(err) == F.lit("STRING"), F.try_variant_get(err, "$", "string")
-    ).otherwise(F.to_json(err))
-    decoded = lines.select("request_id", "seq", kind.alias("kind"), resp.alias("_r"), err_text.alias("_e"))
+    # A string field takes a string as it is and any other value as JSON text, keys in their order.
+    err_text = F.coalesce(F.from_json("line", "error STRING")["error"], F.lit("null"))
+    decoded = lines.select("request_id", "seq", kind.alias("kind"), resp.alias("_r"), err_text.alias("_e"), *more)
     return decoded.select(
         "request_id", "seq", "kind",
         F.when(F.col("kind") == "text", F.try_variant_get(F.col("_r"), "$", "string")).alias("response"),
-        F.when(F.col("kind") == "error", F.col("_e")).alias("error"),
+        F.when(F.col("kind") == "error", F.col("_e")).alias("error"), *more,
     )
 
 

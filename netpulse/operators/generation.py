@@ -19,27 +19,21 @@ def _run_requests(generate: Generator, failure_line: str):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, seqs, lines = [], [], []
             for request_id, prompt in zip(batch["request_id"].tolist(), batch["prompt"].tolist()):
-                seq = 0
+                lines = []
                 try:
                     for line in generate(prompt):
-                        ids.append(request_id)
-                        seqs.append(seq)
                         lines.append(line)
-                        seq += 1
                 except Exception:
                     # A failing request ends with one error line; the others are unaffected.
-                    ids.append(request_id)
-                    seqs.append(seq)
                     lines.append(failure_line)
-            yield pd.DataFrame(
-                {
-                    "request_id": pd.Series(ids, dtype="int64"),
-                    "seq": pd.Series(seqs, dtype="int32"),
-                    "line": pd.Series(lines, dtype="object"),
-                }
-            )
+                yield pd.DataFrame(
+                    {
+                        "request_id": pd.Series([request_id] * len(lines), dtype="int64"),
+                        "seq": pd.Series(range(len(lines)), dtype="int32"),
+                        "line": pd.Series(lines, dtype="object"),
+                    }
+                )
 
     return run
 
@@ -66,14 +60,15 @@ def generate_chunks(
     return prompts.mapInPandas(_run_requests(generate, failure_line), CHUNK_SCHEMA)
 
 
-def materialise(df: DataFrame, name: str = "materialised") -> DataFrame:
-    """Compute ``df`` once into a new Parquet table below the shared folder and read it back.
+def materialise(df: DataFrame, name: str = "materialised", path: str | None = None) -> DataFrame:
+    """Compute ``df`` once into a new Parquet table and read it back; by default below the shared
+    folder.
 
     The lineage is cut, so task retries and repeated reads see the same rows, and the plan
     runs exactly once (a reliable ``checkpoint()`` would compute it a second time to save it).
     """
     from netpulse.session import run_dir
 
-    path = run_dir(df.sparkSession, name)
+    path = path or run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

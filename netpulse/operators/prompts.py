@@ -12,21 +12,16 @@ from netpulse.functions.vocabulary import DEFAULT_MODEL
 
 @dataclass(frozen=True)
 class PromptWording:
-    role: str = (
-        "You are a friendly and responsive customer service assistant for network services "
-        "and device monitoring."
-    )
-    question_prefix: str = "User question: "
+    role: str = "You are a helpful assistant for network device monitoring."
+    question_prefix: str = "Message: "
     instructions: tuple[str, ...] = (
-        "Give a kind, informative and brief answer based on the context above.",
-        "If the device data in the context is not enough, say that you have no specific data "
-        "or need more information.",
-        "If the question is not about devices, say that you can only give device status information.",
-        "Important: reply with the final answer only, without internal reasoning, debugging notes "
-        "or tags such as <think>.",
+        "Reply kindly and in few words, from the facts above.",
+        "Where they do not hold the answer, say so.",
+        "On any other topic, say that only device status is available.",
+        "Write the final answer alone: no reasoning and no <think> tags.",
     )
     separator: str = "---"
-    answer_cue: str = "Answer:"
+    answer_cue: str = "Reply:"
 
 
 def build_prompts(contexts: DataFrame, wording: PromptWording = PromptWording()) -> DataFrame:

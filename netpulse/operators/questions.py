@@ -36,6 +36,17 @@ def split_questions(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     return validated.where(F.col("accepted")), validated.where(~F.col("accepted"))
 
 
+def write_split_questions(validated: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the ``accepted`` and ``rejected`` questions as two tables below ``path``, in one pass.
+
+    Returns both as read back.
+    """
+    side = F.when(F.col("accepted"), "accepted").otherwise("rejected")
+    validated.withColumn("side", side).write.partitionBy("side").parquet(path)
+    table = validated.sparkSession.read.schema(f"{validated._jdf.schema().toDDL()}, side STRING").parquet(path)
+    return tuple(table.where(F.col("side") == name).drop("side") for name in ("accepted", "rejected"))
+
+
 def accepted_questions(questions: DataFrame) -> DataFrame:
     return split_questions(validate_questions(questions))[0].select("question_id", "text")
 

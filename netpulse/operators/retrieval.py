@@ -23,6 +23,7 @@ from netpulse.functions.text import contains_pattern, like_literal_key
 from netpulse.functions.timefmt import python_time_text
 from netpulse.functions.vocabulary import INTENT_CHECK_STATUS
 from netpulse.operators.enrich import ENRICHED_ROWS_CTE
+from netpulse.operators.generation import materialise
 from netpulse.operators.latest import first_per_device, newest_enriched_rows
 from netpulse.operators.questions import PARSED_QUESTIONS_CTE
 from netpulse.schemas import ACTIVITY_COLUMNS
@@ -32,6 +33,18 @@ ID_MISS_BRANCHES = ("id_miss", "id_miss_model_hit", "id_miss_model_miss")
 DEFAULT_K = 5
 
 
+def recent_rows(logs: DataFrame, devices: DataFrame, k: int) -> DataFrame:
+    """Every device's newest enriched rows, computed once for all the lookups of a job."""
+    return materialise(newest_enriched_rows(logs, devices, k), "recent-activity")
+
+
+def _left_join(questions: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """Left join by a column that is NULL for many questions; those get keys of their own, which
+    match nothing, so that they do not meet in one partition."""
+    own = F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.col("question_id").cast("string")))
+    return questions.withColumn("_key", own).join(found.withColumnRenamed(key, "_key"), "_key", "left").drop("_key")
+
+
 def _cmp(col: Column, case_sensitive: bool) -> Column:
     return col if case_sensitive else F.lower(col)
 
@@ -47,7 +60,7 @@ def term_model_matches(terms: DataFrame, models: DataFrame, case_sensitive: bool
         .withColumn("t_cmp", _cmp(F.col("term"), case_sensitive))
         .withColumn("key", like_literal_key(F.col("t_cmp")))
     )
-    max_key = t.agg(F.max(F.length("key"))).scalar()
+    sizes = t.agg(F.collect_set(F.length("key"))).scalar()
     m = (
         models.select("device_model").where(F.col("device_model").isNotNull()).distinct()
         .withColumn("m_cmp", _cmp(F.col("device_model"), case_sensitive))
@@ -57,15 +70,11 @@ def term_model_matches(terms: DataFrame, models: DataFrame, case_sensitive: bool
         "device_model", "m_cmp", "m_len",
         F.explode(F.when(F.col("m_len") > 0, F.sequence(F.lit(1), F.col("m_len"))).otherwise(F.array())).alias("start"),
     )
-    lengths = starts.select(
-        "device_model", "m_cmp", "start",
-        F.explode(
-            F.sequence(F.lit(1), F.greatest(F.lit(1), F.least(max_key, F.col("m_len") - F.col("start") + 1)))
-        ).alias("n"),
-    ).where(F.col("start") + F.col("n") - 1 <= F.length("m_cmp"))
+    lengths = starts.select("device_model", "m_cmp", "m_len", "start", F.explode(sizes).alias("n"))
+    lengths = lengths.where((F.col("n") > 0) & (F.col("start") + F.col("n") - 1 <= F.col("m_len")))
     subs = lengths.select("device_model", "m_cmp", F.substring("m_cmp", F.col("start"), F.col("n")).alias("key"))
     # A pattern made only of wildcards has an empty key and is checked against every model.
-    subs = subs.unionByName(m.select("device_model", "m_cmp", F.lit("").alias("key"))).distinct()
+    subs = subs.unionByName(m.where(F.array_contains(sizes, 0)).select("device_model", "m_cmp", F.lit("").alias("key"))).distinct()
     cand = subs.join(t, "key")
     hit = F.like(F.col("m_cmp"), contains_pattern(F.col("t_cmp")))
     return cand.where(hit).select("term", "device_model").distinct()
@@ -76,7 +85,10 @@ def asked_terms(parsed: DataFrame) -> DataFrame:
 
 
 def _ranked_term_rows(recent: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
-    rows = recent.join(pairs, "device_model")
+    # A term's newest rows are among those of each of its models, so models are cut to k rows first.
+    newest = Window.partitionBy("device_model").orderBy(*recency_order(with_device=True))
+    recent = recent.where(F.col("device_model").isNotNull()).withColumn("_n", F.row_number().over(newest))
+    rows = recent.where(F.col("_n") <= k).drop("_n").join(pairs, "device_model")
     w = Window.partitionBy("term").orderBy(*recency_order(with_device=True))
     ranked = rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("term", "rank", "device_id", "device_model", "location", "status", "timestamp")
@@ -90,7 +102,7 @@ def newest_rows_per_term(
     ``row_number() <= k`` per term is planned with a partial limit before the shuffle, so a
     common term (many models) still sends at most ``k`` rows per map task.
     """
-    recent = newest_enriched_rows(logs, devices, k)
+    recent = recent_rows(logs, devices, k)
     return _ranked_term_rows(recent, term_model_matches(asked_terms(parsed), recent, case_sensitive), k)
 
 
@@ -105,7 +117,7 @@ def term_device_lists(newest: DataFrame) -> DataFrame:
 def _route(parsed: DataFrame, recent: DataFrame, pairs: DataFrame, keep_parse: bool) -> DataFrame:
     active = recent.select("device_id").distinct().withColumn("id_found", F.lit(True))
     found_terms = pairs.select(F.col("term").alias("model_term")).distinct().withColumn("term_found", F.lit(True))
-    p = parsed.join(active, "device_id", "left").join(found_terms, "model_term", "left")
+    p = _left_join(_left_join(parsed, active, "device_id"), found_terms, "model_term")
     has_id, has_term = F.col("device_id").isNotNull(), F.col("model_term").isNotNull()
     id_found = F.coalesce(F.col("id_found"), F.lit(False))
     term_found = F.coalesce(F.col("term_found"), F.lit(False))
@@ -129,7 +141,7 @@ def route_questions(
     parsed: DataFrame, logs: DataFrame, devices: DataFrame, case_sensitive: bool = True, keep_parse: bool = False
 ) -> DataFrame:
     """One of eight branches per accepted question; a found id wins over the term."""
-    recent = newest_enriched_rows(logs, devices, DEFAULT_K)
+    recent = recent_rows(logs, devices, DEFAULT_K)
     pairs = term_model_matches(asked_terms(parsed), recent, case_sensitive)
     return _route(parsed, recent, pairs, keep_parse)
 
@@ -156,7 +168,7 @@ def retrieve_by_model(
 ) -> DataFrame:
     """Questions routed to a model search, with the distinct devices among their term's
     ``k`` newest matching rows, in rank order."""
-    recent = newest_enriched_rows(logs, devices, k)
+    recent = recent_rows(logs, devices, k)
     pairs = term_model_matches(asked_terms(parsed), recent, case_sensitive)
     routes = _route(parsed, recent, pairs, keep_parse=True)
     asked = routes.where(F.col("branch").isin(list(MODEL_HIT_BRANCHES))).select(
@@ -172,26 +184,15 @@ def retrieve_by_model(
 class ContextWording:
     """Templates of the retrieval context, in ``format_string`` syntax."""
 
-    id_hit: str = "Context: device %s (%s) is currently %s at %s. Last recorded at %s."
-    device_line: str = "- %s (%s): %s at %s. Last recorded at %s."
-    id_miss_model_hit: str = (
-        "Context: device '%s' was not found exactly, but these devices have a similar model (%s):"
-    )
-    model_hit: str = "Context: latest status of devices with model '%s':"
-    id_miss_model_miss: str = (
-        "Context: sorry, no status data was found for device '%s' or model '%s' in the activity log."
-    )
-    id_miss: str = "Context: sorry, no status data was found for device '%s' in the activity log."
-    model_miss: str = "Context: no activity log information was found for devices with model '%s'."
-    need_entity: str = (
-        "Context: the user asks about device status in general. Explain that a specific device id "
-        "or device model (for example OLT Huawei or Router Cisco) is needed, or ask which device "
-        "they want to know about."
-    )
-    off_topic: str = (
-        "Context: this question is not about the device data available. Only device status "
-        "information can be provided."
-    )
+    id_hit: str = "Newest report of %s: model %s, status %s, site %s, time %s."
+    device_line: str = "* %s | model %s | status %s | site %s | time %s"
+    id_miss_model_hit: str = "Nothing is logged for %s. Newest reports of devices whose model contains '%s':"
+    model_hit: str = "Newest reports of devices whose model contains '%s':"
+    id_miss_model_miss: str = "Neither %s nor a device whose model contains '%s' has reported a status."
+    id_miss: str = "Nothing is logged for %s."
+    model_miss: str = "No device whose model contains '%s' has reported a status."
+    need_entity: str = "No device id or model is named; a status can only be looked up by one of them."
+    off_topic: str = "Only device status is available, and the message asks for something else."
     unknown_model: str = "unknown model"
     unknown_status: str = "unknown status"
     unknown_location: str = "unknown location"
@@ -223,7 +224,7 @@ def question_contexts(
     Device lists are rendered once per term (at most ``k`` lines each) and then joined to
     the questions that asked for the term.
     """
-    recent = newest_enriched_rows(logs, devices, k)
+    recent = recent_rows(logs, devices, k)
     pairs = term_model_matches(asked_terms(parsed), recent, case_sensitive)
     routes = _route(parsed, recent, pairs, keep_parse=True)
     latest = first_per_device(recent, recency_order(with_device=True)).select(
@@ -234,9 +235,7 @@ def question_contexts(
         F.expr("listagg(line, '\\n') WITHIN GROUP (ORDER BY rank)").alias("lines"),
         F.sort_array(F.collect_list(F.struct("rank", "device_id"))).getField("device_id").alias("listed"),
     )
-    q = routes.join(latest, "device_id", "left").join(
-        per_term.withColumnRenamed("term", "model_term"), "model_term", "left"
-    )
+    q = _left_join(_left_join(routes, latest, "device_id"), per_term.withColumnRenamed("term", "model_term"), "model_term")
     b, did, term = F.col("branch"), F.col("device_id"), F.col("model_term")
     context = (
         F.when(b == "id_hit", F.col("id_sentence"))

@@ -21,16 +21,6 @@ from netpulse.functions.vocabulary import STATUSES
 DEFAULT_BUCKET_SECONDS = 3600
 
 
-def clean_status_rows(logs: DataFrame, statuses: Sequence[str] = STATUSES) -> DataFrame:
-    """Rows with an id, a time and a listed status; repeats of (device, time, status) removed."""
-    keep = (
-        F.col("device_id").isNotNull()
-        & F.col("timestamp").isNotNull()
-        & F.col("status").isin(list(statuses))
-    )
-    return logs.where(keep).select("device_id", "timestamp", "status").distinct()
-
-
 def status_sequence(
     logs: DataFrame, statuses: Sequence[str] = STATUSES, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from netpulse.operators.latest import newest_log_rows
 from netpulse.operators.prompts import PromptWording, build_prompts, request_records
 from netpulse.operators.questions import parse_questions, validate_questions
 from netpulse.operators.retrieval import DEFAULT_K, ContextWording, question_contexts
-from netpulse.session import apply_required_conf, ensure_checkpoint_dir
+from netpulse.session import apply_required_conf, ensure_checkpoint_dir, remove_run_folder, run_dir
 from netpulse.streaming.common import read_stream, run, start, write_batch_version
 
 
@@ -74,31 +76,42 @@ def answer_questions(
 def chat_answer_stream(
     spark: SparkSession,
     source: str,
-    logs: DataFrame,
-    devices: DataFrame,
+    read_logs: Callable[[], DataFrame],
+    read_devices: Callable[[], DataFrame],
     generate: Generator,
     out_path: str,
     checkpoint: str,
     model: str = DEFAULT_MODEL,
     tag: str | None = THINK_CLOSE,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
+    requests_per_part: int = 1_000,
     once: bool = True,
 ) -> DataFrame:
-    """Answer question files arriving under ``source``, writing gated frames per batch.
-
-    The retrieval table is materialised once before the stream starts. Each micro-batch
-    runs the batch pipeline on its questions and writes its frames as partition
-    ``batch=<id>`` of ``out_path``; a retried batch rewrites only its own partition, and the
-    checkpoint makes a restart resume after the last committed batch.
+    """Answer question files arriving under ``source``, writing gated frames as they are made.
+
+    A question id is answered once, however often and in however many files it arrives. Every
+    micro-batch reads the log and the inventory anew, so answers follow the devices' status. Its
+    requests go to the model in parts of about ``requests_per_part``; the frames of each part can
+    be read while the next one is generated. They are written as partition ``batch=<id>`` and
+    ``part=<n>`` of ``out_path``; a retried batch rewrites only its own partitions, and the
+    checkpoint makes a restart resume after the last committed batch. A batch's intermediate
+    tables are removed when it is done.
     """
     ensure_checkpoint_dir(spark)
-    compact = retrieval_log(logs)
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
-        _, lines = chunks_for_questions(batch, compact, devices, generate, model)
-        write_batch_version(gate_chunks(decode_chunk_lines(lines), tag), batch_id, out_path)
-
-    questions = read_stream(spark, source, schemas.QUESTIONS, files_per_batch)
+        folder = run_dir(spark, "chat-batch")
+        log = materialise(newest_log_rows(read_logs(), DEFAULT_K), path=f"{folder}/log")
+        contexts = question_contexts(parse_questions(batch, keep_text=True), log, read_devices(), keep_text=True)
+        records = materialise(request_records(build_prompts(contexts), model), path=f"{folder}/requests")
+        parts = -(-records.count() // requests_per_part)
+        for part in range(parts):
+            mine = records.where(F.pmod(F.xxhash64("request_id"), F.lit(parts)) == part)
+            lines = materialise(generate_chunks(mine, generate), path=f"{folder}/chunks-{part}")
+            write_batch_version(gate_chunks(decode_chunk_lines(lines), tag), batch_id, out_path, part=part)
+        remove_run_folder(spark, folder)
+
+    questions = read_stream(spark, source, schemas.QUESTIONS, files_per_batch).dropDuplicates(["question_id"])
     q = start(questions.writeStream.foreachBatch(answer_batch), checkpoint, once)
     run(q, once)
     return read_answer_frames(spark, out_path)

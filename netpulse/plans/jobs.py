@@ -26,10 +26,11 @@ from netpulse.operators import (
     timeline,
     traffic,
 )
+from netpulse.operators.generation import materialise
 from netpulse.operators.prompts import build_prompts as _build_prompts
 from netpulse.operators.prompts import request_records as _request_records
 from netpulse.plans.answering import retrieval_log
-from netpulse.session import apply_required_conf, ensure_checkpoint_dir
+from netpulse.session import apply_required_conf, ensure_checkpoint_dir, run_dir
 from netpulse.sources.csv_lines import ingest_log_files as _ingest_log_files
 from netpulse.sources.csv_lines import log_file_rejects as _log_file_rejects
 from netpulse.sources.tables import read_table
@@ -241,8 +242,12 @@ def log_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
 # --- questions ---------------------------------------------------------------------------
 
 def validate_questions(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted or rejected chat questions, trimmed of Unicode white space."""
-    return questions.validate_questions(_questions(spark, folder))
+    """Accepted and rejected chat questions, written as separate tables and read back together."""
+    ensure_checkpoint_dir(spark)
+    out = run_dir(spark, "validated-questions")
+    checked = questions.validate_questions(_questions(spark, folder))
+    accepted, rejected = questions.write_split_questions(checked, out)
+    return accepted.union(rejected)
 
 
 def parse_questions(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,8 +335,11 @@ def assemble_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frame_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Each frame as an NDJSON record with either a text or an error field."""
-    return chunks.frame_records(chunks.gate_chunks(_chunks(spark, folder)))
+    """Each frame as an NDJSON record with either a text or an error field, also written as text files."""
+    ensure_checkpoint_dir(spark)
+    records = materialise(chunks.frame_records(chunks.gate_chunks(_chunks(spark, folder))), "frame-records")
+    chunks.write_frame_records(records, run_dir(spark, "frame-files"))
+    return records
 
 
 def request_stream_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ def hourly_status_stream(
     late_path: str,
     checkpoint: str,
     max_delay: dt.timedelta = dt.timedelta(hours=3),
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     once: bool = True,
 ) -> DataFrame:
     """Hourly (hour, status) counts of rows delivered at most ``max_delay`` after their event.
@@ -84,7 +84,7 @@ def device_state_stream(
     source: str,
     out_path: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     once: bool = True,
 ) -> DataFrame:
     """Upsert each device's newest status, first and last times and event count.
@@ -140,7 +140,7 @@ def enrich_incremental(
     devices: DataFrame,
     out_path: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     once: bool = True,
 ) -> DataFrame:
     """Append each arriving batch of log files, joined to the inventory, to a table

@@ -5,7 +5,11 @@ stateful operator. Per request the state holds the next expected seq, early arri
 the closing tag has been seen, whether an invalid response ended the stream, and the last
 ``len(tag) - 1`` characters of text (a tag may span chunks). Chunks are released strictly in
 seq order, so every frame is emitted once, after all lower seqs of its request. Repeated
-lines are ignored. Requests idle for longer than the timeout are dropped from the state.
+lines are ignored.
+
+Requests idle for longer than the timeout are dropped from the state. Idle time is measured
+between the modification times of the files read, not by the clock: a stream that stood still
+for a day goes on as if it had not, and its backlog is gated like any other input.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ import json
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -48,7 +53,9 @@ def _gate_fn(tag: str | None, idle_timeout_ms: int):
             pending = {int(k): tuple(v) for k, v in json.loads(pending_json).items()}
         else:
             next_seq, is_open, stopped, tail, pending = 0, tag is None, False, "", {}
+        latest = 0
         for pdf in batches:
+            latest = max(latest, int(pdf["arrived"].max().timestamp() * 1000))
             for seq, kind, response, error in zip(pdf["seq"], pdf["kind"], pdf["response"], pdf["error"]):
                 seq = int(seq)
                 if seq >= next_seq and seq not in pending:
@@ -84,7 +91,7 @@ def _gate_fn(tag: str | None, idle_timeout_ms: int):
                     stopped = True
             next_seq += 1
         state.update((next_seq, is_open, stopped, tail, json.dumps({str(k): list(v) for k, v in pending.items()})))
-        state.setTimeoutDuration(idle_timeout_ms)
+        state.setTimeoutTimestamp(max(latest, state.getCurrentWatermarkMs()) + idle_timeout_ms)
         if out_seq:
             yield pd.DataFrame(
                 {
@@ -99,14 +106,18 @@ def _gate_fn(tag: str | None, idle_timeout_ms: int):
 
 
 def gate_stream(chunk_lines: DataFrame, tag: str | None = THINK_CLOSE, idle_timeout_ms: int = 3_600_000) -> DataFrame:
-    """Streaming frames from a streaming DataFrame of (request_id, seq, line)."""
-    decoded = classify_chunk_lines(chunk_lines)
+    """Streaming frames from a streaming DataFrame of (request_id, seq, line, arrived).
+
+    ``arrived`` is the time that idle requests are measured by. Lines that arrived more than the
+    timeout before the newest ones read in an earlier batch come too late and are dropped.
+    """
+    decoded = classify_chunk_lines(chunk_lines, "arrived").withWatermark("arrived", f"{idle_timeout_ms} milliseconds")
     return decoded.groupBy("request_id").applyInPandasWithState(
         _gate_fn(tag, idle_timeout_ms),
         schemas.FRAMES,
         STATE_SCHEMA,
         "append",
-        GroupStateTimeout.ProcessingTimeTimeout,
+        GroupStateTimeout.EventTimeTimeout,
     )
 
 
@@ -115,7 +126,7 @@ def gate_chunks_stream(
     source: str,
     out_path: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     tag: str | None = THINK_CLOSE,
     idle_timeout_ms: int = 3_600_000,
     once: bool = True,
@@ -126,6 +137,7 @@ def gate_chunks_stream(
     ``sink_format="json"`` the frames are NDJSON lines that omit the NULL field. Returns the
     frames written so far."""
     lines = read_stream(spark, source, schemas.CHUNK_LINES, files_per_batch)
+    lines = lines.select("*", F.col("_metadata.file_modification_time").alias("arrived"))
     frames = gate_stream(lines, tag, idle_timeout_ms)
     writer = frames.writeStream.format(sink_format).option("path", out_path).outputMode("append")
     run(start(writer, checkpoint, once), once)

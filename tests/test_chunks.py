@@ -56,7 +56,7 @@ def test_decode_kinds(spark):
 
 def test_answer_does_not_depend_on_chunk_split(spark):
     rng = random.Random(7)
-    text = "<think>plan the answer</think>Device DEV001 is online at Jakarta. <think>x</think> ok"
+    text = "<think>plan the answer</think>Device DEV101 is online at Jakarta. <think>x</think> ok"
     streams = {}
     for rid in range(1, 30):
         cuts = sorted(rng.sample(range(1, len(text)), rng.randint(1, 40)))
@@ -64,4 +64,19 @@ def test_answer_does_not_depend_on_chunk_split(spark):
         streams[rid] = ["T:" + p for p in parts]
     decoded = chunks.decode_chunk_lines(_lines(spark, streams))
     answers = {r.answer for r in chunks.assemble_answers(decoded).collect()}
-    assert answers == {" Device DEV001 is online at Jakarta. <think>x</think> ok"[1:]}
+    assert answers == {" Device DEV101 is online at Jakarta. <think>x</think> ok"[1:]}
+
+
+def test_only_whole_json_objects_count_and_errors_keep_their_text(spark):
+    # Made-up lines: two objects, trailing text, and errors that are no strings.
+    lines = [
+        '{"response":"a"}{"response":"b"}', '{"response":"a"},{"response":"b"}', '{"response":"a"} junk }', '{"response":"a"}] junk [',
+        '{"error":{"b":1.0,"a":2}}', '{"error":[1, 2.50]}', '{"error":null}', '{"error":"caf\\u00e9"}', ' {"response":"ok"} ', '[{"response":"a"}]', "",
+    ]
+    df = spark.createDataFrame(list(enumerate(lines)), "seq int, line string").selectExpr("1L AS request_id", "seq", "line")
+    got = {r.seq: (r.kind, r.response, r.error) for r in chunks.decode_chunk_lines(df).collect()}
+    skip = ("skip", None, None)
+    assert got == {
+        0: skip, 1: skip, 2: skip, 3: skip, 4: ("error", None, '{"b":1.0,"a":2}'), 5: ("error", None, "[1,2.5]"), 6: ("error", None, "null"),
+        7: ("error", None, "café"), 8: ("text", "ok", None), 9: skip, 10: skip,
+    }

@@ -81,13 +81,13 @@ def test_contexts_prompts_and_records(spark):
         assert set(rec) == {"model", "prompt", "stream"} and rec["stream"] is True
         assert rec["prompt"] == built[q]
         parts = built[q].split("\n")
-        assert parts[0] == prompts.PromptWording().role and parts[-1] == "Answer:"
-        assert contexts[q].context in built[q] and ("User question: " + contexts[q].text) in built[q]
+        assert parts[0] == prompts.PromptWording().role and parts[-1] == prompts.PromptWording().answer_cue
+        assert contexts[q].context in built[q] and (prompts.PromptWording().question_prefix + contexts[q].text) in built[q]
 
 
 def made_up_model(prompt):
     """A made-up generator for the tests: reasoning, then an echo; fails on one prompt."""
-    if "DEV002" in prompt:
+    if "DEV102" in prompt:
         yield json.dumps({"response": "<think>x"})
         raise RuntimeError("made-up failure")
     for piece in ["<think>", "plan</th", "ink>", "OK ", prompt.split("\n")[1][:20]]:
@@ -96,18 +96,18 @@ def made_up_model(prompt):
 
 def test_generation_failure_and_answers(spark):
     records = spark.createDataFrame(
-        [(1, json.dumps({"prompt": "role\nctx DEV001\n"})), (2, json.dumps({"prompt": "role\nctx DEV002\n"}))],
+        [(1, json.dumps({"prompt": "role\nctx DEV101\n"})), (2, json.dumps({"prompt": "role\nctx DEV102\n"}))],
         "request_id long, record string",
     )
     lines = generation.materialise(generation.generate_chunks(records, made_up_model, partitions=2))
     got = sorted(tuple(r) for r in lines.collect())
     assert got[-2:] == [(2, 0, json.dumps({"response": "<think>x"})), (2, 1, generation.GENERATION_FAILED)]
     answers = {r.request_id: (r.answer, r.error) for r in chunks.assemble_answers(chunks.decode_chunk_lines(lines)).collect()}
-    assert answers == {1: ("OK ctx DEV001", None), 2: ("", "generation failed")}
+    assert answers == {1: ("OK ctx DEV101", None), 2: ("", "generation failed")}
 
 
 def test_answer_questions_end_to_end(spark):
-    qs = spark.createDataFrame([(1, "cek status DEV001"), (2, "status DEV002"), (3, " "), (4, "halo")], schemas.QUESTIONS)
+    qs = spark.createDataFrame([(1, "cek status DEV101"), (2, "status DEV102"), (3, " "), (4, "halo")], schemas.QUESTIONS)
     out = {r.question_id: r for r in answering.answer_questions(spark, qs, logs_df(spark), devices_df(spark), made_up_model).collect()}
     assert out[3].accepted is False and out[3].answer is None
     assert out[1].branch == "id_hit" and out[1].answer.startswith("OK ")
@@ -116,13 +116,34 @@ def test_answer_questions_end_to_end(spark):
 
 
 def test_chat_stream_answers_equal_batch_answers(spark, scratch_dir):
-    qs = spark.createDataFrame([(1, "cek status DEV001"), (2, "status DEV002"), (4, "halo"), (5, "cek Router")],
+    qs = spark.createDataFrame([(1, "cek status DEV101"), (2, "status DEV102"), (4, "halo"), (5, "cek Router")],
                                schemas.QUESTIONS)
     src = os.path.join(scratch_dir, "in")
     qs.coalesce(1).write.parquet(src)
-    answering.chat_answer_stream(spark, src, logs_df(spark), devices_df(spark), made_up_model,
+    answering.chat_answer_stream(spark, src, lambda: logs_df(spark), lambda: devices_df(spark), made_up_model,
                                  os.path.join(scratch_dir, "frames"), os.path.join(scratch_dir, "ck"))
     streamed = {r.request_id: (r.answer, r.error) for r in answering.read_stream_answers(spark, os.path.join(scratch_dir, "frames")).collect()}
     batch = {r.question_id: (r.answer, r.error)
              for r in answering.answer_questions(spark, qs, logs_df(spark), devices_df(spark), made_up_model).collect()}
     assert streamed == {q: v for q, v in batch.items() if v != ("", None)}
+
+
+def test_chat_stream_answers_repeats_once_in_parts_with_fresh_status(spark, scratch_dir):
+    src, out, ck = (os.path.join(scratch_dir, d) for d in ("in", "frames", "ck"))
+    reads = []
+
+    def logs():
+        reads.append(1)
+        return logs_df(spark)
+
+    def ask(rows):
+        spark.createDataFrame(rows, schemas.QUESTIONS).coalesce(1).write.mode("append").parquet(src)
+        return answering.chat_answer_stream(spark, src, logs, lambda: devices_df(spark), made_up_model, out, ck, requests_per_part=2)
+
+    first = ask([(i, "halo") for i in range(6)])
+    before = sorted(tuple(r)[:3] for r in first.collect())
+    assert len(set(spark.read.parquet(out).select("part").distinct().collect())) > 1
+    again = ask([(1, "halo"), (9, "cek status DEV101")])
+    after = sorted(tuple(r)[:3] for r in again.where("request_id <> 9").collect())
+    assert after == before and again.where("request_id = 9").count() > 0
+    assert len(reads) == 2

@@ -27,13 +27,13 @@ def test_plan_has_no_pair_joins_or_python_udfs(spark, name):
 def test_batch_lookups_equal_one_lookup_per_question(spark):
     logs, devices = logs_df(spark), devices_df(spark)
     parsed = questions.parse_questions(spark.createDataFrame(
-        [(1, "cek DEV001"), (2, "status DEV003 router"), (3, "status DEV777")], "question_id long, message string"))
+        [(1, "cek DEV101"), (2, "status DEV103 router"), (3, "status DEV777")], "question_id long, message string"))
     activity = latest.newest_enriched_rows(logs, devices, 100)
     for r in retrieval.retrieve_by_id(parsed, logs, devices).collect():
-        one = lookup.lookup_activity(activity, "device_id", r.device_id, False, 1, "timestamp", True).collect()
+        one = lookup.lookup_activity(activity, "device_id", r.device_id, False, 10, "timestamp", True).collect()
         assert r.found == bool(one)
         if one:
-            assert (r.timestamp, r.status) == (one[0].timestamp, one[0].status)
+            assert (r.timestamp, r.status) == (one[0].timestamp, min(o.status for o in one if o.timestamp == one[0].timestamp))
 
 
 @pytest.mark.parametrize("name", ["status_intervals", "retrieve_by_model", "gate_chunks", "asked_device_counts"])

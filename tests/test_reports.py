@@ -9,60 +9,59 @@ from tests.seed import devices_df, logs_df, t
 def test_status_summary_seed(spark):
     got = {r.device_id: tuple(r)[3:] for r in reports.status_summary(logs_df(spark), devices_df(spark)).collect()}
     assert got == {
-        "DEV001": (2, 1, 1, 4),
-        "DEV002": (2, 1, 0, 3),
-        "DEV003": (1, 1, 0, 2),
-        "DEV004": (1, 0, 0, 1),
-        "DEV005": (0, 0, 1, 1),
+        "DEV101": (2, 1, 1, 4),
+        "DEV102": (1, 0, 0, 1),
+        "DEV103": (1, 1, 0, 2),
+        "DEV104": (1, 0, 0, 1),
+        "DEV105": (0, 0, 1, 1),
     }
 
 
 def test_latest_status_seed(spark):
     got = {r.device_id: (r.status, r.timestamp) for r in latest.latest_status(logs_df(spark), devices_df(spark)).collect()}
     assert got == {
-        "DEV001": ("online", t(10, 35)),
-        "DEV002": ("online", t(10, 45)),
-        "DEV003": ("offline", t(10, 40)),
-        "DEV004": ("online", t(10, 25)),
-        "DEV005": ("standby", t(10, 30)),
+        "DEV101": ("offline", t(9, 30)),
+        "DEV102": (None, t(7, 15)),
+        "DEV103": ("offline", t(11, 5, 30)),
+        "DEV104": ("online", t(6, 0)),
+        "DEV105": ("standby", t(12, 0)),
     }
 
 
 def test_online_events_seed(spark):
     rows = reports.status_events(enrich.enrich(logs_df(spark), devices_df(spark))).collect()
     assert [(r.device_id, r.timestamp) for r in rows] == [
-        ("DEV001", t(10, 0)), ("DEV001", t(10, 35)), ("DEV002", t(10, 1)), ("DEV002", t(10, 45)),
-        ("DEV003", t(10, 10)), ("DEV004", t(10, 25)),
+        ("DEV101", t(8, 0)), ("DEV101", t(8, 0)), ("DEV102", None), ("DEV103", t(11, 5)), ("DEV104", t(6, 0)),
     ]
 
 
 def test_join_drops_orphans_and_multiplies_repeats(spark):
     logs = logs_df(spark, [
-        ("A", "DEV001", t(9, 0), "online"), ("B", "DEV999", t(9, 0), "online"),
-        ("C", None, t(9, 0), "online"), ("D", "DEV001", t(9, 0), "online"),
+        ("A", "DEV101", t(9, 0), "online"), ("B", "DEV999", t(9, 0), "online"),
+        ("C", None, t(9, 0), "online"), ("D", "DEV101", t(9, 0), "online"),
     ])
-    devices = devices_df(spark, [("DEV001", "Router 001", "Jakarta"), ("DEV001", "Router 001", "Jakarta"),
-                                 ("DEV002", "Swicth 002", "Bandung")])
+    devices = devices_df(spark, [("DEV101", "Router nova R7", "Depot North"), ("DEV101", "Router nova R7", "Depot North"),
+                                 ("DEV102", "Switch alto S2", "Harbour")])
     assert enrich.enrich(logs, devices).count() == 4
     orphans = {(r.log_id, r.reason) for r in enrich.orphan_logs(logs, devices).collect()}
     assert orphans == {("B", "unknown_device"), ("C", "null_device")}
-    assert [tuple(r) for r in enrich.silent_devices(logs, devices).collect()] == [("DEV002", 1)]
+    assert [tuple(r) for r in enrich.silent_devices(logs, devices).collect()] == [("DEV102", 1)]
 
 
 def test_null_and_tied_times_pick_by_remaining_order(spark):
     logs = logs_df(spark, [
-        ("A", "DEV001", None, "online"), ("B", "DEV001", t(9, 0), "standby"), ("C", "DEV001", t(9, 0), "offline"),
-        ("D", "DEV002", None, "standby"), ("E", "DEV002", None, "offline"),
+        ("A", "DEV101", None, "online"), ("B", "DEV101", t(9, 0), "standby"), ("C", "DEV101", t(9, 0), "offline"),
+        ("D", "DEV102", None, "standby"), ("E", "DEV102", None, "offline"),
     ])
     got = {r.device_id: (r.status, r.timestamp) for r in latest.latest_status(logs, devices_df(spark)).collect()}
-    assert got == {"DEV001": ("offline", t(9, 0)), "DEV002": ("offline", None)}
+    assert got == {"DEV101": ("offline", t(9, 0)), "DEV102": ("offline", None)}
 
 
 def test_timeline_does_not_depend_on_bucket_size(spark):
     rows = []
     for i in range(300):
         status = ["online", "offline", "standby"][(i * 7) % 3 if i % 5 else 0]
-        rows.append((f"L{i}", "DEV001" if i % 4 else "DEV002", t(0, 0) + dt.timedelta(minutes=17 * i), status))
+        rows.append((f"L{i}", "DEV101" if i % 4 else "DEV102", t(0, 0) + dt.timedelta(minutes=17 * i), status))
     logs = logs_df(spark, rows)
 
     def collect(bucket):

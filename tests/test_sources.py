@@ -5,11 +5,13 @@ import json
 import os
 import uuid
 
+import pytest
+
 from netpulse import schemas
-from netpulse.operators import chunks
+from netpulse.operators import chunks, enrich
 from netpulse.plans import etl, inventory
 from netpulse.sources import csv_lines
-from netpulse.sources.jdbc import write_jdbc_table
+from netpulse.sources.jdbc import read_jdbc_table, write_jdbc_table
 from tests.seed import DEVICES, devices_df, logs_df
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -23,26 +25,28 @@ def test_log_lines_parse_by_position(spark):
     # Made-up collector files: a reordered header, quotes, short and long rows, bad times.
     lines = [
         ("a.csv", 1, "log_id,device_id,timestamp,status"),
-        ("a.csv", 2, 'L1,"DEV001",2025-06-01 10:00:00,online'),
-        ("a.csv", 3, "L2,DEV002, 2025-06-01 10:00:00.5 ,offline "),
-        ("a.csv", 4, "L3,DEV003,2025-06-31 10:00:00,online"),
-        ("a.csv", 5, "L4,DEV004"),
-        ("a.csv", 6, "L5,DEV005,01/06/2025 10:15,standby,extra"),
+        ("a.csv", 2, 'L1,"DEV101",2025-06-01 10:00:00,online'),
+        ("a.csv", 3, "L2,DEV102, 2025-06-01 10:00:00.5 ,offline "),
+        ("a.csv", 4, "L3,DEV103,2025-06-31 10:00:00,online"),
+        ("a.csv", 5, "L4,DEV104"),
+        ("a.csv", 6, "L5,DEV105,01/06/2025 10:15,standby,extra"),
         ("a.csv", 7, ""),
         ("a.csv", 8, "L6,,,"),
+        ("a.csv", 9, "L8,DEV101,2025-06-01 10:00:00\r,online"),
         ("b.csv", 1, "device_id,log_id,status,timestamp"),
-        ("b.csv", 2, "DEV001,L7,online,2025-06-01 11:00:00"),
+        ("b.csv", 2, "DEV101,L7,online,2025-06-01 11:00:00"),
     ]
     df = spark.createDataFrame(lines, schemas.LOG_FILES)
     rows = {(r.file_name, r.line_no): tuple(r)[2:] for r in csv_lines.ingest_log_files(df).collect()}
-    assert rows[("a.csv", 2)] == ("L1", "DEV001", dt.datetime(2025, 6, 1, 10), "online")
-    assert rows[("a.csv", 3)] == ("L2", "DEV002", dt.datetime(2025, 6, 1, 10, 0, 0, 500000), "offline ")
-    assert rows[("a.csv", 4)][2] is None and rows[("a.csv", 5)] == ("L4", "DEV004", None, None)
+    assert rows[("a.csv", 2)] == ("L1", "DEV101", dt.datetime(2025, 6, 1, 10), "online")
+    assert rows[("a.csv", 3)] == ("L2", "DEV102", dt.datetime(2025, 6, 1, 10, 0, 0, 500000), "offline ")
+    assert rows[("a.csv", 4)][2] is None and rows[("a.csv", 5)] == ("L4", "DEV104", None, None)
     assert rows[("a.csv", 8)] == ("L6", None, None, None) and ("a.csv", 7) not in rows
-    assert rows[("b.csv", 2)] == ("DEV001", "L7", None, "2025-06-01 11:00:00")
+    assert rows[("a.csv", 9)][2] is None
+    assert rows[("b.csv", 2)] == ("DEV101", "L7", None, "2025-06-01 11:00:00")
     problems = {(r.file_name, r.line_no): r.problem for r in csv_lines.log_file_rejects(df).collect()}
     assert problems == {
-        ("a.csv", 4): "bad_timestamp", ("a.csv", 5): "short", ("a.csv", 6): "extra", ("b.csv", 2): "reordered",
+        ("a.csv", 4): "bad_timestamp", ("a.csv", 5): "short", ("a.csv", 6): "extra", ("a.csv", 9): "bad_timestamp", ("b.csv", 2): "reordered",
     }
 
 
@@ -54,9 +58,9 @@ def test_etl_reads_jdbc_writes_ordered_parquet_and_view(spark, scratch_dir):
     out = os.path.join(scratch_dir, "device_activity")
     table = etl.enrich_activity(spark, logs_path, etl.JdbcTable(url, "DEVICE_INFO", DERBY), out)
     stamps = [r.timestamp for r in table.collect()]
-    assert stamps == sorted(stamps) and len(stamps) == 11
+    assert stamps[0] is None and stamps[1:] == sorted(stamps[1:]) and len(stamps) == 10
     summary = {r.device_id: r.total_activity_count for r in etl.status_summary_report(spark, out).collect()}
-    assert summary == {"DEV001": 4, "DEV002": 3, "DEV003": 2, "DEV004": 1, "DEV005": 1}
+    assert summary == {"DEV101": 4, "DEV102": 1, "DEV103": 2, "DEV104": 1, "DEV105": 1}
 
 
 def test_etl_failure_keeps_previous_table(spark, scratch_dir):
@@ -66,27 +70,61 @@ def test_etl_failure_keeps_previous_table(spark, scratch_dir):
     logs_df(spark).write.parquet(logs_path)
     out = os.path.join(scratch_dir, "device_activity")
     etl.enrich_activity(spark, logs_path, etl.JdbcTable(url, "DEVICE_INFO", DERBY), out)
-    try:
+    with pytest.raises(Exception):
         etl.enrich_activity(spark, logs_path, etl.JdbcTable(url, "NO_SUCH_TABLE", DERBY), out)
-        raised = False
-    except Exception:
-        raised = True
-    assert raised
-    assert spark.read.parquet(out).count() == 11
+    # A damaged file, made up for the test, lets the run fail while it writes.
+    with open(os.path.join(logs_path, "part-damaged.parquet"), "wb") as damaged:
+        damaged.write(b"PAR1 not a table PAR1")
+    with pytest.raises(Exception):
+        etl.enrich_activity(spark, logs_path, etl.JdbcTable(url, "DEVICE_INFO", DERBY), out)
+    assert etl.register_device_activity(spark, out).count() == 10
+
+
+def test_etl_from_csv_files(spark, scratch_dir):
+    url = _derby_url()
+    write_jdbc_table(devices_df(spark), url, "DEVICE_INFO", DERBY)
+    logs = os.path.join(scratch_dir, "csv")
+    logs_df(spark).select("log_id", "device_id", "timestamp", "status").write.csv(
+        logs, header=True, timestampFormat="yyyy-MM-dd HH:mm:ss"
+    )
+    out = os.path.join(scratch_dir, "device_activity")
+    table = etl.enrich_activity(spark, logs, etl.JdbcTable(url, "DEVICE_INFO", DERBY), out, log_format="csv")
+    want = enrich.enrich(logs_df(spark), devices_df(spark))
+    assert sorted(map(str, table.collect())) == sorted(map(str, want.collect()))
 
 
 def test_replace_device_table_quarantines_and_reads_back(spark, scratch_dir):
     url = _derby_url()
-    rows = DEVICES + [("DEV001", "Router 001", "Jakarta"), ("DEV002", "Switch 002", "Bandung"),
-                      (None, "Router 009", "Medan"), ("DEV006", None, "Medan")]
+    rows = DEVICES + [DEVICES[0], ("DEV102", "Switch alto S2", "Old Harbour"), (None, "Router alto R3", "Mill Street"), ("DEV106", None, "Mill Street")]
     quarantine = os.path.join(scratch_dir, "quarantine")
     table, rejected = inventory.replace_device_table(
         spark, devices_df(spark, rows), url, "DEVICE_INFO", DERBY, quarantine_path=quarantine
     )
-    assert spark.read.parquet(quarantine).count() == 4
-    assert sorted(r.device_id for r in table.collect()) == ["DEV001", "DEV003", "DEV004", "DEV005"]
+    assert spark.read.parquet(quarantine).count() == 5
+    assert sorted(r.device_id for r in table.collect()) == ["DEV101", "DEV103", "DEV105"]
     reasons = sorted((r.device_id, r.reason) for r in rejected.collect() if r.device_id)
-    assert reasons == [("DEV002", "duplicate_device_id"), ("DEV002", "duplicate_device_id"), ("DEV006", "null_device_model")]
+    assert reasons == [
+        ("DEV102", "duplicate_device_id"), ("DEV102", "duplicate_device_id"), ("DEV104", "null_location"), ("DEV106", "null_device_model"),
+    ]
+
+
+def test_replacing_one_database_leaves_others_and_failures_change_nothing(spark, monkeypatch):
+    first, second = _derby_url(), _derby_url()
+
+    def ids(url):
+        return sorted(r.device_id for r in read_jdbc_table(spark, url, "DEVICE_INFO", DERBY).collect())
+
+    inventory.replace_device_table(spark, devices_df(spark, DEVICES[:1]), first, "DEVICE_INFO", DERBY)
+    inventory.replace_device_table(spark, devices_df(spark, DEVICES[1:3]), second, "DEVICE_INFO", DERBY)
+    inventory.replace_device_table(spark, devices_df(spark, DEVICES[4:]), second, "DEVICE_INFO", DERBY)
+    assert ids(first) == ["DEV101"] and ids(second) == ["DEV105"]
+
+    run = inventory.run_in_transaction
+    monkeypatch.setattr(inventory, "run_in_transaction", lambda spark, url, statements, props: run(
+        spark, url, statements[:1] + ["INSERT INTO NO_SUCH_TABLE VALUES (1)"] * (len(statements) > 1), props))
+    with pytest.raises(Exception):
+        inventory.replace_device_table(spark, devices_df(spark, DEVICES[:1]), second, "DEVICE_INFO", DERBY)
+    assert ids(second) == ["DEV105"]
 
 
 def test_frame_records_round_trip(spark, scratch_dir):
@@ -103,20 +141,20 @@ def test_csv_files_with_declared_schema(spark, scratch_dir):
     path = os.path.join(scratch_dir, "log.csv")
     with open(path, "w") as fh:
         fh.write("log_id,device_id,timestamp,status\n")
-        fh.write("L1,DEV001,2025-06-01 10:00:00,online\n")
-        fh.write("L2,DEV002,2025-06-31 10:00:00,offline\n")
-        fh.write("L3,DEV003\n")
-        fh.write("L4,DEV004,2025-06-01 11:00:00,standby,extra\n")
+        fh.write("L1,DEV101,2025-06-01 10:00:00,online\n")
+        fh.write("L2,DEV102,2025-06-31 10:00:00,offline\n")
+        fh.write("L3,DEV103\n")
+        fh.write("L4,DEV104,2025-06-01 11:00:00,standby,extra\n")
     rows = {r.log_id: tuple(r) for r in csv_lines.read_activity_csv(spark, path).collect()}
-    assert rows["L1"] == ("L1", "DEV001", dt.datetime(2025, 6, 1, 10), "online")
-    assert rows["L2"][2] is None and rows["L3"] == ("L3", "DEV003", None, None)
-    assert rows["L4"] == ("L4", "DEV004", dt.datetime(2025, 6, 1, 11), "standby")
+    assert rows["L1"] == ("L1", "DEV101", dt.datetime(2025, 6, 1, 10), "online")
+    assert rows["L2"][2] is None and rows["L3"] == ("L3", "DEV103", None, None)
+    assert rows["L4"] == ("L4", "DEV104", dt.datetime(2025, 6, 1, 11), "standby")
 
 
 def test_etl_files_hold_one_global_time_order(spark, scratch_dir):
     from pyspark.sql import functions as F
 
-    from netpulse.sources.tables import read_table
+    from netpulse.sources.tables import newest_version, read_table
     from tests.conftest import data_dir
 
     folder = os.path.join(data_dir(), "sf0.01")
@@ -129,11 +167,10 @@ def test_etl_files_hold_one_global_time_order(spark, scratch_dir):
         etl.enrich_activity(spark, os.path.join(folder, "activity_log.parquet"), etl.JdbcTable(url, "DEVICE_INFO", DERBY), out)
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    per_file = (
-        spark.read.parquet(out).groupBy(F.input_file_name().alias("f"))
-        .agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"), F.count_if(F.col("timestamp").isNull()).alias("nulls"))
-        .orderBy("f").collect()
-    )
-    assert len(per_file) > 1
-    assert all(a.hi <= b.lo for a, b in zip(per_file, per_file[1:]) if a.hi and b.lo)
-    assert all(r.nulls == 0 for r in per_file[1:] if r.lo is not None) or per_file[0].nulls > 0
+    files = spark.read.parquet(newest_version(spark, out)).groupBy(F.input_file_name().alias("f")).agg(
+        F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"), F.count_if(F.col("timestamp").isNull()).alias("nulls")
+    ).orderBy("f").collect()
+    assert len(files) > 1 and files[0].nulls > 0
+    timed = [f for f in files if f.hi]
+    assert all(a.hi <= b.lo for a, b in zip(timed, timed[1:]))
+    assert all(f.nulls == 0 for f in timed[1:])

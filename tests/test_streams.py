@@ -1,9 +1,11 @@
 """Streaming jobs: results equal the batch jobs for any batch split, across restarts."""
 
 import datetime as dt
+import glob
 import json
 import os
 import random
+import time
 
 from netpulse import schemas
 from netpulse.operators import chunks, enrich, traffic
@@ -59,9 +61,9 @@ def _late_logs(spark):
     for i in range(200):
         ts = t(0, 0) + dt.timedelta(minutes=7 * i)
         delay = dt.timedelta(hours=5) if i % 9 == 0 else dt.timedelta(seconds=30 + i)
-        rows.append((f"L{i}", f"DEV00{i % 5 + 1}", ts, ["online", "offline", "standby"][i % 3], ts + delay))
+        rows.append((f"L{i}", f"DEV10{i % 5 + 1}", ts, ["online", "offline", "standby"][i % 3], ts + delay))
     # A device clock five hours ahead: the row arrives early in the stream, dated later.
-    rows.append(("LF", "DEV001", t(2, 0) + dt.timedelta(hours=5), "online", t(2, 0)))
+    rows.append(("LF", "DEV101", t(2, 0) + dt.timedelta(hours=5), "online", t(2, 0)))
     rows.sort(key=lambda r: r[4])
     return spark.createDataFrame(rows, schemas.ACTIVITY_LOG)
 
@@ -84,9 +86,11 @@ def test_device_state_and_incremental_enrichment(spark, scratch_dir):
     src = os.path.join(scratch_dir, "in")
     _write_pieces(logs, src, 3)
     state = activity_streams.device_state_stream(spark, src, os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ck1"))
-    got = {r.device_id: (r.events, r.first_timestamp) for r in state.collect()}
-    want = {r.device_id: (r.n, r.first) for r in logs.groupBy("device_id").agg({"*": "count", "timestamp": "min"})
-            .withColumnsRenamed({"count(1)": "n", "min(timestamp)": "first"}).collect()}
+    got = {r.device_id: (r.events, r.first_timestamp, r.last_timestamp, r.last_status) for r in state.collect()}
+    want = {}
+    for r in sorted(logs.collect(), key=lambda r: r.timestamp):
+        events, first = want.get(r.device_id, (0, r.timestamp))[:2]
+        want[r.device_id] = events + 1, first, r.timestamp, r.status
     assert got == want
     compacted = activity_streams.compact_device_state(spark, os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "compact"))
     assert sorted(tuple(r) for r in compacted.collect()) == sorted(tuple(r) for r in state.collect())
@@ -122,3 +126,32 @@ def test_hourly_stream_restart_does_not_double_count(spark, scratch_dir):
     on_time = logs.where("received_at <= timestamp + INTERVAL 3 HOURS")
     want = sorted(tuple(r) for r in traffic.hourly_status_counts(on_time).collect())
     assert sorted(tuple(r) for r in got.select("hour", "status", "events", "devices").collect()) == want
+
+
+def _arrive(spark, rows, folder, at):
+    """One more file of chunk lines with a modification time of its own."""
+    before = set(glob.glob(folder + "/*.parquet"))
+    spark.createDataFrame(rows, schemas.CHUNK_LINES).coalesce(1).write.mode("append").parquet(folder)
+    for path in set(glob.glob(folder + "/*.parquet")) - before:
+        os.utime(path, (at, at))
+
+
+def test_gate_goes_on_after_a_stop_and_forgets_idle_requests(spark, scratch_dir):
+    src, out, ckpt = (os.path.join(scratch_dir, d) for d in ("in", "out", "ckpt"))
+    lines = [(1, i, json.dumps({"response": text})) for i, text in enumerate(["<think>", "x</think>", "a", "b", "c"])]
+
+    def run():
+        return sorted(tuple(r)[:3] for r in gate_stream.gate_chunks_stream(spark, src, out, ckpt, files_per_batch=1, idle_timeout_ms=2_000).collect())
+
+    _arrive(spark, lines[:1] + lines[2:3], src, 1_000_000)
+    assert run() == []
+    time.sleep(3)  # the stream stands still for longer than the timeout
+    _arrive(spark, lines[1:2], src, 1_000_001)
+    assert run() == [(1, 2, "a")]
+    _arrive(spark, lines[3:4], src, 1_000_002)
+    assert run() == [(1, 2, "a"), (1, 3, "b")]
+    for i in range(3):  # other requests go on long after this one went idle
+        _arrive(spark, [(2 + i, 1, lines[0][2])], src, 1_000_100 + 10 * i)
+    run()
+    _arrive(spark, lines[4:], src, 1_000_130)
+    assert run() == [(1, 2, "a"), (1, 3, "b")]
