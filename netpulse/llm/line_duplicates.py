@@ -18,8 +18,8 @@ from netpulse.sources.tables import read_table
 DIVISOR = 2
 
 
-def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Content-defined chunks of two or more lines: text number, and byte start and end in ``data``.
+def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Content-defined chunks of lines: text number, byte start and end in ``data``, and lines.
 
     Boundaries depend on the lines around them only, so a passage has the same chunks wherever
     it stands. Empty lines neither count nor end a chunk.
@@ -27,58 +27,66 @@ def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts, ends, bounds = word_spans(data, offsets, LINE_ENDS)
     lines = hash_spans(data, starts, ends)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
-    last = np.ones(len(lines), dtype=bool)
-    last[:-1] = text[1:] != text[:-1]
-    rolled = np.zeros(len(lines), dtype=np.uint64)
-    rolled[1:] = mix(lines[:-1] * np.uint64(3) + lines[1:])
-    cut = last.copy()
-    cut[1:] |= (rolled[1:] % np.uint64(DIVISOR) == 0) & (text[1:] == text[:-1])
-    to = np.flatnonzero(cut)
-    first = np.concatenate([[0], to[:-1] + 1]) if len(to) else to
-    several = to > first
-    return text[first[several]], starts[first[several]], ends[to[several]]
+    cut = np.ones(len(lines), dtype=bool)
+    cut[:-1] = text[1:] != text[:-1]
+    rolled = mix(lines[:-1] * np.uint64(3) + lines[1:])
+    cut[1:] |= (rolled % np.uint64(DIVISOR) == 0) & (text[1:] == text[:-1])
+    last = np.flatnonzero(cut)
+    first = np.concatenate([last[:0], [0], last[:-1] + 1])[: len(last)]
+    return text[first], starts[first], ends[last], last - first + 1
 
 
 def _chunk_rows(documents: DataFrame) -> DataFrame:
-    """``id``, byte ``start`` and ``end`` in the text, and ``digest`` of every chunk."""
+    """``id``, byte ``start`` and ``end`` in the text, ``lines`` and ``digest`` of every chunk."""
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id").to_numpy()
             for first, _, data, offsets in text_runs(batch.column("text")):
-                text, starts, ends = line_chunks(data, offsets)
+                text, starts, ends, lines = line_chunks(data, offsets)
                 digests = hash_spans(data, starts, ends).view(np.int64)
-                columns = ids[first + text], starts - offsets[text], ends - offsets[text], digests
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "start", "end", "digest"])
+                columns = ids[first + text], starts - offsets[text], ends - offsets[text], lines, digests
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "start", "end", "lines", "digest"])
 
-    return documents.mapInArrow(chunk, "id long, start long, end long, digest long")
+    return documents.mapInArrow(chunk, "id long, start long, end long, lines long, digest long")
 
 
 def _cut(data: bytes, spans: list[dict]) -> tuple[str, int]:
-    """The text without the spans whose digest fits, and the number of bytes removed.
+    """The text without its runs of repeated chunks, and the number of bytes removed.
 
-    A cut takes the line end after its last line too, or at the end of the text that before it.
+    Only chunks whose digest fits count. A run of one line stays. A cut takes the line end after
+    its last line too, or at the end of the text the one before it.
     """
     view = np.frombuffer(data, dtype=np.uint8)
-    kept, at = [], 0
+    runs: list[list[int]] = []  # start, end, lines
     for span in sorted(spans, key=lambda s: s["start"]):
         a, b = span["start"], span["end"]
-        if a < at or b > len(data) or hash_spans(view, np.array([a]), np.array([b])).view(np.int64)[0] != span["digest"]:
+        if b > len(data) or hash_spans(view, np.array([a]), np.array([b])).view(np.int64)[0] != span["digest"]:
+            continue
+        if runs and a < runs[-1][1]:
             continue
-        kept.append(data[at:a])
-        at = min(b + 1, len(data))
+        if runs and not data[runs[-1][1] : a].strip(b"\n"):
+            runs[-1][1] = b
+            runs[-1][2] += span["lines"]
+        else:
+            runs.append([a, b, span["lines"]])
+    kept, at = [], 0
+    for a, b, lines in runs:
+        if lines > 1:
+            kept.append(data[at:a])
+            at = min(b + 1, len(data))
+    if at == len(data) and kept and not data.endswith(b"\n"):
+        kept[-1] = kept[-1].removesuffix(b"\n")
     kept.append(data[at:])
     out = b"".join(kept)
-    if at == len(data) and len(kept) > 1 and not data.endswith(b"\n"):
-        out = out.removesuffix(b"\n")
     return out.decode("utf-8"), len(data) - len(out)
 
 
 def remove_repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Remove every run of lines that already stands elsewhere in the corpus.
+    """Remove runs of two or more lines that already stand elsewhere in the corpus.
 
-    Texts are cut into content-defined chunks of lines. Of the chunks of two or more lines with
-    equal bytes, the one with the smallest id and position stays and the others go. All other
+    Texts are cut into content-defined chunks of lines. Of the chunks with equal bytes, the one
+    with the smallest id and position stays; runs of others go, unless they are a single line. All other
     columns are returned as they are, except for ``n_chars``, where there is one: it becomes the
     new length. ``removed_bytes`` is added, or replaced where the input has it. Rows with a null
     id or text stay unchanged, and rows that repeat an id and its text are treated alike.
@@ -91,13 +99,13 @@ def remove_repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", te
     repeated = stored(chunks.join(firsts.select("digest", "first"), "digest"), "repeated_lines")
 
     # Compare the bytes of each repeated chunk with those of its first occurrence.
-    spans = repeated.groupBy("id").agg(F.collect_set(F.struct("digest", "start", "end", "first")).alias("spans"))
+    spans = repeated.groupBy("id").agg(F.collect_set(F.struct("digest", "start", "end", "lines", "first")).alias("spans"))
     pieces = texts.join(spans, "id").select("id", F.encode("text", "utf-8").alias("data"), F.explode("spans").alias("span"))
     pieces = pieces.select("id", "span.*", F.expr("substring(data, CAST(span.start + 1 AS INT), CAST(span.end - span.start AS INT))").alias("piece"))
     pieces = stored(pieces, "repeated_lines")
     original = pieces.where("id = first.id AND start = first.start").select("digest", F.col("piece").alias("original")).dropDuplicates(["digest"])
     copies = pieces.where("NOT (id = first.id AND start = first.start)").join(original, "digest").where("piece = original")
-    cuts = copies.groupBy("id").agg(F.collect_set(F.struct("digest", "start", "end")).alias("spans"))
+    cuts = copies.groupBy("id").agg(F.collect_set(F.struct("digest", "start", "end", "lines")).alias("spans"))
     cuts = stored(cuts.select(F.col("id").alias("__cut_id"), F.col("spans").alias("__cuts")), "repeated_lines")
 
     joined = documents.select(*columns).join(cuts, F.col(id_column).cast("long") == F.col("__cut_id"), "left").drop("__cut_id")

@@ -227,7 +227,7 @@ def near_duplicates(
     links = stored(_similar(documents.where("id IS NOT NULL"), firsts, shingle_words, percent), "near_duplicates")
     labels = connected_components(links.union(_repeated_ids(with_words, classes)))
     classes = classes.join(labels, F.col("first") == F.col("node"), "left").select(*digest, F.coalesce("component", "first").alias("component_id"))
-    found = sketches.join(classes, digest, "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    found = sketches.join(classes, digest, "left").withColumn("component_id", F.expr("if(id IS NULL, NULL, coalesce(component_id, id))"))
     return found.select(
         F.col("id").alias(id_column), "n_shingles", "component_id", F.coalesce(F.expr("id = component_id"), F.lit(True)).alias("kept")
     )

@@ -102,6 +102,8 @@ def build_index(terms: np.ndarray, idf: np.ndarray, examples: list[tuple[int, in
         entry[1] += 1
         entry[2] += label
     index = ExampleIndex(terms, idf, *[np.zeros(0)] * 6, np.zeros(0, np.int64), np.array([0.0, 1.0]), np.array([0.0, 1.0]))
+    if not merged:
+        return index
     vectors = [(index.vector(e[3], e[4]), e) for e in merged.values()]
     vectors.sort(key=lambda v: tuple(v[0][0][np.argsort(-v[0][1], kind="stable")]))
     entry = np.repeat(np.arange(len(vectors)), [len(v[0][0]) for v in vectors])
