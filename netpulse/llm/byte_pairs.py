@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from netpulse.llm.storage import bound_text_batches
 from netpulse.llm.words import hash_spans, text_runs
 from netpulse.sources.tables import read_table
 
@@ -26,9 +27,10 @@ ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 
-# Encoded words kept by a Python worker between batches and tasks, by rank table.
-_KNOWN_WORDS = 1_000_000
-_known: dict[int, dict[int, tuple[int, ...]]] = {}
+# Words kept by a Python worker between batches and tasks, by rank table: token ids by hash, as
+# packed 32-bit numbers.
+_KNOWN_WORDS = 400_000
+_known: dict[int, dict[int, bytes]] = {}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -114,7 +116,7 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     return tuple(out)
 
 
-def _encode_run(data: np.ndarray, offsets: np.ndarray, ranks: dict[bytes, int], known: dict[int, tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray]:
+def _encode_run(data: np.ndarray, offsets: np.ndarray, ranks: dict[bytes, int], known: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of a run of texts and each text's offsets; equal words are merged once."""
     starts = split_words(data, offsets)
     ends = np.append(starts[1:], len(data))
@@ -123,10 +125,10 @@ def _encode_run(data: np.ndarray, offsets: np.ndarray, ranks: dict[bytes, int],
     for key, a, b in zip(hashes.tolist(), starts[at].tolist(), ends[at].tolist(), strict=True):
         ids = known.get(key)
         if ids is None:
-            ids = known[key] = merge_word(raw[a:b], ranks)
+            ids = known[key] = np.array(merge_word(raw[a:b], ranks), np.int32).tobytes()
         tokens.append(ids)
-    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-    flat = np.fromiter((i for ids in tokens for i in ids), np.int32, int(sizes.sum()))
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
+    flat = np.frombuffer(b"".join(tokens), np.int32)
     from_word = (np.cumsum(sizes) - sizes)[word]
     sizes = sizes[word]
     to = np.concatenate([[0], np.cumsum(sizes)])
@@ -134,7 +136,7 @@ def _encode_run(data: np.ndarray, offsets: np.ndarray, ranks: dict[bytes, int],
     return ids, to[np.searchsorted(starts, offsets)]
 
 
-def _known_words(table: int) -> dict[int, tuple[int, ...]]:
+def _known_words(table: int) -> dict[int, bytes]:
     """Words that this Python process has encoded by a rank table, over batches and tasks."""
     known = _known.setdefault(table, {})
     if len(known) > _KNOWN_WORDS:
@@ -147,6 +149,7 @@ def with_token_ids(documents: DataFrame, ranks: dict[bytes, int], *, text_column
 
     An input column named ``ids_column`` is replaced.
     """
+    bound_text_batches(documents)
     documents = documents.drop(ids_column)
     table = hash(tuple(ranks.items()))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netpulse.llm.storage import stored
+from netpulse.llm.storage import bound_text_batches, stored
 from netpulse.llm.words import LINE_ENDS, hash_spans, mix, text_runs, word_spans
 from netpulse.sources.tables import read_table
 
@@ -91,6 +91,7 @@ def remove_repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", te
     new length. ``removed_bytes`` is added, or replaced where the input has it. Rows with a null
     id or text stay unchanged, and rows that repeat an id and its text are treated alike.
     """
+    bound_text_batches(documents)
     columns = [c for c in documents.columns if c != "removed_bytes"]
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
     chunks = stored(_chunk_rows(texts), "repeated_lines")

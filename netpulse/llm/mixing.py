@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netpulse.llm.storage import stored
+from netpulse.llm.storage import bound_text_batches, stored
 from netpulse.llm.words import NOT_ALPHANUMERIC, hash_spans, text_runs, word_spans
 from netpulse.sources.tables import read_table
 
@@ -59,6 +59,7 @@ def fit_topics(documents: DataFrame, *, text_column: str = "text", topics: int =
 
 def with_topics(documents: DataFrame, centres: np.ndarray, *, text_column: str = "text") -> DataFrame:
     """Add ``topic`` (the nearest centre) and ``tokens`` (words); null texts have topic 0 and none."""
+    bound_text_batches(documents)
     documents = documents.drop("topic", "tokens")
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

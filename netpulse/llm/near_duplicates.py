@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.llm.components import connected_components
-from netpulse.llm.storage import stored
+from netpulse.llm.storage import bound_text_batches, stored
 from netpulse.llm.words import mix, shingle_sets
 from netpulse.sources.tables import read_table
 
@@ -218,6 +218,7 @@ def near_duplicates(
     groups of the others; those are compared in blocks of bounded size, so a group may hold any
     share of the corpus. At 80 % similarity a pair shares no band with a chance of 3 in a million.
     """
+    bound_text_batches(documents)
     documents = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = stored(_sketches(documents, shingle_words), "near_duplicates")
     with_words = sketches.where("id IS NOT NULL AND n_shingles > 0")

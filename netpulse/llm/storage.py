@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame
 
 from netpulse.session import run_dir
 
+# Texts are long, so Python workers take fewer rows at a time than Spark's default of 10,000.
+TEXTS_PER_BATCH = "1000"
+
+
+def bound_text_batches(df: DataFrame) -> None:
+    """Keep the memory of Python workers small for jobs over whole texts in this session."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and return it as read back.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netpulse.llm.near_duplicates import signature
-from netpulse.llm.storage import stored
+from netpulse.llm.storage import bound_text_batches, stored
 from netpulse.llm.words import NOT_ALPHANUMERIC, hash_spans, shingle_sets, text_runs, word_spans
 from netpulse.sources.tables import read_table
 
@@ -204,6 +204,7 @@ def fit_examples(
     among the examples count once there. Rows with a null id or label are left out; an id with
     several labels counts as toxic if one of them says so.
     """
+    bound_text_batches(documents)
     picked = (
         labels.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("int").alias("label"))
         .where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
@@ -252,6 +253,7 @@ def with_toxicity(documents: DataFrame, index: ExampleIndex, *, text_column: str
     Columns of these names in the input are replaced. A null or empty text has the score of
     texts without any tell-tale term; without examples every score is 0 and the evidence null.
     """
+    bound_text_batches(documents)
     documents = documents.drop("toxicity", "nearest_example", "example_cosine")
     found = [("toxicity", T.DoubleType()), ("nearest_example", T.LongType()), ("example_cosine", T.DoubleType())]
     schema = T.StructType([*documents.schema.fields, *(T.StructField(name, kind) for name, kind in found)])
