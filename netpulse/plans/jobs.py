@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from netpulse import schemas
 from netpulse.operators import (
+    answer_checks,
     chunks,
     enrich,
     insights,
@@ -350,3 +351,14 @@ def request_stream_stats(spark: SparkSession, folder: str) -> DataFrame:
 def stream_error_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream errors by message, with lines, requests and first-line errors."""
     return chunks.stream_error_counts(_chunks(spark, folder))
+
+
+def question_answer_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request: time from first to last chunk, longest wait, and time until text was visible."""
+    apply_required_conf(spark)
+    return answer_checks.question_answer_latency(read_table(spark, folder, "chunk_arrivals", schemas.CHUNK_ARRIVALS))
+
+
+def check_stored_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether stored answers about single devices agree with the devices' newest status."""
+    return answer_checks.check_stored_answers(retrieve_by_id(spark, folder), assemble_answers(spark, folder))

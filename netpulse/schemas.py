@@ -45,6 +45,8 @@ CHUNK_LINES = T.StructType(
     [T.StructField("request_id", T.LongType()), T.StructField("seq", T.IntegerType()), T.StructField("line", S)]
 )
 
+CHUNK_ARRIVALS = T.StructType([*CHUNK_LINES.fields, T.StructField("arrived_at", TS)])
+
 FRAMES = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
