@@ -118,6 +118,14 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the word hashes in each run ``starts`` to ``ends``, wherever it stands."""
+    n = len(words) + 1
+    sums = np.zeros(n, dtype=np.uint64)
+    np.cumsum(words * _powers(_BASE, n)[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, n)[starts])
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """Sorted distinct values."""
     values = np.sort(values)
