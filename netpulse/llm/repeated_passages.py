@@ -226,17 +226,20 @@ def remove_repeated_passages(documents: DataFrame, *, id_column: str = "doc_id",
     documents = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     texts = documents.where("id IS NOT NULL AND text IS NOT NULL")
 
+    # Each step is written before the next one shuffles, so that Spark can delete its shuffle files.
+    # A join with a written table also lets Spark split the marks that very many documents share.
     marks = _marks(texts, window)
     shared = marks.groupBy("mark").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("first < last")
-    place = F.col("at") * 2 + (F.col("n") > FREQUENT).cast("int")
-    places = marks.join(shared.select("mark", "n"), "mark").groupBy("id").agg(F.collect_set(place).alias("places"))
+    shared = stored(shared.select("mark", (F.col("n") > FREQUENT).cast("int").alias("frequent")), "repeated_passages")
+    places = marks.join(shared, "mark").groupBy("id").agg(F.collect_set(F.col("at") * 2 + F.col("frequent")).alias("places"))
+    places = stored(places, "repeated_passages")
     passages = stored(_passages(texts, places, window), "repeated_passages")
 
     total = passages.agg(F.sum(F.size("places"))).first()[0] or 0
     searched = _searched(_stretch_texts(passages, window), total // STRETCHES_PER_INDEX + 1, window)
     repeated = F.expr("filter(transform(firsts, (f, i) -> if(f < id, start + i, -1)), p -> p >= 0)")
     found = _occurrences(passages, window).join(searched, ["mark", "digest"]).select("id", "text_key", repeated.alias("windows")).where("size(windows) > 0")
-    cuts = found.groupBy("id", "text_key").agg(F.flatten(F.collect_list("windows")).alias("windows"))
+    cuts = stored(found.groupBy("id", "text_key").agg(F.flatten(F.collect_list("windows")).alias("windows")), "repeated_passages")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
