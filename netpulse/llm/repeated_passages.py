@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.llm.storage import bound_text_batches, stored
+from netpulse.llm.storage import bound_text_batches, stored, working_tables
 from netpulse.llm.word_index import SEPARATOR, WordIndex
 from netpulse.llm.words import hash_spans, run_hashes, text_runs, window_hashes, word_spans
 from netpulse.sources.tables import read_table
@@ -18,6 +18,10 @@ from netpulse.sources.tables import read_table
 # A window is known by the run of this many words in it that has the smallest hash, its mark.
 MARK_WORDS = 6
 
+# Marks are compared by these bits first; zero bytes make smaller shuffle files. Chance matches only
+# add candidates.
+MARK_BITS = np.uint64(2**64 - 2**16)
+
 # Windows around a mark that occurs more often are dealt out one by one, by all their words.
 FREQUENT = 1000
 
@@ -58,7 +62,7 @@ def _marks(documents: DataFrame, window: int) -> DataFrame:
             ids = batch.column("id").to_numpy()
             for row, _, data, offsets in text_runs(batch.column("text")):
                 s = _Stretches(data, offsets, window)
-                columns = s.mark.view(np.int64), ids[row + s.text], (s.at - s.bounds[s.text]).astype(np.int32)
+                columns = (s.mark & MARK_BITS).view(np.int64), ids[row + s.text], (s.at - s.bounds[s.text]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["mark", "id", "at"])
 
     return documents.mapInArrow(find, "mark long, id long, at int")
@@ -160,20 +164,20 @@ def _stretch_texts(passages: DataFrame, window: int) -> DataFrame:
                 head = np.flatnonzero(new)
                 tail = np.append(head[1:], len(order))[: len(head)] - 1
                 words = [data[a:b].tobytes() for a, b in zip(starts[order[head]], ends[order[head]], strict=True)]
-                columns = mark[head], digest[head], ids_here[head], ids_here[tail], pa.array(words, pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["mark", "digest", "first", "last", "words"])
+                columns = mark[head], ids_here[head], ids_here[tail], pa.array(words, pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["mark", "first", "last", "words"])
 
-    return passages.mapInArrow(spell, "mark long, digest long, first long, last long, words string")
+    return passages.mapInArrow(spell, "mark long, first long, last long, words string")
 
 
-def first_documents(words: pa.Array, ids: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest of ``ids`` whose text holds each window of ``words``, and each text's offsets into these."""
-    rows = list(text_runs(words))
-    hashes, lengths = [], []
-    for _, _, data, offsets in rows:
+def first_documents(words: pa.Array, ids: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Smallest of ``ids`` whose text holds each window of ``words``, each text's offsets into these, and its digest."""
+    hashes, lengths, digests = [], [], []
+    for _, _, data, offsets in text_runs(words):
         starts, ends, bounds = word_spans(data, offsets)
         hashes.append(hash_spans(data, starts, ends))
         lengths.append(np.diff(bounds))
+        digests.append(run_hashes(hashes[-1], bounds[:-1], bounds[1:]))
     lengths = np.concatenate(lengths)
     text = np.repeat(np.arange(len(lengths)), lengths + 1)
     begins = np.cumsum(lengths + 1) - lengths - 1
@@ -191,18 +195,18 @@ def first_documents(words: pa.Array, ids: np.ndarray, window: int) -> tuple[np.n
     low, at, inverse = np.unique(low, return_index=True, return_inverse=True)
     holders = np.append(ids[text[index.order]], np.iinfo(np.int64).max)
     least = np.minimum.reduceat(holders, np.stack([low, high[at]], axis=1).ravel())[::2] if len(low) else low
-    return least[inverse], bounds
+    return least[inverse], bounds, np.concatenate(digests)
 
 
 def _searched(stretches: DataFrame, indexes: int, window: int) -> DataFrame:
     """For each stretch that is not its documents' alone: the first document with each of its windows."""
 
     def search(table: pa.Table) -> pa.Table:
-        table = table.group_by(["mark", "digest", "words"]).aggregate([("first", "min"), ("last", "max")])
-        firsts, bounds = first_documents(table["words"].combine_chunks(), table["first_min"].to_numpy(), window)
+        table = table.group_by(["mark", "words"]).aggregate([("first", "min"), ("last", "max")])
+        firsts, bounds, digests = first_documents(table["words"].combine_chunks(), table["first_min"].to_numpy(), window)
         lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(firsts))
         repeated = np.minimum.reduceat(firsts, bounds[:-1]) < table["last_max"].to_numpy()
-        return pa.table({"mark": table["mark"], "digest": table["digest"], "firsts": lists}).filter(pa.array(repeated))
+        return pa.table({"mark": table["mark"], "digest": digests.view(np.int64), "firsts": lists}).filter(pa.array(repeated))
 
     shard = F.pmod(F.xxhash64("mark"), F.lit(indexes))
     return stretches.groupBy(shard.alias("shard")).applyInArrow(search, "mark long, digest long, firsts array<long>")
@@ -229,17 +233,17 @@ def remove_repeated_passages(documents: DataFrame, *, id_column: str = "doc_id",
     # Each step is written before the next one shuffles, so that Spark can delete its shuffle files.
     # A join with a written table also lets Spark split the marks that very many documents share.
     marks = _marks(texts, window)
-    shared = marks.groupBy("mark").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("first < last")
-    shared = stored(shared.select("mark", (F.col("n") > FREQUENT).cast("int").alias("frequent")), "repeated_passages")
-    places = marks.join(shared, "mark").groupBy("id").agg(F.collect_set(F.col("at") * 2 + F.col("frequent")).alias("places"))
-    places = stored(places, "repeated_passages")
-    passages = stored(_passages(texts, places, window), "repeated_passages")
-
-    total = passages.agg(F.sum(F.size("places"))).first()[0] or 0
-    searched = _searched(_stretch_texts(passages, window), total // STRETCHES_PER_INDEX + 1, window)
-    repeated = F.expr("filter(transform(firsts, (f, i) -> if(f < id, start + i, -1)), p -> p >= 0)")
-    found = _occurrences(passages, window).join(searched, ["mark", "digest"]).select("id", "text_key", repeated.alias("windows")).where("size(windows) > 0")
-    cuts = stored(found.groupBy("id", "text_key").agg(F.flatten(F.collect_list("windows")).alias("windows")), "repeated_passages")
+    with working_tables(documents.sparkSession, "repeated_passages") as store:
+        shared = marks.groupBy("mark").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("first < last")
+        shared = store(shared.select("mark", (F.col("n") > FREQUENT).cast("int").alias("frequent")))
+        places = marks.join(shared, "mark").groupBy("id").agg(F.collect_set(F.col("at") * 2 + F.col("frequent")).alias("places"))
+        passages = store(_passages(texts, store(places), window))
+
+        total = passages.agg(F.sum(F.size("places"))).first()[0] or 0
+        searched = _searched(_stretch_texts(passages, window), total // STRETCHES_PER_INDEX + 1, window)
+        repeated = F.expr("filter(transform(firsts, (f, i) -> if(f < id, start + i, -1)), p -> p >= 0)").alias("windows")
+        found = _occurrences(passages, window).join(searched, ["mark", "digest"]).select("id", "text_key", repeated).where("size(windows) > 0")
+        cuts = stored(found.groupBy("id", "text_key").agg(F.flatten(F.collect_list("windows")).alias("windows")), "repeated_passages")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

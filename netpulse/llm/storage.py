@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
-from netpulse.session import run_dir
+from pyspark.sql import DataFrame, SparkSession
+
+from netpulse.session import remove_run_folder, run_dir
 
 # Texts are long, so Python workers take fewer rows at a time than Spark's default of 10,000.
 TEXTS_PER_BATCH = "1000"
@@ -24,3 +28,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def working_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like ``stored``, for tables that nothing reads after the block; they are deleted at its end."""
+    path = run_dir(spark, name)
+    numbers = count()
+
+    def store(df: DataFrame) -> DataFrame:
+        table = f"{path}/{next(numbers)}"
+        df.write.parquet(table)
+        return spark.read.schema(df.schema).parquet(table)
+
+    try:
+        yield store
+    finally:
+        remove_run_folder(spark, path)
