@@ -1,26 +1,27 @@
-"""Main text of web pages, found with a wrapper inferred for each host.
+"""Main text of web pages, found with wrappers inferred from all pages of each host.
 
-A wrapper is a union-free regular expression over the tokens of a host's pages: tags, fixed
-texts, slots for changing texts, optional groups and repeated groups. It shows which element of
-the template holds the changing text, and so where the article is.
+Pages of a host whose texts stand in the same elements share a template. A template's wrapper lists
+these elements with the amount of text in them that changes from page to page, and so shows where
+the article is.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from netpulse.llm.storage import bound_text_batches, stored, working_tables
 from netpulse.sources.tables import read_table
 
-# Pages of a host that its wrapper is inferred from, at most, and tokens taken of each.
-SAMPLE_PAGES, SAMPLE_TOKENS = 8, 4_000
+# Weight of a character that is the same on most pages; one that changes weighs 1.
+FIXED_WEIGHT = 0.001
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -40,7 +41,11 @@ INLINE = frozenset(
 ENDS = {name: frozenset(ends.split()) for name, ends in {"li": "li p", "tr": "tr td th p", "td": "td th p", "th": "td th p", "dt": "dt dd p", "dd": "dt dd p", "option": "option"}.items()}
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
-ASIDE_TAGS = frozenset("head nav footer aside form button dialog menu".split())
+# Parts of an article that don't tell templates apart.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption".split())
+
+# Tags and names of elements that often stand beside the article.
+ASIDE_TAGS = frozenset("head nav footer aside button dialog menu".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer menu modal nav navbar navigation newsletter notice pagination popup promo promoted related respond share sharing sidebar "
@@ -59,28 +64,34 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
 
 
 def names_of(attributes: str) -> tuple[str, frozenset[str]]:
-    """An element's class and id as written, and the words in its class, id and role."""
+    """An element's class and id without the names that have digits, and the words in its class, id and role."""
     if not attributes or "=" not in attributes:
         return "", frozenset(["hidden"] if re.search(r"\bhidden\b", attributes or "") else [])
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
     words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", " ".join(found.get(k, "") for k in ("class", "id", "role"))).lower())
     hidden = re.search(r"display\s*:\s*none", found.get("style", "")) or found.get("aria-hidden") == "true"
-    return f".{found.get('class', '')}#{found.get('id', '')}", frozenset(words + ["hidden"] * bool(hidden))
+    label = "".join(sign + " ".join(n for n in found.get(k, "").split() if not re.search(r"\d", n)) for sign, k in ((".", "class"), ("#", "id")))
+    return label, frozenset(words + ["hidden"] * bool(hidden))
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
-    """Every text block of a page with its path of elements and whether it stands aside.
+def blocks(page: str) -> Iterator[tuple[str, str]]:
+    """Every text block of a page with its element's path, one line for each element.
 
-    Character references are decoded and white space inside a block becomes one space.
+    The path leaves out inline elements and ends before plain parts of an article. A line starts
+    with ``?`` if the element's name suggests that it stands beside the article, and with ``!`` if
+    its tag does. Character references are decoded and white space inside a block becomes one space.
     """
-    path: list[tuple[str, str, bool]] = []  # name, label, aside
+    path: list[tuple[str, str]] = []  # name, line
     text: list[str] = []
 
-    def ended() -> Iterator[tuple[tuple[str, ...], bool, str]]:
+    def ended() -> Iterator[tuple[str, str]]:
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
-            yield tuple(p[1] for p in path if p[0] not in INLINE), any(p[2] for p in path), joined
+            outer = [p for p in path if p[0] not in INLINE]
+            while outer and outer[-1][0] in PROSE and outer[-1][1][0] not in "?!":
+                outer.pop()
+            yield "\n".join(p[1] for p in outer), joined
 
     for kind, name, attributes in tokens(page):
         if kind == "text":
@@ -93,12 +104,14 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
                     path.pop()
             elif name == "br":
                 text.append(" ")
-            if name not in VOID:
+            if name in ("html", "body", "article", "main") or name in INLINE and name not in VOID:
+                path.append((name, name))
+            elif name not in VOID:
                 label, words = names_of(attributes)
                 inside = any(p[0] in ("article", "main") for p in path)
-                aside = name in ASIDE_TAGS or bool(words & ASIDE_NAMES) or "hidden" in words
-                aside |= not inside and (name == "header" or bool(words & HEADER_NAMES))
-                path.append((name, name + label, aside and name not in ("html", "body", "article", "main")))
+                named = name == "form" or bool(words & ASIDE_NAMES) or "hidden" in words
+                named |= not inside and (name == "header" or bool(words & HEADER_NAMES))
+                path.append((name, ("!" if name in ASIDE_TAGS else "?" if named else "") + name + label))
         else:
             if name not in INLINE:
                 yield from ended()
@@ -109,177 +122,122 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
     yield from ended()
 
 
-# A wrapper is a list of items: ("tag", name), ("text", fixed text or None for a slot),
-# ("?", items) and ("+", items).
-
-
-def _page_items(page: str) -> list[tuple]:
-    items = []
-    for kind, name, attributes in tokens(page):
-        if kind == "text":
-            if name.strip():
-                items.append(("text", " ".join(name.split())))
-        else:
-            items.append(("tag", "/" + name if kind == "close" else name + names_of(attributes)[0]))
-        if len(items) >= SAMPLE_TOKENS:
-            break
-    return items
+def template_blocks(page: str) -> tuple[int, list[str], list[tuple[int, str]]]:
+    """A page's template, the template's paths in order, and the text blocks by their path's number."""
+    found = list(blocks(page))
+    paths = sorted({path for path, _ in found})
+    numbers = {path: i for i, path in enumerate(paths)}
+    return _digest("\0".join(paths)), paths, [(numbers[path], text) for path, text in found]
 
 
-def _same(a: tuple, b: tuple) -> bool:
-    return a[0] == b[0] and (a[0] != "tag" or a[1] == b[1])
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _repeat(items: list[tuple], at: int, done: list[tuple]) -> int:
-    """Length of the run from ``at`` on that repeats what was matched last, or 0."""
-    if not done or done[-1][0] != "tag" or not done[-1][1].startswith("/"):
-        return 0
-    for end in range(at, min(len(items), at + 60)):
-        size = end - at + 1
-        if items[end] == done[-1] and size <= len(done) and all(map(_same, items[at : end + 1], done[-size:])):
-            return size
-    return 0
-
-
-def _slots(items: list[tuple]) -> list[tuple]:
-    return [("text", None) if i[0] == "text" else i for i in items]
-
-
-def _consume(group: list[tuple], page: list[tuple], at: int) -> int:
-    """Where the page goes on after one match of a group, or -1."""
-    for item in group:
-        if item[0] in "?+":
-            after = _consume(item[1], page, at)
-            while after > at and item[0] == "+" and (more := _consume(item[1], page, after)) > after:
-                after = more
-            if after < 0 and item[0] == "+":
-                return -1
-            at = max(at, after)
-        elif at < len(page) and _same(item, page[at]):
-            at += 1
-        else:
-            return -1
-    return at
-
+def article_paths(weights: dict[str, float]) -> list[str]:
+    """The paths of a template that belong to the article, from the weight of the text at each.
 
-def align(wrapper: list[tuple], page: list[tuple]) -> list[tuple]:
-    """Generalise a wrapper so that it matches one more page.
-
-    Texts that differ become slots. Where tags differ, a run that repeats the part before it
-    makes that part a repeated group; otherwise the shorter run up to the next common tag
-    becomes optional.
-    """
-    out: list[tuple] = []
-    i = j = 0
-    while i < len(wrapper) and j < len(page):
-        item, token = wrapper[i], page[j]
-        if item[0] in "?+":
-            after = _consume(item[1], page, j)
-            while after > j and (more := _consume(item[1], page, after)) > after and item[0] == "+":
-                after = more
-            out.append(item if after >= 0 or item[0] == "?" else ("?", [item]))
-            i, j = i + 1, max(j, after)
-        elif _same(item, token):
-            out.append(item if item == token else ("text", None))
-            i, j = i + 1, j + 1
-        elif size := _repeat(page, j, out):
-            out[-size:] = [("+", _slots(out[-size:]))]
-            while (after := _consume(out[-1][1], page, j)) > j:
-                j = after
-        elif size := _repeat(wrapper, i, out):
-            out[-size:] = [("+", _slots(out[-size:]))]
-            while (after := _consume(out[-1][1], wrapper, i)) > i:
-                i = after
-        else:
-            skip = next((k for k in range(j + 1, len(page)) if _same(item, page[k])), None)
-            drop = next((k for k in range(i + 1, len(wrapper)) if _same(token, wrapper[k])), None)
-            if skip is not None and (drop is None or skip - j <= drop - i):
-                out.append(("?", page[j:skip]))
-                j = skip
-            elif drop is not None:
-                out.append(("?", wrapper[i:drop]))
-                i = drop
-            else:
-                out.append(("?", [item]))
-                i, j = i + 1, j + 1
-    rest = wrapper[i:] or page[j:]
-    return out + ([("?", rest)] if rest else [])
-
-
-def _fixed_texts(wrapper: list[tuple]) -> Iterator[str]:
-    for kind, value in wrapper:
-        if kind in "?+":
-            yield from _fixed_texts(value)
-        elif kind == "text" and value is not None:
-            yield value
-
-
-def content_path(pages: list[str]) -> list[str]:
-    """Path of the element that holds the articles of a host's pages.
-
-    That is the innermost element with nearly all of the text that the wrapper doesn't fix,
-    leaving out what stands aside; an ``article`` or ``main`` element ends the search.
+    An element that seems to stand beside the article does so only if it weighs less than the text
+    outside such elements; one whose tag says so may weigh up to four times as much. The article
+    is in the innermost element with nearly all of the remaining weight; an ``article`` or
+    ``main`` element ends the search.
     """
-    wrapper = _page_items(pages[0])
-    for page in pages[1:]:
-        wrapper = align(wrapper, _page_items(page))
-    fixed = set(_fixed_texts(wrapper)) if len(pages) > 1 else set()
-    weights: Counter[tuple[str, ...]] = Counter()
-    for page in pages:
-        for path, aside, text in blocks(page):
-            if not aside:
-                for depth in range(1, len(path) + 1):
-                    weights[path[:depth]] += 1 if text in fixed else len(text)
-    total, found = max((w for p, w in weights.items() if len(p) == 1), default=0), ()
-    while not (found and re.match(r"(article|main)\b", found[-1])):
-        inner = [(w, p) for p, w in weights.items() if len(p) == len(found) + 1 and p[: len(found)] == found and not re.match(r"(p|h\d|li|td|blockquote|pre)\b", p[-1])]
-        best = max(inner, default=(0, ()))
-        if best[0] < 0.8 * total or not best[1]:
+    split = {path: tuple(path.split("\n")) if path else () for path in weights}
+    around: set[tuple[str, ...]] = set()  # elements around the article, whatever their names say
+
+    def outermost(path: tuple[str, ...]) -> tuple[str, ...] | None:
+        return next((path[:i] for i in range(1, len(path) + 1) if path[i - 1][0] in "?!" and path[:i] not in around), None)
+
+    while True:
+        sums: dict[tuple[str, ...] | None, float] = {None: 0.0}
+        for path, weight in weights.items():
+            beside = outermost(split[path])
+            sums[beside] = sums.get(beside, 0.0) + weight
+        plain = sums.pop(None)
+        wrong = {e for e, weight in sums.items() if weight >= plain * (4 if e[-1][0] == "!" else 1)}
+        if not wrong:
             break
-        found = best[1]
-    return list(found)
-
+        around.add(max(wrong, key=lambda e: (sums[e], e)))
 
-def main_text(page: str | None, path: tuple[str, ...]) -> str:
-    """Blocks of the article, joined by empty lines; of the whole page where the path is missing."""
-    found = [(p, text) for p, aside, text in blocks(page or "") if not aside]
-    article = [text for p, text in found if p[: len(path)] == path]
-    if not article:
-        article = [text for p, text in found if any(re.match(r"(article|main)\b", x) for x in p)]
-    return "\n\n".join(article or [text for _, text in found])
+    kept = {path: weight for path, weight in weights.items() if outermost(split[path]) is None}
+    total, found = sum(kept.values()), ()
+    while not (found and re.match(r"(article|main)\b", found[-1])):
+        inner: dict[tuple[str, ...], float] = {}
+        for path, weight in kept.items():
+            if len(split[path]) > len(found) and split[path][: len(found)] == found:
+                step = split[path][: len(found) + 1]
+                inner[step] = inner.get(step, 0.0) + weight
+        best = max(inner, key=lambda e: (inner[e], e), default=None)
+        if best is None or inner[best] < 0.8 * total or re.match(r"[?!]?(p|h\d|li|td|blockquote|pre)\b", best[-1]):
+            break
+        found = best
+    return [path for path in kept if split[path][: len(found)] == found]
 
 
-def infer_content_paths(pages: DataFrame) -> DataFrame:
-    """``host`` and ``path`` to the article, from at most ``SAMPLE_PAGES`` pages of each host."""
-    order = Window.partitionBy("host").orderBy(F.xxhash64("html"))
-    sample = pages.where("html IS NOT NULL").withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_PAGES)
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """``host``, ``template`` and the numbers of its ``article`` paths, from all distinct pages.
 
-    def infer(table: pa.Table) -> pa.Table:
-        rows = sorted(zip(table.column("place").to_pylist(), table.column("html").to_pylist(), strict=True))
-        return pa.table({"host": table.column("host")[:1], "path": pa.array([content_path([r[1] for r in rows])], pa.list_(pa.string()))})
+    ``pages`` has ``host`` and ``html``. A text is fixed if it stands at the same path on more than
+    half of the host's pages that have this path, and on two at least.
+    """
 
-    return sample.groupBy("host").applyInArrow(infer, "host string, path array<string>")
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for page in batch.column("html").to_pylist():
+                template, paths, found = template_blocks(page)
+                texts = [{"path": paths[i], "text": _digest(text), "chars": len(text)} for i, text in dict.fromkeys(found)]
+                rows.append({"template": template, "page": _digest(page), "texts": texts})
+            table = pa.array(rows, pa.struct([("template", pa.int64()), ("page", pa.int64()), ("texts", texts_type)]))
+            yield pa.RecordBatch.from_arrays([batch.column("host"), *table.flatten()], names=["host", "template", "page", "texts"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = []
+            for row in batch.column("weights").to_pylist():
+                weights = {w["path"]: w["weight"] for w in sorted(row, key=lambda w: w["path"])}
+                article = set(article_paths(weights))
+                chosen.append([i for i, path in enumerate(weights) if path in article])
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("template"), pa.array(chosen, pa.list_(pa.int32()))], names=["host", "template", "article"])
+
+    texts_type = pa.list_(pa.struct([("path", pa.string()), ("text", pa.int64()), ("chars", pa.int32())]))
+    with working_tables(pages.sparkSession, "page_templates") as store:
+        described = pages.where("html IS NOT NULL").select("host", "html").mapInArrow(describe, "host string, template long, page long, texts array<struct<path string, text long, chars int>>")
+        described = store(described.dropDuplicates(["host", "page"]))
+        counts = described.select("host", "template", F.inline("texts")).groupBy("host", "template", "path", "text", "chars").agg(F.count("*").alias("n"))
+        having = described.select("host", F.explode(F.array_distinct("texts.path")).alias("path")).groupBy("host", "path").agg(F.count("*").alias("pages"))
+        repeated = counts.groupBy("host", "path", "text").agg(F.sum("n").alias("places")).where("places > 1")
+        fixed = repeated.join(having, ["host", "path"]).where("2 * places > pages").select("host", "path", "text", F.lit(FIXED_WEIGHT).alias("each"))
+        weights = counts.join(fixed, ["host", "path", "text"], "left").groupBy("host", "template", "path").agg(F.sum(F.col("n") * F.col("chars") * F.coalesce("each", F.lit(1.0))).alias("weight"))
+        wrappers = weights.groupBy("host", "template").agg(F.collect_list(F.struct("path", "weight")).alias("weights"))
+        return stored(wrappers.mapInArrow(choose, "host string, template long, article array<int>"), "page_wrappers")
 
 
 def with_main_text(pages: DataFrame, *, url_column: str = "url", html_column: str = "html", text_column: str = "text") -> DataFrame:
     """Add the main text of every page; empty where there is none, or where the html is null.
 
-    Pages without a readable host share one wrapper. An input column named ``text_column`` is
-    replaced.
+    Blocks of the text are joined by empty lines. Pages without a readable host count as one host.
+    An input column named ``text_column`` is replaced.
     """
+    bound_text_batches(pages)
     pages = pages.drop(text_column)
     host = F.coalesce(F.lower(F.regexp_extract(url_column, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
-    paths = infer_content_paths(pages.select(host.alias("host"), F.col(html_column).alias("html")))
-    joined = pages.join(paths.select(F.col("host").alias("__host"), F.col("path").alias("__path")), host == F.col("__host"), "left").drop("__host")
-
+    wrappers = infer_wrappers(pages.select(host.alias("host"), F.col(html_column).alias("html")))
     columns = pages.columns
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [main_text(p, tuple(path or ())) for p, path in zip(batch.column(html_column).to_pylist(), batch.column("__path").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(found, pa.string())], names=[*columns, text_column])
-
-    return joined.mapInArrow(extract, T.StructType([*pages.schema.fields, T.StructField(text_column, T.StringType())]))
+            found = [template_blocks(page or "") for page in batch.column(html_column).to_pylist()]
+            blocks_found = pa.array([[{"path": i, "text": text} for i, text in f[2]] for f in found], pa.list_(pa.struct([("path", pa.int32()), ("text", pa.string())])))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array([f[0] for f in found], pa.int64()), blocks_found], names=[*columns, "__template", "__blocks"])
+
+    block = T.StructType([T.StructField("path", T.IntegerType()), T.StructField("text", T.StringType())])
+    parts = pages.mapInArrow(split, T.StructType([*pages.schema.fields, T.StructField("__template", T.LongType()), T.StructField("__blocks", T.ArrayType(block))]))
+    wrappers = wrappers.select(F.col("host").alias("__host"), F.col("template").alias("__of"), F.col("article").alias("__article"))
+    joined = parts.join(wrappers, (host == F.col("__host")) & (F.col("__template") == F.col("__of")), "left")
+    article = F.filter("__blocks", lambda b: F.array_contains("__article", b["path"]))
+    text = F.coalesce(F.array_join(F.transform(article, lambda b: b["text"]), "\n\n"), F.lit(""))
+    return joined.select(*columns, text.alias(text_column))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -150,6 +150,32 @@ def test_article_text_without_what_stands_around_it(spark):
     assert got[7] == "" and got[8] == "plain < text" and got[9] == "" and len(got) == len(rows)
 
 
+def test_article_inside_elements_named_like_asides(spark):
+    def page(host, i):
+        text = f"<h1>Title {i}</h1><p>{prose(i)}</p><p>{prose(-i - 1)}</p>"
+        side = "<div class='sidebar'><p>About us</p></div><footer>Imprint</footer>"
+        return {
+            "form": f"<body><form id='aspnetForm'><div id='text'>{text}</div>{side}</form></body>",
+            "class": f"<body><div class='content has-sidebar'><div>{text}</div>{side}</div></body>",
+            "widget": f"<body><div class='elementor-element-{i}f elementor-widget-text-editor'>{text}</div>{side}</body>",
+        }[host]
+
+    rows = [(i, f"http://{host}.example/{i}", page(host, i)) for host in ("form", "class", "widget") for i in range(4)]
+    got = page_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 12 and all(r.text == f"Title {r.page_id}\n\n{prose(r.page_id)}\n\n{prose(-r.page_id - 1)}" for r in got)
+
+
+def test_each_template_of_a_host_has_its_own_article_element(spark):
+    def page(i):
+        if i % 10:
+            return f"<body><div id='story'><p>{prose(i)}</p></div></body>"
+        return f"<body><div id='story'><p>Teaser {i}</p></div><div id='long'><p>{prose(i)}</p></div></body>"
+
+    rows = [(i, "http://a.example/", page(i)) for i in range(60)] + [(100 + i, "http://a.example/", "<body><div id='login'>Log in</div></body>") for i in range(40)]
+    got = {r.page_id: r.text for r in page_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert len(got) == 100 and all(prose(i) in got[i] for i in range(60))
+
+
 def test_mixing_meets_margins(spark):
     cells = spark.createDataFrame([("a", "x", 900), ("a", "y", 50), ("b", "x", 30), ("b", "y", 20), ("c", None, 0)], "source string, lang string, tokens long")
     fitted = mixing.rake(cells, {"source": {"a": 0.5, "b": 0.5}, "lang": 0.0}).collect()
