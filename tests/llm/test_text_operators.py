@@ -137,6 +137,18 @@ def test_licence_notices_and_clean_lines(spark):
     assert got == {1: [("Apache-2.0", 1.0)], 2: [], 3: [], 4: [], 5: [("MIT", 1.0)]}
 
 
+def test_licence_texts_across_lines_and_inside_longer_lines(spark):
+    import textwrap
+
+    whole = {name: wording for name, wording in licenses.NOTICES if name in ("MIT", "GPL-3.0") and ("NONINFRINGEMENT" in wording or "any later" in wording)}
+    inside = "Copyright (c) 2020 Jane Doe. Released under the MIT License."
+    texts = [(1, prose(1) + "\n\n" + textwrap.fill(whole["MIT"], 78) + "\n" + prose(2)), (2, "# " + "\n# ".join(textwrap.wrap(whole["GPL-3.0"], 70))), (3, inside), (4, inside + "\n" + prose(4) + "\nLicensed under CC BY 4.0")]
+    found = table(spark, texts).select("doc_id", licenses.license_notices(F.col("text"), licenses.NOTICES).alias("found"))
+    got = {r.doc_id: [(f.license, f.notice) for f in r.found] for r in found.collect()}
+    assert {i: [name for name, _ in f] for i, f in got.items()} == {1: ["MIT"], 2: ["GPL-3.0"], 3: ["MIT"], 4: ["MIT", "CC-BY-4.0"]}
+    assert got[1][0][1].split() == whole["MIT"].split() and got[3][0][1] == "Released under the MIT License."
+
+
 def test_article_text_without_what_stands_around_it(spark):
     def page(i, body):
         return (f"<html><head><title>t</title><script>var a='</p>'</script></head><body><div class='site-menu'>Home</div><aside>Side</aside>"
