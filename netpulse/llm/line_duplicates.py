@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -10,71 +11,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netpulse.llm.storage import bound_text_batches, stored
-from netpulse.llm.words import LINE_ENDS, hash_spans, mix, text_runs, word_spans
+from netpulse.llm.storage import bound_text_batches, stored, working_tables
+from netpulse.llm.words import LINE_ENDS, mix, text_runs, word_spans
 from netpulse.sources.tables import read_table
 
-# A chunk ends after a line where the rolling hash of the last two lines is divisible by this.
-DIVISOR = 2
 
+def line_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every two neighbouring lines of each text: text number, first line, digest, and whether the text had them before.
 
-def line_chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Content-defined chunks of lines: text number, byte start and end in ``data``, and lines.
-
-    Boundaries depend on the lines around them only, so a passage has the same chunks wherever
-    it stands. Empty lines neither count nor end a chunk.
+    Empty lines don't count. Digests have 128 bits, in two columns, and come from a cryptographic
+    hash of each line, so pairs with equal digests are equal.
     """
     starts, ends, bounds = word_spans(data, offsets, LINE_ENDS)
-    lines = hash_spans(data, starts, ends)
+    raw = data.tobytes()
+    lines = np.frombuffer(b"".join(blake2b(raw[a:b], digest_size=16).digest() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)), np.uint64).reshape(-1, 2)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
-    cut = np.ones(len(lines), dtype=bool)
-    cut[:-1] = text[1:] != text[:-1]
-    rolled = mix(lines[:-1] * np.uint64(3) + lines[1:])
-    cut[1:] |= (rolled % np.uint64(DIVISOR) == 0) & (text[1:] == text[:-1])
-    last = np.flatnonzero(cut)
-    first = np.concatenate([last[:0], [0], last[:-1] + 1])[: len(last)]
-    return text[first], starts[first], ends[last], last - first + 1
+    first = np.flatnonzero(text[1:] == text[:-1])
+    digest = mix(lines[first] * np.uint64(3) + lines[first + 1])
+    text = text[first]
+    order = np.lexsort((first, digest[:, 1], digest[:, 0], text))
+    again = np.zeros(len(first), dtype=bool)
+    again[order[1:]] = (text[order[1:]] == text[order[:-1]]) & (digest[order[1:]] == digest[order[:-1]]).all(axis=1)
+    return text, first - bounds[text], digest.view(np.int64), again
 
 
-def _chunk_rows(documents: DataFrame) -> DataFrame:
-    """``id``, byte ``start`` and ``end`` in the text, ``lines`` and ``digest`` of every chunk."""
+def _pair_rows(documents: DataFrame) -> DataFrame:
+    """``line_pairs`` of every document, with its ``id`` and ``text_key``."""
 
-    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").to_numpy()
-            for first, _, data, offsets in text_runs(batch.column("text")):
-                text, starts, ends, lines = line_chunks(data, offsets)
-                digests = hash_spans(data, starts, ends).view(np.int64)
-                columns = ids[first + text], starts - offsets[text], ends - offsets[text], lines, digests
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "start", "end", "lines", "digest"])
+            ids, keys = batch.column("id").to_numpy(), batch.column("text_key").to_numpy()
+            for row, _, data, offsets in text_runs(batch.column("text")):
+                text, line, digest, again = line_pairs(data, offsets)
+                columns = ids[row + text], keys[row + text], line.astype(np.int32), digest[:, 0].copy(), digest[:, 1].copy(), again
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "text_key", "line", "high", "low", "again"])
 
-    return documents.mapInArrow(chunk, "id long, start long, end long, lines long, digest long")
+    return documents.mapInArrow(pair, "id long, text_key long, line int, high long, low long, again boolean")
 
 
-def _cut(data: bytes, spans: list[dict]) -> tuple[str, int]:
-    """The text without its runs of repeated chunks, and the number of bytes removed.
+def _cut(data: bytes, pairs: np.ndarray) -> tuple[str, int]:
+    """The text without the pairs of lines that start at the given lines, and the number of bytes removed.
 
-    Only chunks whose digest fits count. A run of one line stays. A cut takes the line end after
-    its last line too, or at the end of the text the one before it.
+    A cut takes the line end after its last line too, or at the end of the text the one before it.
     """
-    view = np.frombuffer(data, dtype=np.uint8)
-    runs: list[list[int]] = []  # start, end, lines
-    for span in sorted(spans, key=lambda s: s["start"]):
-        a, b = span["start"], span["end"]
-        if b > len(data) or hash_spans(view, np.array([a]), np.array([b])).view(np.int64)[0] != span["digest"]:
-            continue
-        if runs and a < runs[-1][1]:
-            continue
-        if runs and not data[runs[-1][1] : a].strip(b"\n"):
-            runs[-1][1] = b
-            runs[-1][2] += span["lines"]
-        else:
-            runs.append([a, b, span["lines"]])
+    starts, ends, _ = word_spans(np.frombuffer(data, np.uint8), np.array([0, len(data)]), LINE_ENDS)
+    gone = np.zeros(len(starts) + 2, dtype=bool)
+    gone[pairs + 1] = gone[pairs + 2] = True
+    first, last = np.flatnonzero(gone[1:-1] & ~gone[:-2]), np.flatnonzero(gone[1:-1] & ~gone[2:])
     kept, at = [], 0
-    for a, b, lines in runs:
-        if lines > 1:
-            kept.append(data[at:a])
-            at = min(b + 1, len(data))
+    for a, b in zip(starts[first].tolist(), ends[last].tolist(), strict=True):
+        kept.append(data[at:a])
+        at = min(b + 1, len(data))
     if at == len(data) and kept and not data.endswith(b"\n"):
         kept[-1] = kept[-1].removesuffix(b"\n")
     kept.append(data[at:])
@@ -83,33 +70,27 @@ def _cut(data: bytes, spans: list[dict]) -> tuple[str, int]:
 
 
 def remove_repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Remove runs of two or more lines that already stand elsewhere in the corpus.
+    """Remove every run of two or more lines that stands in a document with a smaller id, or before in the same one.
 
-    Texts are cut into content-defined chunks of lines. Of the chunks with equal bytes, the one
-    with the smallest id and position stays; runs of others go, unless they are a single line. All other
+    Such runs are found by their pairs of neighbouring lines, all of which repeat. The first
+    occurrence of every line stays. All other
     columns are returned as they are, except for ``n_chars``, where there is one: it becomes the
     new length. ``removed_bytes`` is added, or replaced where the input has it. Rows with a null
-    id or text stay unchanged, and rows that repeat an id and its text are treated alike.
+    id or text stay unchanged, and rows under one id do not remove each other's lines.
     """
     bound_text_batches(documents)
     columns = [c for c in documents.columns if c != "removed_bytes"]
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
-    chunks = stored(_chunk_rows(texts), "repeated_lines")
-    place = F.struct("id", "start")
-    firsts = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    repeated = stored(chunks.join(firsts.select("digest", "first"), "digest"), "repeated_lines")
-
-    # Compare the bytes of each repeated chunk with those of its first occurrence.
-    spans = repeated.groupBy("id").agg(F.collect_set(F.struct("digest", "start", "end", "lines", "first")).alias("spans"))
-    pieces = texts.join(spans, "id").select("id", F.encode("text", "utf-8").alias("data"), F.explode("spans").alias("span"))
-    pieces = pieces.select("id", "span.*", F.expr("substring(data, CAST(span.start + 1 AS INT), CAST(span.end - span.start AS INT))").alias("piece"))
-    pieces = stored(pieces, "repeated_lines")
-    original = pieces.where("id = first.id AND start = first.start").select("digest", F.col("piece").alias("original")).dropDuplicates(["digest"])
-    copies = pieces.where("NOT (id = first.id AND start = first.start)").join(original, "digest").where("piece = original")
-    cuts = copies.groupBy("id").agg(F.collect_set(F.struct("digest", "start", "end", "lines")).alias("spans"))
-    cuts = stored(cuts.select(F.col("id").alias("__cut_id"), F.col("spans").alias("__cuts")), "repeated_lines")
-
-    joined = documents.select(*columns).join(cuts, F.col(id_column).cast("long") == F.col("__cut_id"), "left").drop("__cut_id")
+    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text"))
+    with working_tables(documents.sparkSession, "repeated_lines") as store:
+        pairs = store(_pair_rows(texts.where("id IS NOT NULL AND text IS NOT NULL")))
+        shared = store(pairs.groupBy("high", "low").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last"))
+        copies = pairs.join(shared, ["high", "low"]).where("id > first").select("id", "text_key", "line")
+        found = copies.union(pairs.where("again").select("id", "text_key", "line"))
+        cuts = found.groupBy(F.col("id").alias("__cut_id"), F.col("text_key").alias("__cut_key")).agg(F.collect_set("line").alias("__cuts"))
+        cuts = stored(cuts, "repeated_lines")
+
+    same = (F.col(id_column).cast("long") == F.col("__cut_id")) & (F.xxhash64(text_column) == F.col("__cut_key"))
+    joined = documents.select(*columns).join(cuts, same, "left").drop("__cut_id", "__cut_key")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,7 +99,7 @@ def remove_repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", te
             spans = batch.column("__cuts")
             for i in np.flatnonzero(spans.is_valid().to_numpy(zero_copy_only=False)):
                 if texts[i] is not None:
-                    texts[i], removed[i] = _cut(texts[i].encode(), spans[i].as_py())
+                    texts[i], removed[i] = _cut(texts[i].encode(), spans[i].values.to_numpy())
             out = dict(zip(batch.schema.names, batch.columns, strict=True)) | {text_column: pa.array(texts, pa.string())}
             if "n_chars" in columns and removed.any():
                 lengths = [n if r == 0 else len(t) for n, r, t in zip(out["n_chars"].to_pylist(), removed, texts, strict=True)]

@@ -79,6 +79,15 @@ def test_repeated_line_runs_go_and_the_first_stays(spark):
     assert line_duplicates.remove_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_short_repeated_runs_of_lines_go_as_a_whole(spark):
+    runs = ["\n".join(prose(f"run{k}-{i}", 8) for i in range(2 + k % 3)) for k in range(30)]
+    texts = [(k, f"first {k}\n{run}\nafter {k}") for k, run in enumerate(runs)] + [(100 + k, f"second {k}\n\n{run}\nend {k}") for k, run in enumerate(runs)]
+    texts += [(200, "alone\n" + runs[0].split("\n")[0] + "\nalone too"), (201, "a\nb\nc\na\nb\nd")]
+    got = {r.doc_id: r.text for r in line_duplicates.remove_repeated_lines(table(spark, texts)).collect()}
+    assert all(got[k] == texts[k][1] and got[100 + k] == f"second {k}\n\nend {k}" for k in range(30))
+    assert got[200] == texts[60][1] and got[201] == "a\nb\nc\nd"
+
+
 def test_toxicity_finds_held_out_texts(spark):
     def text(i):
         words = prose(i, 30).split()
