@@ -124,16 +124,15 @@ def build_index(terms: np.ndarray, idf: np.ndarray, examples: list[tuple[int, in
 
 
 def _calibrate(index: ExampleIndex, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-    """Map votes to shares of toxic examples, without falling.
+    """Map votes to shares of toxic examples, without falling, over all examples.
 
     An entry that stands for one example votes without itself.
     """
-    picked = np.linspace(0, len(vectors) - 1, min(len(vectors), 3000)).astype(int)
     if len(vectors) < 2:
         return
-    raw = np.array([index.votes(*index.nearest(*vectors[i], skip=i if index.counts[i] == 1 else -1)) for i in picked])
+    raw = np.array([index.votes(*index.nearest(*vectors[i], skip=i if index.counts[i] == 1 else -1)) for i in range(len(vectors))])
     order = np.argsort(raw, kind="stable")
-    raw, n, toxic = raw[order], index.counts[picked][order], index.toxic[picked][order]
+    raw, n, toxic = raw[order], index.counts[order], index.toxic[order]
     pools: list[list[float]] = []
     for x, size, hits in zip(raw, n, toxic, strict=True):
         pools.append([x * size, size, hits])

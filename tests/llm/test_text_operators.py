@@ -122,6 +122,17 @@ def test_nearest_examples_equal_a_full_scan():
         assert np.allclose(scores, np.sort(every)[::-1][: len(scores)]) and np.allclose(every[best], scores)
 
 
+def test_every_example_takes_part_in_calibration(monkeypatch):
+    import numpy as np
+
+    skipped = []
+    nearest = toxicity.ExampleIndex.nearest
+    monkeypatch.setattr(toxicity.ExampleIndex, "nearest", lambda self, *a, skip=-1, **k: skipped.append(skip) or nearest(self, *a, skip=skip, **k))
+    examples = [(i, i % 2, np.array([i % 60]), np.array([1 + i // 60])) for i in range(3_600)]
+    toxicity.build_index(np.arange(60, dtype=np.uint64), np.ones(60), examples)
+    assert sorted(skipped) == list(range(3_600))
+
+
 def test_tokens_equal_the_library_and_decode_to_the_text(spark):
     import random
 
