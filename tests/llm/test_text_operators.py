@@ -208,6 +208,13 @@ def test_each_template_of_a_host_has_its_own_article_element(spark):
     assert len(got) == 100 and all(prose(i) in got[i] for i in range(60))
 
 
+def test_fixed_texts_far_down_a_long_page_count_as_fixed(spark):
+    links = "".join(f"<p>Link number {i}</p>" for i in range(2_000))
+    rows = [(i, "http://a.example/", f"<body><div id='story'><p>{prose(i)}</p></div><div id='links'>{links}</div></body>") for i in range(4)]
+    got = page_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: prose(i) for i in range(4)}
+
+
 def test_mixing_meets_margins(spark):
     cells = spark.createDataFrame([("a", "x", 900), ("a", "y", 50), ("b", "x", 30), ("b", "y", 20), ("c", None, 0)], "source string, lang string, tokens long")
     fitted = mixing.rake(cells, {"source": {"a": 0.5, "b": 0.5}, "lang": 0.0}).collect()
