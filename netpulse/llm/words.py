@@ -48,8 +48,12 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_POWERS = _powers(_BASE, RUN_BYTES)
-_INVERSES = _powers(_INVERSE, RUN_BYTES)
+def _place_codes(first: int, end: int) -> np.ndarray:
+    """Odd multipliers of the places ``first`` to ``end`` in a word."""
+    return mix(np.arange(first + 1, end + 1, dtype=np.uint64) * _BASE) | np.uint64(1)
+
+
+_FIRST_PLACES = _place_codes(0, 4_096)
 
 
 def text_runs(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -88,24 +92,71 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = WHITE
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """64-bit hash of the bytes of each span; with ``lower``, A-Z count as a-z."""
+    """64-bit hash of the bytes of each span; with ``lower``, A-Z count as a-z.
+
+    Every place in a span has a multiplier of its own, so no pattern of bytes makes spans collide, as
+    it can where the multipliers are the powers of one number. Spans must not be empty.
+    """
     table = _LOWER_CODES if lower else _BYTE_CODES
     out = np.empty(len(starts), dtype=np.uint64)
+    sizes = ends - starts
+    before = np.concatenate([[0], np.cumsum(sizes)])
     i = 0
     while i < len(starts):
-        base = starts[i]
-        j = max(i + 1, int(np.searchsorted(ends, base + RUN_BYTES, side="right")))
-        size = int(ends[j - 1] - base)
-        powers = _POWERS[:size] if size <= RUN_BYTES else _powers(_BASE, size)
-        sums = np.zeros(size + 1, dtype=np.uint64)
-        np.cumsum(table[data[base : base + size]] * powers, out=sums[1:])
-        inverses = _INVERSES if size <= RUN_BYTES else _powers(_INVERSE, size)
-        at = starts[i:j] - base
-        out[i:j] = (sums[ends[i:j] - base] - sums[at]) * inverses[at]
+        j = max(i + 1, int(np.searchsorted(before, before[i] + RUN_BYTES, side="right")) - 1)
+        if sizes[i] > RUN_BYTES:
+            total = np.uint64(0)
+            for at in range(0, int(sizes[i]), RUN_BYTES):
+                piece = data[starts[i] + at : min(starts[i] + at + RUN_BYTES, ends[i])]
+                total = np.add(total, (table[piece] * _place_codes(at, at + len(piece))).sum(dtype=np.uint64))
+            out[i] = total
+        else:
+            own = before[i:j] - before[i]
+            place = np.arange(before[j] - before[i]) - np.repeat(own, sizes[i:j])
+            values = table[data[place + np.repeat(starts[i:j], sizes[i:j])]]
+            longest = int(sizes[i:j].max())
+            values *= (_FIRST_PLACES if longest <= len(_FIRST_PLACES) else _place_codes(0, longest))[place]
+            out[i:j] = np.add.reduceat(values, own)
         i = j
     return mix(out)
 
 
+def equal_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each span has the same bytes as the span ``others`` gives for it by number."""
+    same = ends - starts == ends[others] - starts[others]
+    check = np.flatnonzero(same & (others != np.arange(len(starts))))
+    before = np.cumsum(ends[check] - starts[check])
+    i = 0
+    while i < len(check):
+        done = before[i - 1] if i else 0
+        j = max(i + 1, int(np.searchsorted(before, done + RUN_BYTES, side="right")))
+        part = check[i:j]
+        sizes = ends[part] - starts[part]
+        own = np.cumsum(sizes) - sizes
+        place = np.arange(sizes.sum()) - np.repeat(own, sizes)
+        differ = data[place + np.repeat(starts[part], sizes)] != data[place + np.repeat(starts[others[part]], sizes)]
+        same[part] = ~np.logical_or.reduceat(differ, own)
+        i = j
+    return same
+
+
+def first_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first span of every distinct word, and for each span the number of its word among them.
+
+    Hashes find equal words, and their bytes decide.
+    """
+    _, at, number = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+    apart: dict[bytes, int] = {}
+    firsts = list(at)
+    for i in np.flatnonzero(~equal_spans(data, starts, ends, at[number])).tolist():
+        word = data[starts[i] : ends[i]].tobytes()
+        if word not in apart:
+            apart[word] = len(firsts)
+            firsts.append(i)
+        number[i] = apart[word]
+    return np.array(firsts, dtype=np.int64), number
+
+
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of ``size`` consecutive words, by the position of its first word."""
     n = len(words) - size + 1
