@@ -149,8 +149,10 @@ def near_words(words: DataFrame) -> DataFrame:
     cells = words.groupBy("cell").agg(F.ceil(F.count("*") / CELL_WORDS).cast("int").alias("parts"))
     own = words.select("*", F.lit(0).alias("guest"))
     guests = words.select("key", "word", "n", F.explode(F.array(*(F.col("cell") + step for step in STEPS))).alias("cell"), F.lit(1).alias("guest"))
-    spread = F.when(F.col("guest") == 1, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.xxhash64("key"), "parts").cast("int")))
-    rows = own.unionByName(guests).join(cells, "cell").select("*", F.explode(spread).alias("part"))
+    # A word belongs to one part of its cell and is a guest in the parts before, so each pair meets once.
+    last = F.when(F.col("guest") == 1, F.col("parts") - 1).otherwise(F.pmod(F.xxhash64("key"), "parts").cast("int"))
+    rows = own.unionByName(guests).join(cells, "cell").withColumn("last", last).withColumn("part", F.explode(F.sequence(F.lit(0), "last")))
+    rows = rows.withColumn("guest", F.when(F.col("part") < F.col("last"), 1).otherwise(F.col("guest")))
     tasks = max(1, words.count() * (1 + len(STEPS)) // TASK_ROWS)
     rows = rows.select(F.pmod(F.xxhash64("cell", "part"), F.lit(tasks)).alias("task"), "cell", "part", "guest", "key", "word", "n")
     near = rows.groupBy("task").applyInArrow(compare, "key long, n_near long, form_n long, form_key long")
