@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("device_info", "activity_log", "log_files", "questions", "chunk_lines")
+TABLES = ("device_info", "activity_log", "log_files", "questions", "chunk_lines", "chunk_arrivals", "documents", "labels")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
