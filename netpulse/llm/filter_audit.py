@@ -11,8 +11,6 @@ from netpulse.llm.storage import stored, working_tables
 from netpulse.llm.word_matrix import clashing_words, term_matrix, word_dictionary, word_totals
 from netpulse.sources.tables import read_table
 
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 # Letters of the filters, in the order of their bits in ``failed``.
 FILTERS = "ABCDE"
 
@@ -29,7 +27,7 @@ def failed_filters(
     E needs the other documents; ``count_failures`` adds it.
     """
     text = F.coalesce(text_column, F.lit(""))
-    capitals = F.char_length(text) - F.char_length(F.translate(text, CAPITALS, ""))
+    capitals = F.regexp_count(text, F.lit("[A-Z]"))
     marked = F.lit(False)
     for mark in marks:
         marked |= F.contains(text, F.lit(mark))

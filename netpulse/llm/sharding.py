@@ -224,7 +224,7 @@ def shard_index(documents: DataFrame, tree: ShardTree) -> DataFrame:
     every run. A null text has the checksum of an empty one.
     """
     mark, key = _marks(tree.text_column, tree.id_column)
-    text = F.coalesce(F.encode(tree.text_column, "utf-8"), F.lit(b""))
+    text = F.coalesce(F.col(tree.text_column).cast("binary"), F.lit(b""))
     rows = tree.place(documents).select(
         F.col(tree.id_column).alias("id"), document_size(tree.text_column).alias("size"), F.crc32(text).alias("text_crc32"), "shard", mark.alias("mark"), key.alias("key")
     )

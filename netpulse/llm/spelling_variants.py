@@ -36,12 +36,13 @@ def altered_runs(documents: DataFrame, *, one_in: int, min_letters: int, id_colu
     Of a run whose checksum with the document's id is divisible by ``one_in``, one letter is left out.
     Results shorter than ``min_letters`` are dropped. A null id counts as empty.
     """
-    text = F.translate(text_column, CAPITALS, SMALL)
     runs = documents.select(
         F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("id"),
-        F.explode(F.regexp_extract_all(text, F.lit(f"[a-z\\u00C0-\\u00FF]{{{min_letters},}}"), F.lit(0))).alias("run"),
+        F.explode(F.regexp_extract_all(text_column, F.lit(f"[A-Za-z\\u00C0-\\u00FF]{{{min_letters},}}"), F.lit(0))).alias("run"),
     )
-    check = F.crc32(F.encode(F.concat("id", F.lit(":"), "run"), "utf-8"))
+    # Most runs are in lower case already, and ``translate`` is slow.
+    runs = runs.withColumn("run", F.when(F.lower("run") == F.col("run"), F.col("run")).otherwise(F.translate("run", CAPITALS, SMALL)))
+    check = F.crc32(F.concat("id", F.lit(":"), "run").cast("binary"))
     at = (F.pmod(F.col("check"), F.char_length("run")) + 1).cast("int")
     less = F.concat(F.substring("run", F.lit(1), at - 1), F.substring("run", at + 1, F.char_length("run")))
     words = runs.withColumn("check", check).select(F.when(F.col("check") % one_in == 0, less).otherwise(F.col("run")).alias("word"))

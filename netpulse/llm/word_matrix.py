@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netpulse.llm.storage import bound_text_batches
-from netpulse.llm.words import first_spans, hash_spans, text_runs, word_spans
+from netpulse.llm.words import first_spans, hash_spans, span_texts, text_runs, word_spans
 
 # Of 10 billion words, about five share a 63-bit hash. More than this many point to a fault.
 MOST_CLASHES = 10_000
@@ -35,9 +35,8 @@ def word_dictionary(documents: DataFrame, *, text_column: str = "text") -> DataF
             for _, _, data, offsets in text_runs(batch.column(0)):
                 starts, ends, _ = word_spans(data, offsets)
                 at = first_spans(data, starts, ends)[0]
-                starts, ends, raw = starts[at], ends[at], data.tobytes()
-                found = pa.array([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([found, pa.array(_codes(data, starts, ends))], names=["word", "code"])
+                starts, ends = starts[at], ends[at]
+                yield pa.RecordBatch.from_arrays([span_texts(data, starts, ends), pa.array(_codes(data, starts, ends))], names=["word", "code"])
 
     found = documents.select(text_column).mapInArrow(words, "word string, code long")
     return found.groupBy("word").agg(F.min("code").alias("code"))

@@ -157,6 +157,14 @@ def first_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
     return np.array(firsts, dtype=np.int64), number
 
 
+def span_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans as an array of texts."""
+    sizes = ends - starts
+    to = np.concatenate([[0], np.cumsum(sizes)])
+    copied = data[np.arange(to[-1]) + np.repeat(starts - to[:-1], sizes)]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(to), pa.py_buffer(copied)).cast(pa.string())
+
+
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of ``size`` consecutive words, by the position of its first word."""
     n = len(words) - size + 1
