@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netpulse.llm.storage import stored
+from netpulse.llm.storage import stored, working_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,19 +16,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     so no neighbour list is ever gathered in one place, whatever the degree of a node.
     """
     links = links.where("a IS NOT NULL AND b IS NOT NULL")
-    edges = stored(
-        links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct(), "components"
-    )
-    seen = None
-    while True:
-        edges = stored(_small_star(_large_star(edges)), "components")
-        mark = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
-        if mark == seen:
-            break
-        seen = mark
-    nodes = edges.select("node", F.col("near").alias("component"))
-    roots = edges.select(F.col("near").alias("node"), F.col("near").alias("component"))
-    return nodes.union(roots).groupBy("node").agg(F.min("component").alias("component"))
+    with working_tables(links.sparkSession, "components") as store:
+        edges = store(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct())
+        seen = None
+        while True:
+            edges = store(_small_star(_large_star(edges)))
+            mark = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
+            if mark == seen:
+                break
+            seen = mark
+        nodes = edges.select("node", F.col("near").alias("component"))
+        roots = edges.select(F.col("near").alias("node"), F.col("near").alias("component"))
+        return stored(nodes.union(roots).groupBy("node").agg(F.min("component").alias("component")), "components")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

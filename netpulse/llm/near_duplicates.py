@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.llm.components import connected_components
-from netpulse.llm.storage import bound_text_batches, stored
+from netpulse.llm.storage import Store, bound_text_batches, marked_rows, stored, working_tables
 from netpulse.llm.words import mix, shingle_sets
 from netpulse.sources.tables import read_table
 
@@ -66,28 +66,29 @@ def _sketches(documents: DataFrame, shingle_words: int) -> DataFrame:
     return documents.mapInArrow(sketch, "id long, n_shingles long, low long, high long, keys array<long>")
 
 
-def _hub_groups(sketches: DataFrame) -> DataFrame:
+def _hub_groups(sketches: DataFrame, store: Store) -> DataFrame:
     """Group the texts that share a band bucket around the text that shares most: ``hub``, ``id``.
 
     Two texts with an equal band key always meet in a group, that of their bucket's hub.
     """
     keys = sketches.select("id", "n_shingles", F.explode("keys").alias("key"))
     sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(keys.join(sizes, "key"), "near_duplicates")
+    members = store(keys.join(sizes, "key"))
     reach = members.groupBy("id").agg(F.sum("size").alias("reach"))
     hubs = members.join(reach, "id").groupBy("key").agg(F.max(F.struct("reach", (-F.col("id")).alias("id"))).alias("top"))
     return members.join(hubs.select("key", (-F.col("top.id")).alias("hub")), "key").select("hub", "id", "n_shingles").distinct()
 
 
 def _shingles_of(documents: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
-    """Full shingle sets of some documents, as packed 64-bit values."""
+    """Full shingle sets of the documents with the ``ids``, and of a few others, as packed 64-bit values."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), shingle_words)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), packed], names=["id", "shingles"])
 
-    return documents.join(ids, "id", "left_semi").mapInArrow(pack, "id long, shingles binary")
+    wanted = marked_rows(documents, F.col("id"), ids, "wanted").where("wanted").select("id", "text")
+    return wanted.mapInArrow(pack, "id long, shingles binary")
 
 
 def _link_rows(ids: np.ndarray, labels: np.ndarray, asks: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -150,13 +151,13 @@ def _links(rows: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("task").applyInArrow(compare, "a long, b long")
 
 
-def _similar(documents: DataFrame, sketches: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _similar(documents: DataFrame, sketches: DataFrame, shingle_words: int, percent: int, store: Store) -> DataFrame:
     """Links (``a``, ``b``) that connect every text with all texts similar to it, over others or not."""
-    groups = stored(_hub_groups(sketches), "near_duplicates")
+    groups = store(_hub_groups(sketches, store))
     sizes = groups.groupBy("hub").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles"))
     blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    sizes = stored(sizes.select("hub", blocks.alias("blocks"), "shingles"), "near_duplicates")
-    shingles = stored(_shingles_of(documents, groups.select("id").distinct(), shingle_words), "near_duplicates")
+    sizes = store(sizes.select("hub", blocks.alias("blocks"), "shingles"))
+    shingles = store(_shingles_of(documents, groups.select("id").distinct(), shingle_words))
     total = sizes.agg(F.sum("shingles")).first()[0] or 0
     tasks = F.lit(max(1, total // BLOCK_SHINGLES * 4))
     small = F.pmod(F.xxhash64("hub"), tasks)
@@ -171,7 +172,7 @@ def _similar(documents: DataFrame, sketches: DataFrame, shingle_words: int, perc
         F.when(F.col("blocks") == 1, small).otherwise(F.xxhash64("hub", "block")).alias("task"),
         "hub", "block", "id", F.col("id").alias("label"), F.lit(True).alias("asks"), "lead", "shingles",
     )
-    links = stored(_links(rows, percent), "near_duplicates")
+    links = store(_links(rows, percent))
 
     # In groups of several blocks, texts apart from their hub may be similar to one of another block.
     large = sizes.where("blocks > 1").select("hub")
@@ -181,7 +182,7 @@ def _similar(documents: DataFrame, sketches: DataFrame, shingle_words: int, perc
     members = groups.join(large, "hub").join(labels, F.col("id") == F.col("node"), "left")
     members = members.select("hub", "id", "n_shingles", F.coalesce("component", "id").alias("label"))
     leads = members.where("id = hub").select("hub", F.col("label").alias("lead_label"))
-    members = stored(members.join(leads, "hub").withColumn("apart", F.expr("label <> lead_label")), "near_duplicates")
+    members = store(members.join(leads, "hub").withColumn("apart", F.expr("label <> lead_label")))
     parts = members.groupBy("hub").agg(
         *(
             F.ceil(F.greatest(F.count_if(c) / BLOCK_TEXTS, F.sum(F.when(c, F.col("n_shingles"))) / BLOCK_SHINGLES)).cast("int").alias(name)
@@ -220,18 +221,20 @@ def near_duplicates(
     """
     bound_text_batches(documents)
     documents = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sketches = stored(_sketches(documents, shingle_words), "near_duplicates")
-    with_words = sketches.where("id IS NOT NULL AND n_shingles > 0")
     digest = ["n_shingles", "low", "high"]
-    classes = stored(with_words.groupBy(*digest).agg(F.min("id").alias("first")), "near_duplicates")
-    firsts = with_words.join(classes.select(F.col("first").alias("id"), *digest), ["id", *digest], "left_semi").dropDuplicates(["id", *digest])
-    links = stored(_similar(documents.where("id IS NOT NULL"), firsts, shingle_words, percent), "near_duplicates")
-    labels = connected_components(links.union(_repeated_ids(with_words, classes)))
-    classes = classes.join(labels, F.col("first") == F.col("node"), "left").select(*digest, F.coalesce("component", "first").alias("component_id"))
-    found = sketches.join(classes, digest, "left").withColumn("component_id", F.expr("if(id IS NULL, NULL, coalesce(component_id, id))"))
-    return found.select(
-        F.col("id").alias(id_column), "n_shingles", "component_id", F.coalesce(F.expr("id = component_id"), F.lit(True)).alias("kept")
-    )
+    with working_tables(documents.sparkSession, "near_duplicates") as store:
+        sketches = store(_sketches(documents, shingle_words))
+        with_words = sketches.where("id IS NOT NULL AND n_shingles > 0")
+        classes = store(with_words.groupBy(*digest).agg(F.min("id").alias("first")))
+        firsts = with_words.join(classes.select(F.col("first").alias("id"), *digest), ["id", *digest], "left_semi").dropDuplicates(["id", *digest])
+        links = store(_similar(documents.where("id IS NOT NULL"), firsts, shingle_words, percent, store))
+        labels = connected_components(links.union(_repeated_ids(with_words, classes)))
+        classes = classes.join(labels, F.col("first") == F.col("node"), "left").select(*digest, F.coalesce("component", "first").alias("component_id"))
+        found = sketches.join(classes, digest, "left").withColumn("component_id", F.expr("if(id IS NULL, NULL, coalesce(component_id, id))"))
+        return stored(
+            found.select(F.col("id").alias(id_column), "n_shingles", "component_id", F.coalesce(F.expr("id = component_id"), F.lit(True)).alias("kept")),
+            "near_duplicates",
+        )
 
 
 def _repeated_ids(sketches: DataFrame, classes: DataFrame) -> DataFrame:
