@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netpulse.llm.storage import bound_text_batches, stored, working_tables
+from netpulse.llm.storage import bound_text_batches, marked_rows, stored, working_tables
 from netpulse.llm.words import LINE_ENDS, mix, text_runs, word_spans
 from netpulse.sources.tables import read_table
 
@@ -90,7 +90,10 @@ def remove_repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", te
         cuts = stored(cuts, "repeated_lines")
 
     same = (F.col(id_column).cast("long") == F.col("__cut_id")) & (F.xxhash64(text_column) == F.col("__cut_key"))
-    joined = documents.select(*columns).join(cuts, same, "left").drop("__cut_id", "__cut_key")
+    # Only rows that may have cuts are shuffled.
+    marked = marked_rows(documents.select(*columns), F.col(id_column), cuts.select("__cut_id"), "__marked")
+    joined = marked.where("__marked").drop("__marked").join(cuts, same, "left").drop("__cut_id", "__cut_key")
+    untouched = marked.where("NOT __marked").select(*columns, F.lit(0).cast("long").alias("removed_bytes"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +110,7 @@ def remove_repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", te
             yield pa.RecordBatch.from_arrays([*(out[c] for c in columns), pa.array(removed)], names=[*columns, "removed_bytes"])
 
     schema = T.StructType([*documents.select(*columns).schema.fields, T.StructField("removed_bytes", T.LongType())])
-    return joined.mapInArrow(remove, schema)
+    return joined.mapInArrow(remove, schema).union(untouched)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
