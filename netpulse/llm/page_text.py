@@ -44,6 +44,8 @@ CLOSES_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset f
 # Parts of an article that don't tell templates apart.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption".split())
 
+ASIDE_MARKS = "*?!"
+
 # Tags and names of elements that often stand beside the article.
 ASIDE_TAGS = frozenset("head nav footer aside button dialog menu".split())
 ASIDE_NAMES = frozenset(
@@ -51,6 +53,9 @@ ASIDE_NAMES = frozenset(
     "footer menu modal nav navbar navigation newsletter notice pagination popup promo promoted related respond share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words in the class or id of readers' comments, unless it only says whether there are any.
+COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
+ABOUT_COMMENTS = frozenset("closed count disabled enabled has no open with without".split())
 HEADER_NAMES = frozenset("header masthead topbar".split())
 
 
@@ -64,11 +69,17 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
 
 
 def names_of(attributes: str) -> tuple[str, frozenset[str]]:
-    """An element's class and id without the names that have digits, and the words in its class, id and role."""
+    """An element's class and id without the names that have digits, and the words in its class, id and role.
+
+    ``hidden`` is added for hidden elements and ``*`` for those that hold readers' comments.
+    """
     if not attributes or "=" not in attributes:
         return "", frozenset(["hidden"] if re.search(r"\bhidden\b", attributes or "") else [])
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
-    words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", " ".join(found.get(k, "") for k in ("class", "id", "role"))).lower())
+    names = [re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", n).lower()) for k in ("class", "id", "role") for n in found.get(k, "").split()]
+    words = [word for name in names for word in name]
+    if any(COMMENT_NAMES.intersection(name) and not ABOUT_COMMENTS.intersection(name) for name in names):
+        words.append("*")
     hidden = re.search(r"display\s*:\s*none", found.get("style", "")) or found.get("aria-hidden") == "true"
     label = "".join(sign + " ".join(n for n in found.get(k, "").split() if not re.search(r"\d", n)) for sign, k in ((".", "class"), ("#", "id")))
     return label, frozenset(words + ["hidden"] * bool(hidden))
@@ -78,8 +89,8 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
     """Every text block of a page with its element's path, one line for each element.
 
     The path leaves out inline elements and ends before plain parts of an article. A line starts
-    with ``?`` if the element's name suggests that it stands beside the article, and with ``!`` if
-    its tag does. Character references are decoded and white space inside a block becomes one space.
+    with ``*`` if the element holds readers' comments by its name, with ``?`` if the name suggests that
+    it stands beside the article, and with ``!`` if its tag does. Character references are decoded and white space inside a block becomes one space.
     """
     path: list[tuple[str, str]] = []  # name, line
     text: list[str] = []
@@ -89,7 +100,7 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
         text.clear()
         if joined:
             outer = [p for p in path if p[0] not in INLINE]
-            while outer and outer[-1][0] in PROSE and outer[-1][1][0] not in "?!":
+            while outer and outer[-1][0] in PROSE and outer[-1][1][0] not in ASIDE_MARKS:
                 outer.pop()
             yield "\n".join(p[1] for p in outer), joined
 
@@ -104,14 +115,14 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
                     path.pop()
             elif name == "br":
                 text.append(" ")
-            if name in ("html", "body", "article", "main") or name in INLINE and name not in VOID:
+            label, words = names_of(attributes)
+            if name in ("html", "body", "main") or name == "article" and "*" not in words or name in INLINE and name not in VOID:
                 path.append((name, name))
             elif name not in VOID:
-                label, words = names_of(attributes)
                 inside = any(p[0] in ("article", "main") for p in path)
                 named = name == "form" or bool(words & ASIDE_NAMES) or "hidden" in words
                 named |= not inside and (name == "header" or bool(words & HEADER_NAMES))
-                path.append((name, ("!" if name in ASIDE_TAGS else "?" if named else "") + name + label))
+                path.append((name, ("*" if "*" in words else "!" if name in ASIDE_TAGS else "?" if named else "") + name + label))
         else:
             if name not in INLINE:
                 yield from ended()
@@ -137,8 +148,10 @@ def _digest(text: str) -> int:
 def article_paths(weights: dict[str, float]) -> list[str]:
     """The paths of a template that belong to the article, from the weight of the text at each.
 
-    An element that seems to stand beside the article does so only if it weighs less than the text
-    outside such elements; one whose tag says so may weigh up to four times as much. The article
+    Readers' comments are never part of it, however long they are. Another element that seems to stand
+    beside the article does so only if it weighs less than the text outside such elements; one whose tag
+    says so may weigh up to four times as much, and where an ``article`` or ``main`` element outside has a
+    tenth of all weight, none is taken for the article. The article
     is in the innermost element with nearly all of the remaining weight; an ``article`` or
     ``main`` element ends the search.
     """
@@ -146,7 +159,7 @@ def article_paths(weights: dict[str, float]) -> list[str]:
     around: set[tuple[str, ...]] = set()  # elements around the article, whatever their names say
 
     def outermost(path: tuple[str, ...]) -> tuple[str, ...] | None:
-        return next((path[:i] for i in range(1, len(path) + 1) if path[i - 1][0] in "?!" and path[:i] not in around), None)
+        return next((path[:i] for i in range(1, len(path) + 1) if path[i - 1][0] in ASIDE_MARKS and path[:i] not in around), None)
 
     while True:
         sums: dict[tuple[str, ...] | None, float] = {None: 0.0}
@@ -154,8 +167,10 @@ def article_paths(weights: dict[str, float]) -> list[str]:
             beside = outermost(split[path])
             sums[beside] = sums.get(beside, 0.0) + weight
         plain = sums.pop(None)
+        named = sum(w for path, w in weights.items() if outermost(split[path]) is None and re.search(r"^(article|main)\b", path, re.M))
+        sums = {e: weight for e, weight in sums.items() if e[-1][0] != "*"}
         wrong = {e for e, weight in sums.items() if weight >= plain * (4 if e[-1][0] == "!" else 1)}
-        if not wrong:
+        if not wrong or named > 0.1 * (plain + sum(sums.values())):
             break
         around.add(max(wrong, key=lambda e: (sums[e], e)))
 
@@ -168,7 +183,7 @@ def article_paths(weights: dict[str, float]) -> list[str]:
                 step = split[path][: len(found) + 1]
                 inner[step] = inner.get(step, 0.0) + weight
         best = max(inner, key=lambda e: (inner[e], e), default=None)
-        if best is None or inner[best] < 0.8 * total or re.match(r"[?!]?(p|h\d|li|td|blockquote|pre)\b", best[-1]):
+        if best is None or inner[best] < 0.8 * total or re.match(r"[*?!]?(p|h\d|li|td|blockquote|pre)\b", best[-1]):
             break
         found = best
     return [path for path in kept if split[path][: len(found)] == found]
