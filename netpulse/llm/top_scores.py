@@ -88,7 +88,7 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int, *, id_column:
 
 def top_embedding_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every 50th embedding, on components of floor(256 x)."""
-    vectors = read_table(spark, folder, "embeddings").select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("embedding")
-    )
-    return top_inner_products(vectors, "id % 50 = 0", 5)
+    # Rows are left out by their own components: floor turns NaN and infinity into numbers.
+    vectors = usable_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    whole = vectors.select("id", F.transform("vector", lambda x: F.floor(x * 256).cast("double")).alias("vector"))
+    return top_inner_products(whole, "id % 50 = 0", 5, id_column="id", vector_column="vector")
