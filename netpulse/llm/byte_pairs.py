@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netpulse.llm.storage import bound_text_batches
-from netpulse.llm.words import hash_spans, text_runs
+from netpulse.llm.words import first_spans, text_runs
 from netpulse.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -27,10 +27,10 @@ ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 
-# Words kept by a Python worker between batches and tasks, by rank table: token ids by hash, as
-# packed 32-bit numbers.
+# Words kept by a Python worker between batches and tasks, by rank table: their token ids as packed
+# 32-bit numbers.
 _KNOWN_WORDS = 400_000
-_known: dict[int, dict[int, bytes]] = {}
+_known: dict[int, dict[bytes, bytes]] = {}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -116,16 +116,16 @@ def merge_word(word: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     return tuple(out)
 
 
-def _encode_run(data: np.ndarray, offsets: np.ndarray, ranks: dict[bytes, int], known: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _encode_run(data: np.ndarray, offsets: np.ndarray, ranks: dict[bytes, int], known: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of a run of texts and each text's offsets; equal words are merged once."""
     starts = split_words(data, offsets)
     ends = np.append(starts[1:], len(data))
-    hashes, at, word = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+    at, word = first_spans(data, starts, ends)
     raw, tokens = data.tobytes(), []
-    for key, a, b in zip(hashes.tolist(), starts[at].tolist(), ends[at].tolist(), strict=True):
-        ids = known.get(key)
+    for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True):
+        ids = known.get(raw[a:b])
         if ids is None:
-            ids = known[key] = np.array(merge_word(raw[a:b], ranks), np.int32).tobytes()
+            ids = known[raw[a:b]] = np.array(merge_word(raw[a:b], ranks), np.int32).tobytes()
         tokens.append(ids)
     sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
     flat = np.frombuffer(b"".join(tokens), np.int32)
@@ -136,7 +136,7 @@ def _encode_run(data: np.ndarray, offsets: np.ndarray, ranks: dict[bytes, int],
     return ids, to[np.searchsorted(starts, offsets)]
 
 
-def _known_words(table: int) -> dict[int, bytes]:
+def _known_words(table: int) -> dict[bytes, bytes]:
     """Words that this Python process has encoded by a rank table, over batches and tasks."""
     known = _known.setdefault(table, {})
     if len(known) > _KNOWN_WORDS:
