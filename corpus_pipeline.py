@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +26,26 @@ from netpulse.sources.tables import read_table
 TOXIC_FROM = 0.3
 
 
+def kept_columns(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``stage`` returns for ``docs``, with the input's own columns only.
+
+    A stage adds columns and replaces those of the same name, so all but the ones it reads or corrects
+    have other names meanwhile.
+    """
+    names = {c: c if c.lower() in ("doc_id", "text", "source", "lang", "n_chars") else f"__input_{i}" for i, c in enumerate(docs.columns)}
+    found = stage(docs.withColumnsRenamed(names))
+    return found.select(*(F.col(f"`{name}`").alias(c) for c, name in names.items()))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that score as toxic by their nearest labelled examples."""
     index = fit_examples(docs, read_table(spark, sf_dir, "labels"))
-    return with_toxicity(docs, index).where(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
+    return kept_columns(docs, lambda d: with_toxicity(d, index).where(F.col("toxicity") < TOXIC_FROM))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove runs of lines that stand elsewhere too, and documents of which nothing is left."""
-    cleaned = remove_repeated_lines(docs)
-    return cleaned.where("removed_bytes = 0 OR text <> ''").select(*docs.columns)
+    return kept_columns(docs, lambda d: remove_repeated_lines(d).where("removed_bytes = 0 OR text <> ''"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +60,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that rare sources, languages and topics weigh more."""
-    return mix_documents(docs, share=0.7).select(*docs.columns)
+    return kept_columns(docs, lambda d: mix_documents(d, share=0.7))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
