@@ -10,7 +10,7 @@ first chunk whose look-back holds the tag gives the cut position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netpulse.functions.vocabulary import THINK_CLOSE, THINK_OPEN
@@ -32,14 +32,27 @@ def decode_chunk_lines(lines: DataFrame) -> DataFrame:
     return classify_chunk_lines(unique)
 
 
-def classify_chunk_lines(lines: DataFrame, *more: str) -> DataFrame:
-    """``decode_chunk_lines`` without removing repeated lines (for streams, where the
-    stateful gate ignores repeats itself); ``more`` columns are kept."""
+def line_value(line: Column) -> Column:
+    """The JSON value that a whole line holds; NULL for blank and malformed lines."""
     # The parser stops after the first value. Inside an array with a mark behind it, the whole
     # line has to be that value for the mark to be the second one.
-    both = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(f', "{END_OF_LINE}"]')))
+    both = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f', "{END_OF_LINE}"]')))
     whole = F.coalesce(F.try_variant_get(both, "$[1]", "string") == END_OF_LINE, F.lit(False))
-    v = F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+
+
+def ends_stream(line: Column) -> Column:
+    """Whether a line is a JSON object whose key ``done`` holds true: the last one of an answer."""
+    value = line_value(line)
+    done = F.try_variant_get(value, "$.done", "variant")
+    found = F.startswith(F.schema_of_variant(value), F.lit("OBJECT")) & (F.schema_of_variant(done) == F.lit("BOOLEAN")) & F.try_variant_get(done, "$", "boolean")
+    return F.coalesce(found, F.lit(False))
+
+
+def classify_chunk_lines(lines: DataFrame, *more: str) -> DataFrame:
+    """``decode_chunk_lines`` without removing repeated lines (for streams, where the
+    stateful gate ignores repeats itself); ``more`` columns are kept."""
+    v = line_value(F.col("line"))
     is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
     resp = F.try_variant_get(v, "$.response", "variant")
     err = F.try_variant_get(v, "$.error", "variant")
