@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 from netpulse import schemas
 from netpulse.operators import (
+    activity_patterns,
     answer_checks,
     chunks,
     enrich,
     insights,
     latest,
     lookup,
+    outages,
     quality,
     questions,
     reports,
     retrieval,
+    suggestions,
     timeline,
     traffic,
 )
@@ -57,6 +60,11 @@ def _chunks(spark: SparkSession, folder: str) -> DataFrame:
     return chunks.decode_chunk_lines(read_table(spark, folder, "chunk_lines", schemas.CHUNK_LINES))
 
 
+def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    apply_required_conf(spark)
+    return read_table(spark, folder, "chunk_arrivals", schemas.CHUNK_ARRIVALS)
+
+
 def _parsed(spark: SparkSession, folder: str, keep_text: bool = False) -> DataFrame:
     return questions.parse_questions(_questions(spark, folder), keep_text=keep_text)
 
@@ -355,10 +363,49 @@ def stream_error_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def question_answer_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Per request: time from first to last chunk, longest wait, and time until text was visible."""
-    apply_required_conf(spark)
-    return answer_checks.question_answer_latency(read_table(spark, folder, "chunk_arrivals", schemas.CHUNK_ARRIVALS))
+    return answer_checks.question_answer_latency(_arrivals(spark, folder))
 
 
 def check_stored_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Whether stored answers about single devices agree with the devices' newest status."""
     return answer_checks.check_stored_answers(retrieve_by_id(spark, folder), assemble_answers(spark, folder))
+
+
+def model_load_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunks delivered and answers in progress at once, per minute, to size the model service."""
+    return traffic.model_load_by_minute(_arrivals(spark, folder))
+
+
+# --- outages and activity patterns -------------------------------------------------------
+
+def location_outage_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The most devices offline at once per location and day: power cuts and failed uplinks."""
+    return outages.location_outage_peaks(_logs(spark, folder), _devices(spark, folder))
+
+
+def devices_failing_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of devices that keep going offline in the same quarter hours: shared uplinks and power supplies."""
+    return outages.devices_failing_together(_logs(spark, folder))
+
+
+def outage_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Outages that users asked about while they lasted, and how soon."""
+    return outages.outage_questions(_parsed(spark, folder), _arrivals(spark, folder), _logs(spark, folder))
+
+
+def unusual_device_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a device reported far more or less than usual at that time of day."""
+    return activity_patterns.unusual_device_hours(_logs(spark, folder))
+
+
+def active_devices_by_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct devices for every range of days, from daily summaries stored first."""
+    ensure_checkpoint_dir(spark)
+    path = run_dir(spark, "daily-devices")
+    activity_patterns.store_daily_devices(_logs(spark, folder), path)
+    return activity_patterns.active_devices_by_range(spark, path)
+
+
+def suggest_device_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The most similar active ids for each id that users asked about in vain."""
+    return suggestions.suggest_device_ids(missing_device_requests(spark, folder), _logs(spark, folder), _devices(spark, folder))
