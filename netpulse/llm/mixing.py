@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netpulse.llm.storage import bound_text_batches, stored
+from netpulse.llm.storage import bound_text_batches, stored, working_tables
 from netpulse.llm.words import NOT_ALPHANUMERIC, hash_spans, text_runs, word_spans
 from netpulse.sources.tables import read_table
 
 TOPICS = 8
 DIMENSIONS = 64
-TOPIC_SAMPLE = 4_000
+
+# Texts that k-means picks its first centres from, and its rounds over all texts.
+START_TEXTS, TOPIC_ROUNDS = 1_000, 12
 
 # Margins are met when no source, language or topic is off by more than this share of its target.
 TOLERANCE = 0.01
@@ -33,28 +35,64 @@ def word_profiles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return np.diff(bounds), profile / np.maximum(1e-9, np.linalg.norm(profile, axis=1, keepdims=True))
 
 
-def fit_topics(documents: DataFrame, *, text_column: str = "text", topics: int = TOPICS, sample: int = TOPIC_SAMPLE) -> np.ndarray:
-    """Centres of word profiles by k-means over a sample of at most ``sample`` texts."""
+def fit_topics(documents: DataFrame, *, text_column: str = "text", topics: int = TOPICS, rounds: int = TOPIC_ROUNDS) -> np.ndarray:
+    """Centres of the word profiles of all texts, by k-means.
+
+    A few texts, picked by hash, only give the centres to start from. Each round then assigns every text in
+    its task and sums the profiles by centre, so one row for each centre reaches the driver.
+    """
+    bound_text_batches(documents)
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in text_runs(batch.column("text")):
-                found = word_profiles(data, offsets)[1]
-                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.list_(pa.float64()))], names=["profile"])
-
-    texts = documents.select(F.col(text_column).alias("text")).where("text IS NOT NULL")
-    hashes = texts.select(F.xxhash64("text").alias("mark")).distinct().orderBy("mark").limit(sample)
-    last = hashes.agg(F.max("mark")).first()[0]
-    if last is None:
-        return np.zeros((1, DIMENSIONS))
-    picked = texts.where(F.xxhash64("text") <= last).dropDuplicates(["text"])
-    points = np.array(sorted(r[0] for r in picked.mapInArrow(profiles, "profile array<double>").collect()))
-    centres = points[np.linspace(0, len(points) - 1, min(topics, len(points))).astype(int)]
-    for _ in range(20):
-        nearest = np.argmax(points @ centres.T, axis=1)
-        centres = np.stack([points[nearest == k].mean(axis=0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
-        centres /= np.maximum(1e-9, np.linalg.norm(centres, axis=1, keepdims=True))
-    return centres
+                found = word_profiles(data, offsets)[1].astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.list_(pa.float32()))], names=["profile"])
+
+    with working_tables(documents.sparkSession, "topics") as store:
+        points = store(documents.select(F.col(text_column).alias("text")).where("text IS NOT NULL").mapInArrow(profiles, "profile array<float>"))
+        starts = points.distinct().orderBy(F.xxhash64("profile"), "profile").limit(START_TEXTS)
+        centres = np.array([r[0] for r in starts.collect()], dtype=np.float64)
+        if len(centres) == 0:
+            return np.zeros((1, DIMENSIONS))
+        centres = _spread_out(centres, topics)
+        for _ in range(rounds):
+            moved = _mean_profiles(points, centres)
+            still = np.allclose(moved, centres, atol=1e-3)
+            centres = moved
+            if still:
+                break
+        return centres
+
+
+def _spread_out(profiles: np.ndarray, n: int) -> np.ndarray:
+    """Up to ``n`` of the profiles, each as far as possible from those before."""
+    picked = [0]
+    near = profiles @ profiles[0]
+    while len(picked) < min(n, len(profiles)):
+        picked.append(int(near.argmin()))
+        near = np.maximum(near, profiles @ profiles[picked[-1]])
+    return profiles[picked]
+
+
+def _mean_profiles(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The unit vector of the sum of all profiles nearest to each centre."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(centres.shape)
+        for batch in batches:
+            profiles = batch.column("profile").flatten().to_numpy().reshape(-1, DIMENSIONS).astype(np.float64)
+            np.add.at(sums, np.argmax(profiles @ centres.T, axis=1), profiles)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(list(sums), pa.list_(pa.float64()))], names=["centre", "sums"])
+
+    rows = points.mapInArrow(add, "centre long, sums array<double>").groupBy("centre").agg(*(F.sum(F.col("sums")[i]) for i in range(DIMENSIONS))).collect()
+    out = centres.copy()
+    for row in rows:
+        length = np.linalg.norm(row[1:])
+        if length > 0:
+            # Sums differ in their last digits with the order of tasks.
+            out[row[0]] = np.round(np.array(row[1:]) / length, 9)
+    return out
 
 
 def with_topics(documents: DataFrame, centres: np.ndarray, *, text_column: str = "text") -> DataFrame:
@@ -84,8 +122,9 @@ def rake(cells: DataFrame, margins: dict[str, dict | float]) -> DataFrame:
     tokens of each value raised to it, so that 1 keeps the corpus as it is and 0 evens it out.
     Where margins contradict each other, fitting ends when it gets no nearer; the last one is met.
     """
-    everything = F.sum("tokens").over(Window.partitionBy(F.lit(0)))
-    cells = stored(cells.where("tokens > 0").withColumn("weight", F.col("tokens") / everything), "mixing")
+    cells = stored(cells.where("tokens > 0"), "mixing")
+    everything = cells.agg(F.sum("tokens")).first()[0] or 1
+    cells = cells.withColumn("weight", F.col("tokens") / F.lit(everything))
     targets = {}
     for name, margin in margins.items():
         if isinstance(margin, dict):

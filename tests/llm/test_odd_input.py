@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from netpulse.llm import byte_pairs, line_duplicates, page_text, top_scores
+from netpulse.llm import byte_pairs, line_duplicates, mixing, page_text, top_scores
 from netpulse.llm.words import first_spans, hash_spans
 from tests.llm.test_text_operators import prose
 
@@ -120,3 +120,16 @@ def test_names_about_comments_are_not_comments():
     assert "*" in page_text.names_of(' class="reader-comments wide"')[1] and "*" in page_text.names_of(" id=commentList")[1]
     assert not any("*" in page_text.names_of(f' class="{name}"')[1] for name in ("has-comments", "comments-open", "recommended", "story"))
     assert re.match("article", next(iter(page_text.blocks("<article class='post'>x</article>")))[0])
+
+
+def test_topics_come_from_all_texts(spark):
+    # Made-up texts in three vocabularies, one of them rare; nulls and repeated rows.
+    words = {k: [f"{k}{i}" for i in range(6)] for k in "abc"}
+    rng = np.random.default_rng(1)
+    rows = [(i, k, " ".join(rng.choice(words[k], 40))) for i, k in enumerate("a" * 1_500 + "b" * 1_500 + "c" * 12)] + [(9_000, "", None), (9_001, "a", "a1 " * 100_000)]
+    documents = spark.createDataFrame(rows, "doc_id long, kind string, text string")
+    centres = mixing.fit_topics(documents, topics=3)
+    found = {(r.kind, r.topic) for r in mixing.with_topics(documents.where("text IS NOT NULL"), centres).select("kind", "topic").distinct().collect()}
+    assert len(found) == 3 == len({t for _, t in found})
+    again = mixing.fit_topics(documents.repartition(7), topics=3)
+    assert np.allclose(np.sort(centres, axis=0), np.sort(again, axis=0), atol=1e-6)
