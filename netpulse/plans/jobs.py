@@ -398,6 +398,11 @@ def unusual_device_hours(spark: SparkSession, folder: str) -> DataFrame:
     return activity_patterns.unusual_device_hours(_logs(spark, folder))
 
 
+def reporting_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a device reported without pausing for over an hour, and the pause before each."""
+    return activity_patterns.reporting_sessions(_logs(spark, folder))
+
+
 def active_devices_by_range(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct devices for every range of days, from daily summaries stored first."""
     ensure_checkpoint_dir(spark)

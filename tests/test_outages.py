@@ -85,3 +85,25 @@ def test_near_ids_are_suggested(spark):
     assert rows_of_spark(found) == [
         ("RTR-A1B-001", "RTR-A1B-002", 1, 3), ("RTR-A1B-001", "RTR-A1B-01", 1, 3), ("SWICH9", "SWITCH9", 1, 1), ("X", "ÄÖ", 2, 1),
     ]
+
+
+def test_sessions_end_after_a_pause_of_more_than_an_hour(spark):
+    rng = random.Random(8)
+    rows, want = [], []
+    for device in ("D1", "D2", "D3"):
+        at, times = START, []
+        for _ in range(120):
+            # Whole hours between reports test the limit itself.
+            at += dt.timedelta(seconds=rng.choice([0, 7, 900, 3599, 3600, 3601, 9000]))
+            times.append(at)
+        rows += [(device, x, "online") for x in times] * 2
+        times = sorted(set(times))
+        sessions = [[times[0]]]
+        for earlier, later in zip(times, times[1:]):
+            if (later - earlier).total_seconds() > 3600:
+                sessions.append([])
+            sessions[-1].append(later)
+        for i, s in enumerate(sessions):
+            want.append((device, s[0], s[-1], len(s), (s[0] - sessions[i - 1][-1]).total_seconds() if i else None))
+    got = activity_patterns.reporting_sessions(_log(spark, rows + [(None, START, "online"), ("D4", None, "online")]))
+    assert rows_of_spark(got) == sorted(want, key=repr)

@@ -12,7 +12,7 @@ from netpulse.operators import chunks, enrich
 from netpulse.plans import etl, inventory
 from netpulse.sources import csv_lines
 from netpulse.sources.jdbc import read_jdbc_table, write_jdbc_table
-from tests.seed import DEVICES, devices_df, logs_df
+from tests.seed import DEVICES, LOGS, devices_df, logs_df, t
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
@@ -80,6 +80,26 @@ def test_etl_failure_keeps_previous_table(spark, scratch_dir):
     assert etl.register_device_activity(spark, out).count() == 10
 
 
+def test_misspelt_ids_are_recovered_once(spark, scratch_dir):
+    url = _derby_url()
+    devices = DEVICES + [DEVICES[0], ("dev106", "Router alto R3", "Harbour"), ("DEV106", "Router alto R3", "Harbour"), (" ", "Modem nova X1", "Harbour")]
+    write_jdbc_table(devices_df(spark, devices), url, "DEVICE_INFO", DERBY)
+    # Ids made up for the test: padded with other white space, in another case, alike two listed ones, blank, unknown.
+    ids = ["dev101", "\u00a0DEV102\t", "\u3000Dev102", "Dev106", "  ", "", "DEV9", None]
+    logs = logs_df(spark, LOGS + [(f"C{i}", d, t(13, i), "offline") for i, d in enumerate(ids)])
+    logs_path, out = os.path.join(scratch_dir, "logs"), os.path.join(scratch_dir, "device_activity")
+    logs.write.parquet(logs_path)
+    devices = etl.JdbcTable(url, "DEVICE_INFO", DERBY)
+    before = etl.enrich_activity(spark, logs_path, devices, out).count()
+    for _ in range(2):
+        added = etl.recover_orphan_logs(spark, logs_path, devices, out)
+        assert sorted((r.device_id, r.timestamp.minute) for r in added.collect()) == [("DEV101", 0), ("DEV101", 0), ("DEV102", 1), ("DEV102", 2)]
+        assert etl.register_device_activity(spark, out).count() == before + 4
+    assert {r.device_id: r.offline_count for r in etl.status_summary_report(spark, out).collect()}["DEV102"] == 2
+    # A new version of the table starts without them.
+    assert etl.enrich_activity(spark, logs_path, devices, out).count() == before
+
+
 def test_etl_from_csv_files(spark, scratch_dir):
     url = _derby_url()
     write_jdbc_table(devices_df(spark), url, "DEVICE_INFO", DERBY)
