@@ -24,6 +24,9 @@ START_TEXTS, TOPIC_ROUNDS = 1_000, 12
 TOLERANCE = 0.01
 ROUNDS_PER_PASS, MAX_PASSES = 4, 10
 
+# Up to this many combinations of source, language and topic are fitted on the driver, in a few MB.
+SMALL_TABLE = 100_000
+
 
 def word_profiles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word counts of a run of texts, and unit vectors of how often hashed words occur."""
@@ -114,13 +117,14 @@ def with_topics(documents: DataFrame, centres: np.ndarray, *, text_column: str =
     return documents.mapInArrow(assign, schema)
 
 
-def rake(cells: DataFrame, margins: dict[str, dict | float]) -> DataFrame:
+def rake(cells: DataFrame, margins: dict[str, dict | float], small: int = SMALL_TABLE) -> DataFrame:
     """Iterative proportional fitting of ``weight`` to the margins of every column named.
 
     ``cells`` has one row for each combination and a ``tokens`` column. A margin is either
     target shares by value (values without one get none), or a power: the shares then follow the
     tokens of each value raised to it, so that 1 keeps the corpus as it is and 0 evens it out.
     Where margins contradict each other, fitting ends when it gets no nearer; the last one is met.
+    A table of up to ``small`` rows is fitted on the driver, a larger one by Spark, with equal weights.
     """
     cells = stored(cells.where("tokens > 0"), "mixing")
     everything = cells.agg(F.sum("tokens")).first()[0] or 1
@@ -137,24 +141,45 @@ def rake(cells: DataFrame, margins: dict[str, dict | float]) -> DataFrame:
     for name, target in targets.items():
         cells = cells.join(target, F.col(name).eqNullSafe(F.col("value"))).drop("value")
     cells = stored(cells, "mixing")
+    fit = _fit_here if cells.count() <= small else _fit_by_spark
     before = None
     for _ in range(MAX_PASSES):
-        for _ in range(ROUNDS_PER_PASS):
-            off = F.lit(0.0)
-            for name in margins:
-                cells = cells.withColumn("share", F.sum("weight").over(Window.partitionBy(name)))
-                ratio = F.when(F.col("share") > 0, F.col(f"target_{name}") / F.col("share")).otherwise(0.0)
-                cells = cells.withColumn("ratio", ratio).withColumn("weight", F.col("weight") * F.col("ratio"))
-                cells = cells.withColumn("off", F.greatest(off, F.abs(F.col("ratio") - 1)))
-                off = F.col("off")
-        cells = stored(cells.drop("share", "ratio"), "mixing")
-        worst = cells.agg(F.max(F.when(F.col("weight") > 0, F.col("off")))).first()[0] or 0.0
+        cells, worst = fit(cells, list(margins))
         if worst < TOLERANCE or before is not None and worst > 0.8 * before:
             break
         before = worst
     return cells
 
 
+def _fit_here(cells: DataFrame, names: list[str]) -> tuple[DataFrame, float]:
+    """Some rounds of fitting on the driver, and how far the last one still moved a margin."""
+    table = cells.orderBy(*names).toArrow()
+    weight, off = table["weight"].to_numpy(), np.zeros(len(table))
+    margins = [(table[n].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy(), table[f"target_{n}"].to_numpy()) for n in names]
+    for _ in range(ROUNDS_PER_PASS):
+        off = np.zeros(len(table))
+        for value, target in margins:
+            share = np.bincount(value, weight)[value]
+            ratio = np.divide(target, share, out=np.zeros(len(table)), where=share > 0)
+            weight, off = weight * ratio, np.maximum(off, np.abs(ratio - 1))
+    table = table.set_column(table.schema.get_field_index("weight"), "weight", pa.array(weight))
+    return cells.sparkSession.createDataFrame(table, cells.schema), float(off[weight > 0].max(initial=0.0))
+
+
+def _fit_by_spark(cells: DataFrame, names: list[str]) -> tuple[DataFrame, float]:
+    """The same rounds over a table of any size; each margin is a grouped sum."""
+    for _ in range(ROUNDS_PER_PASS):
+        off = F.lit(0.0)
+        for name in names:
+            cells = cells.withColumn("share", F.sum("weight").over(Window.partitionBy(name)))
+            ratio = F.when(F.col("share") > 0, F.col(f"target_{name}") / F.col("share")).otherwise(0.0)
+            cells = cells.withColumn("ratio", ratio).withColumn("weight", F.col("weight") * F.col("ratio"))
+            cells = cells.withColumn("off", F.greatest(off, F.abs(F.col("ratio") - 1)))
+            off = F.col("off")
+    cells = stored(cells.drop("share", "ratio"), "mixing")
+    return cells.drop("off"), cells.agg(F.max(F.when(F.col("weight") > 0, F.col("off")))).first()[0] or 0.0
+
+
 def _rates(cells: DataFrame, share: float) -> Column:
     """Chance to keep a document of a cell, so that ``share`` of all tokens is expected to stay.
 

@@ -225,3 +225,14 @@ def test_mixing_meets_margins(spark):
     words = sum(r.tokens for r in kept.collect())
     assert words == pytest.approx(0.5 * sum(20 + i % 9 for i in range(600)), rel=0.15)
     assert mixing.mix_documents(docs.limit(0)).count() == 0
+
+
+def test_margins_fit_alike_on_the_driver_and_in_spark(spark):
+    # Made-up token counts, with null values and a cell without tokens.
+    rows = [(s, lang, t, (7 * i * i) % 900) for i, (s, lang, t) in enumerate((s, lang, t) for s in ("a", "b", None) for lang in ("id", None) for t in range(4))]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic int, tokens long")
+    margins = {"source": {"a": 0.3, "b": 0.7}, "lang": 0.5, "topic": 0.0}
+    here, by_spark = ({(r.source, r.lang, r.topic): r.weight for r in mixing.rake(cells, margins, small=n).collect()} for n in (100, 0))
+    assert here.keys() == by_spark.keys() and len(here) == len(rows) - 1
+    assert all(abs(here[k] - by_spark[k]) < 1e-12 for k in here)
+    assert abs(sum(w for k, w in here.items() if k[0] == "b") - 0.7) < 0.01
