@@ -42,7 +42,7 @@ def fit_topics(documents: DataFrame, *, text_column: str = "text", topics: int =
     """Centres of the word profiles of all texts, by k-means.
 
     A few texts, picked by hash, only give the centres to start from. Each round then assigns every text in
-    its task and sums the profiles by centre, so one row for each centre reaches the driver.
+    its task and sums the profiles by centre, so only the sums reach the driver.
     """
     bound_text_batches(documents)
 
@@ -50,15 +50,16 @@ def fit_topics(documents: DataFrame, *, text_column: str = "text", topics: int =
         for batch in batches:
             for _, _, data, offsets in text_runs(batch.column("text")):
                 found = word_profiles(data, offsets)[1].astype(np.float32)
-                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.list_(pa.float32()))], names=["profile"])
+                yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in found], pa.binary())], names=["profile"])
 
     with working_tables(documents.sparkSession, "topics") as store:
-        points = store(documents.select(F.col(text_column).alias("text")).where("text IS NOT NULL").mapInArrow(profiles, "profile array<float>"))
-        starts = points.distinct().orderBy(F.xxhash64("profile"), "profile").limit(START_TEXTS)
-        centres = np.array([r[0] for r in starts.collect()], dtype=np.float64)
-        if len(centres) == 0:
+        points = store(documents.select(F.col(text_column).alias("text")).where("text IS NOT NULL").mapInArrow(profiles, "profile binary"))
+        key = F.xxhash64("profile")
+        last = points.select(key.alias("key")).distinct().orderBy("key").limit(START_TEXTS).agg(F.max("key")).first()[0]
+        if last is None:
             return np.zeros((1, DIMENSIONS))
-        centres = _spread_out(centres, topics)
+        starts = points.where(key <= last).distinct().orderBy(key, "profile").collect()
+        centres = _spread_out(np.array([np.frombuffer(r[0], np.float32) for r in starts], dtype=np.float64), topics)
         for _ in range(rounds):
             moved = _mean_profiles(points, centres)
             still = np.allclose(moved, centres, atol=1e-3)
@@ -84,18 +85,18 @@ def _mean_profiles(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(centres.shape)
         for batch in batches:
-            profiles = batch.column("profile").flatten().to_numpy().reshape(-1, DIMENSIONS).astype(np.float64)
-            np.add.at(sums, np.argmax(profiles @ centres.T, axis=1), profiles)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(list(sums), pa.list_(pa.float64()))], names=["centre", "sums"])
-
-    rows = points.mapInArrow(add, "centre long, sums array<double>").groupBy("centre").agg(*(F.sum(F.col("sums")[i]) for i in range(DIMENSIONS))).collect()
-    out = centres.copy()
-    for row in rows:
-        length = np.linalg.norm(row[1:])
-        if length > 0:
-            # Sums differ in their last digits with the order of tasks.
-            out[row[0]] = np.round(np.array(row[1:]) / length, 9)
-    return out
+            profiles = np.frombuffer(b"".join(batch.column("profile").to_pylist()), np.float32).reshape(-1, DIMENSIONS).astype(np.float64)
+            nearest = np.argmax(profiles @ centres.T, axis=1)
+            sums += np.stack([profiles[nearest == c].sum(axis=0) for c in range(len(centres))])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], names=["cell", "part"])
+
+    sums = np.zeros(centres.size)
+    for cell, total in points.mapInArrow(add, "cell long, part double").groupBy("cell").agg(F.sum("part")).collect():
+        sums[cell] = total
+    sums = sums.reshape(centres.shape)
+    length = np.linalg.norm(sums, axis=1, keepdims=True)
+    # Sums differ in their last digits with the order of tasks.
+    return np.where(length > 0, np.round(sums / np.maximum(length, 1e-300), 9), centres)
 
 
 def with_topics(documents: DataFrame, centres: np.ndarray, *, text_column: str = "text") -> DataFrame:
