@@ -34,7 +34,9 @@ def suggest_device_ids(missing: DataFrame, logs: DataFrame, devices: DataFrame,
     known = known.join(near_lengths, F.char_length("written") == F.col("n"), "left_semi")
     a = asked.select("*", F.explode(_with_deletions(F.col("wanted"), max_distance)).alias("short"))
     b = known.select("*", F.explode(_with_deletions(F.col("written"), max_distance)).alias("short"))
-    pairs = a.join(b, "short").select("device_id", "questions", "suggested_id", F.levenshtein("wanted", "written").alias("distance")).distinct()
+    # The rows of one id differ in the shortened text only and shrink to a fraction when they are shuffled.
+    # By that size Spark would take one side for small and build a table of all its rows on the driver.
+    pairs = a.hint("merge").join(b, "short").select("device_id", "questions", "suggested_id", F.levenshtein("wanted", "written").alias("distance")).distinct()
     near = pairs.where(F.col("distance") <= max_distance)
     least = near.groupBy("device_id").agg(F.min("distance").alias("distance"))
     return near.join(least, ["device_id", "distance"]).select("device_id", "suggested_id", "distance", "questions")

@@ -107,3 +107,12 @@ def test_sessions_end_after_a_pause_of_more_than_an_hour(spark):
             want.append((device, s[0], s[-1], len(s), (s[0] - sessions[i - 1][-1]).total_seconds() if i else None))
     got = activity_patterns.reporting_sessions(_log(spark, rows + [(None, START, "online"), ("D4", None, "online")]))
     assert rows_of_spark(got) == sorted(want, key=repr)
+
+
+def test_shortened_ids_are_not_gathered_on_the_driver(spark):
+    missing = spark.createDataFrame([("RTR-A01-001", 2, False)], "device_id string, questions long, in_inventory boolean")
+    devices = spark.createDataFrame([("RTR-A01-002", "Router", "Depot")], schemas.DEVICE_INFO)
+    found = suggestions.suggest_device_ids(missing, _log(spark, [("RTR-A01-002", START, "online")]), devices)
+    assert [tuple(r) for r in found.collect()] == [("RTR-A01-001", "RTR-A01-002", 1, 2)]
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [short#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
