@@ -91,7 +91,8 @@ def chat_answer_stream(
 
     A question id is answered once, however often and in however many files it arrives. Every
     micro-batch reads the log and the inventory anew, so answers follow the devices' status. Its
-    requests go to the model in parts of about ``requests_per_part``; the frames of each part can
+    requests go to the model in parts, the first of about ``requests_per_part`` and each later one
+    twice as large as the one before, so that a large batch has few parts. The frames of each part can
     be read while the next one is generated. They are written as partition ``batch=<id>`` and
     ``part=<n>`` of ``out_path``; a retried batch rewrites only its own partitions, and the
     checkpoint makes a restart resume after the last committed batch. A batch's intermediate
@@ -104,9 +105,10 @@ def chat_answer_stream(
         log = materialise(newest_log_rows(read_logs(), DEFAULT_K), path=f"{folder}/log")
         contexts = question_contexts(parse_questions(batch, keep_text=True), log, read_devices(), keep_text=True)
         records = materialise(request_records(build_prompts(contexts), model), path=f"{folder}/requests")
-        parts = -(-records.count() // requests_per_part)
-        for part in range(parts):
-            mine = records.where(F.pmod(F.xxhash64("request_id"), F.lit(parts)) == part)
+        shares = -(-records.count() // requests_per_part)
+        share = F.pmod(F.xxhash64("request_id"), F.lit(shares))
+        for part in range(shares.bit_length()):
+            mine = records.where((share >= 2**part - 1) & (share < 2 ** (part + 1) - 1))
             lines = materialise(generate_chunks(mine, generate), path=f"{folder}/chunks-{part}")
             write_batch_version(gate_chunks(decode_chunk_lines(lines), tag), batch_id, out_path, part=part)
         remove_run_folder(spark, folder)

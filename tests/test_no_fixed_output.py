@@ -147,3 +147,11 @@ def test_chat_stream_answers_repeats_once_in_parts_with_fresh_status(spark, scra
     after = sorted(tuple(r)[:3] for r in again.where("request_id <> 9").collect())
     assert after == before and again.where("request_id = 9").count() > 0
     assert len(reads) == 2
+
+
+def test_a_large_batch_of_questions_has_few_parts(spark, scratch_dir):
+    src, out, ck = (os.path.join(scratch_dir, d) for d in ("in", "frames", "ck"))
+    spark.createDataFrame([(i, "halo") for i in range(40)], schemas.QUESTIONS).coalesce(1).write.parquet(src)
+    frames = answering.chat_answer_stream(spark, src, lambda: logs_df(spark), lambda: devices_df(spark), made_up_model, out, ck, requests_per_part=2)
+    assert frames.select("request_id").distinct().count() == 40
+    assert 1 < spark.read.parquet(out).select("part").distinct().count() <= 5
