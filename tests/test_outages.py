@@ -6,7 +6,7 @@ import random
 from itertools import combinations
 
 from netpulse import schemas
-from netpulse.operators import activity_patterns, outages, suggestions
+from netpulse.operators import activity_patterns, outages, suggestions, timeline
 from netpulse.plans import jobs
 from tests.conftest import data_dir
 from tests.duck import rows_of_duck, rows_of_spark
@@ -116,3 +116,17 @@ def test_shortened_ids_are_not_gathered_on_the_driver(spark):
     assert [tuple(r) for r in found.collect()] == [("RTR-A01-001", "RTR-A01-002", 1, 2)]
     joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [short#" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_a_growing_history_is_cut_into_more_tasks(spark):
+    # Made-up devices that change their status every minute.
+    rows = [(f"D{i % 40}", START + dt.timedelta(minutes=i), ("online", "offline")[i // 40 % 2]) for i in range(4000)]
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        assert timeline.status_intervals(_log(spark, rows)).rdd.getNumPartitions() > 4
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

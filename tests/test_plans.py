@@ -39,9 +39,13 @@ def test_batch_lookups_equal_one_lookup_per_question(spark):
 @pytest.mark.parametrize("name", ["status_intervals", "retrieve_by_model", "gate_chunks", "asked_device_counts"])
 def test_results_do_not_depend_on_shuffle_partitions(spark, name):
     folder = os.path.join(data_dir(), "sf0.01")
+    finely = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    many = spark.conf.get(finely)
     spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set(finely, "3")
     try:
         few = rows_of_spark(getattr(jobs, name)(spark, folder))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set(finely, many)
     assert few == rows_of_spark(getattr(jobs, name)(spark, folder))
