@@ -9,7 +9,7 @@ import time
 
 from netpulse import schemas
 from netpulse.operators import chunks, enrich, traffic
-from netpulse.streaming import activity_streams, gate_stream
+from netpulse.streaming import activity_streams, common, gate_stream
 from tests.seed import devices_df, t
 
 
@@ -155,3 +155,11 @@ def test_gate_goes_on_after_a_stop_and_forgets_idle_requests(spark, scratch_dir)
     run()
     _arrive(spark, lines[4:], src, 1_000_130)
     assert run() == [(1, 2, "a"), (1, 3, "b")]
+
+
+def test_a_long_backlog_is_read_in_batches(spark, scratch_dir, monkeypatch):
+    src, out, ckpt = (os.path.join(scratch_dir, d) for d in ("in", "out", "ckpt"))
+    _write_pieces(_late_logs(spark), src, 3)
+    monkeypatch.setattr(common, "BYTES_PER_BATCH", 1)
+    activity_streams.device_state_stream(spark, src, out, ckpt)
+    assert spark.read.parquet(out).select("batch").distinct().count() == 3
