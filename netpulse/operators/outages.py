@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netpulse.functions.timefmt import seconds_between, utc_day, utc_hour
+from netpulse.operators.generation import materialise
 from netpulse.operators.retrieval import _retrieval_cte
 from netpulse.operators.timeline import STATUS_SEQUENCE_CTE, status_intervals, status_sequence
 
+# From so many failures on, devices are compared as rows of a matrix, in blocks of at most about so many devices and failures.
+OFTEN = 128
+BLOCK_DEVICES = 4_096
+BLOCK_FAILURES = 4_000_000
+FAILURES_PER_TASK = 50_000
+
+PAIRS = "device_a string, device_b string, together bigint, failures_a bigint, failures_b bigint"
+
 
 def location_outage_peaks(logs: DataFrame, devices: DataFrame) -> DataFrame:
     """The most devices of each location that were offline at the same moment of each day, and when.
@@ -46,32 +57,119 @@ def location_outage_peaks(logs: DataFrame, devices: DataFrame) -> DataFrame:
 def devices_failing_together(logs: DataFrame, min_together: int = 3, min_share: float = 0.5, minutes: int = 15) -> DataFrame:
     """Pairs of devices that go offline in the same quarter hours, at least ``min_together`` times and in ``min_share`` of each one's failures.
 
-    Two devices that share enough of their failures also share one of their rarest: with n failures, of which
-    k must be shared, one of the n - k + 1 quarter hours in which the fewest devices failed. Only devices that
-    meet there are compared, so an outage of the whole network makes no pair of all its devices.
+    Comparing all devices that fail in one quarter hour would take a number of pairs that grows with the square
+    of the log. Devices with fewer than ``OFTEN`` failures are compared only if they share three quarter hours out
+    of a choice that every listed pair has to meet in; chance rarely brings two devices together so often. The few
+    others fail together by chance as well, so they are compared as rows of a matrix, block by block.
     """
+    min_together = max(1, min_together)
     quarter = F.floor(F.unix_micros("timestamp") / (minutes * 60_000_000))
     moves = status_sequence(logs).where("changed AND prev_status IS NOT NULL AND status = 'offline'")
-    fails = moves.select("device_id", quarter.alias("quarter")).distinct()
+    fails = materialise(moves.select("device_id", quarter.alias("quarter")).distinct(), "failures")
     sizes = fails.groupBy("quarter").agg(F.count("*").alias("size"))
     # One row per device with all its failures: at most one for each quarter hour of the log.
     by_rarity = F.sort_array(F.collect_list(F.struct("size", "quarter")))
     histories = fails.join(sizes, "quarter").groupBy("device_id").agg(by_rarity.alias("failures")).select(
-        "device_id", F.col("failures.quarter").alias("quarters"), F.size("failures").alias("n")
+        "device_id", F.col("failures.quarter").alias("quarters"), F.size("failures").cast("long").alias("n")
     )
-    needed = F.greatest(F.lit(min_together), F.ceil(F.col("n") * min_share - 1e-9)).cast("int")
-    histories = histories.where(F.col("n") >= min_together)
-    rare = histories.select("device_id", "n", F.explode(F.slice("quarters", F.lit(1), F.col("n") - needed + 1)).alias("quarter"))
-    a, b = (rare.select(F.col("device_id").alias(f"device_{x}"), F.col("n").alias(f"failures_{x}"), "quarter") for x in "ab")
-    alike = (F.col("failures_a") >= min_share * F.col("failures_b")) & (F.col("failures_b") >= min_share * F.col("failures_a"))
-    pairs = a.join(b, "quarter").where((F.col("device_a") < F.col("device_b")) & alike).select("device_a", "device_b").distinct()
+    histories = materialise(histories.where(F.col("n") >= min_together), "failure-histories")
+    return _rarely_failing_pairs(histories, min_together, min_share).union(_often_failing_pairs(histories, min_together, min_share))
+
+
+def _rarely_failing_pairs(histories: DataFrame, min_together: int, min_share: float) -> DataFrame:
+    """The pairs of devices that both have fewer than ``OFTEN`` failures."""
+    pairs = _meetings(histories, min_together, min_share).distinct()
     for x in "ab":
-        pairs = pairs.join(histories.select(F.col("device_id").alias(f"device_{x}"), F.col("quarters").alias(f"quarters_{x}"), F.col("n").cast("long").alias(f"failures_{x}")), f"device_{x}")
+        pairs = pairs.join(histories.select(F.col("device_id").alias(f"device_{x}"), F.col("quarters").alias(f"quarters_{x}"), F.col("n").alias(f"failures_{x}")), f"device_{x}")
     pairs = pairs.withColumn("together", F.size(F.array_intersect("quarters_a", "quarters_b")).cast("long"))
     enough = (F.col("together") >= min_together) & (F.col("together") >= min_share * F.greatest("failures_a", "failures_b"))
     return pairs.where(enough).select("device_a", "device_b", "together", "failures_a", "failures_b")
 
 
+def _meetings(histories: DataFrame, min_together: int, min_share: float) -> DataFrame:
+    """Pairs of rarely failing devices to compare, once or more: all that are to be listed, and few others.
+
+    A pair has to share k quarter hours, which follows from the larger number of failures. With n failures, the
+    first n - k + m by rarity then hold m shared ones. They are dealt out to g groups by hash, and with
+    m = 2 g + 1 one group gets three of them. So devices meet in a set of three from one group, and the number
+    of such sets grows in proportion to n. Where fewer than three have to be shared, the sets are smaller.
+    """
+    together = min(3, max(1, min_together))
+    sizes = []
+    for low in (2**i for i in range(OFTEN.bit_length() - 1)):
+        groups = max(1, max(min_together, math.ceil(min_share * low - 1e-9)) // 4)
+        sizes.append(F.struct(F.lit(low).alias("low"), F.lit(groups).alias("groups"), F.lit((together - 1) * groups + 1).alias("shared")))
+    # Each failure becomes about ten sets, so small files are split before.
+    failures = histories.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    spread = histories.where(F.col("n") < OFTEN).repartition(1 + failures // FAILURES_PER_TASK)
+    # A device has a part for each range, from low to twice low, that the larger number of failures of a pair can be in.
+    parts = spread.select("device_id", "n", "quarters", F.inline(F.array(*sizes))).where(F.col("n") < 2 * F.col("low"))
+    needed = F.greatest(F.lit(min_together), F.ceil(F.greatest("n", "low") * min_share - 1e-9))
+    parts = parts.withColumn("needed", needed.cast("int")).where(F.col("n") >= F.col("needed"))
+    chosen = F.slice("quarters", F.lit(1), (F.col("n") - F.col("needed") + F.col("shared")).cast("int"))
+    parts = parts.select("device_id", "n", "low", "groups", chosen.alias("chosen"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"))
+    rest = F.filter("chosen", lambda q: F.pmod(F.xxhash64(q), F.col("groups")) == F.col("group"))
+    sets = parts.select("device_id", "n", "low", rest.alias("rest"), F.xxhash64("low").alias("met"))
+    for _ in range(together):
+        sets = sets.select("device_id", "n", "low", "met", "rest", F.posexplode("rest").alias("at", "quarter")).select(
+            "device_id", "n", "low", F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), F.xxhash64("met", "quarter").alias("met")
+        )
+    a, b = (sets.select("met", "low", F.col("device_id").alias(f"device_{x}"), F.col("n").alias(f"failures_{x}")) for x in "ab")
+    alike = (F.col("failures_a") >= min_share * F.col("failures_b")) & (F.col("failures_b") >= min_share * F.col("failures_a"))
+    in_range = F.greatest("failures_a", "failures_b") >= F.col("low")
+    # The sets are far larger than the table they come from, so they must never be broadcast by its size.
+    return a.join(b.hint("merge"), ["met", "low"]).where((F.col("device_a") < F.col("device_b")) & alike & in_range).select("device_a", "device_b")
+
+
+def _often_failing_pairs(histories: DataFrame, min_together: int, min_share: float) -> DataFrame:
+    """The pairs in which one device or both have at least ``OFTEN`` failures.
+
+    Devices are dealt out to blocks of bounded size, and each task compares two blocks.
+    """
+    many = histories.where(F.col("n") >= min_share * OFTEN)
+    devices, failures = many.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    blocks = max(1, math.ceil(devices / BLOCK_DEVICES), math.ceil(failures / BLOCK_FAILURES))
+    dealt = many.withColumn("block", F.pmod(F.xxhash64("device_id"), F.lit(blocks)).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    dealt = dealt.select("device_id", "quarters", "n", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
+    return dealt.groupBy("left", "right").applyInArrow(_compare_blocks(min_together, min_share), PAIRS)
+
+
+def _compare_blocks(min_together: int, min_share: float):
+    often, width = OFTEN, 2_048
+
+    def compare(key, table):
+        import numpy as np
+        import pyarrow as pa
+
+        table = table.sort_by("device_id").combine_chunks()
+        n, block = table["n"].to_numpy(), table["block"].to_numpy()
+        left, right = (np.flatnonzero(block == side.as_py()) for side in key)
+        quarters = pa.concat_arrays(table["quarters"].chunks).flatten().to_numpy()
+        _, column = np.unique(quarters, return_inverse=True)
+        order = np.argsort(column, kind="stable")
+        row, column = np.repeat(np.arange(len(n)), n)[order], column[order]
+        together = np.zeros((len(left), len(right)), np.float32)
+        for start in range(0, int(column[-1]) + 1, width):
+            part = slice(*np.searchsorted(column, (start, start + width)))
+            failed = np.zeros((len(n), width), np.float32)
+            failed[row[part], column[part] - start] = 1
+            together += failed[left] @ failed[right].T
+        enough = (together >= min_together) & (together >= min_share * n[left, None]) & (together >= min_share * n[right])
+        enough &= (n[left, None] >= often) | (n[right] >= often)
+        if key[0] == key[1]:
+            enough = np.triu(enough, 1)
+        x, y = np.nonzero(enough)
+        # Rows are sorted by device id, so the smaller row is the smaller id.
+        a, b = np.minimum(left[x], right[y]), np.maximum(left[x], right[y])
+        names = table["device_id"]
+        return pa.table({
+            "device_a": names.take(pa.array(a)), "device_b": names.take(pa.array(b)), "together": together[x, y].astype(np.int64), "failures_a": n[a], "failures_b": n[b],
+        })
+
+    return compare
+
+
 def outage_questions(parsed: DataFrame, arrivals: DataFrame, logs: DataFrame) -> DataFrame:
     """Outages during which users asked about the device, how often, and how soon after the start.
 

@@ -5,6 +5,8 @@ import os
 import random
 from itertools import combinations
 
+import pytest
+
 from netpulse import schemas
 from netpulse.operators import activity_patterns, outages, suggestions, timeline
 from netpulse.plans import jobs
@@ -37,6 +39,37 @@ def test_pairs_that_fail_together_equal_all_pairs(spark):
     assert len(want) > 50 and rows_of_spark(outages.devices_failing_together(_log(spark, rows))) == want
 
 
+@pytest.mark.parametrize("min_together, min_share", [(1, 0.5), (2, 0.3), (3, 0.5), (6, 0.0), (4, 1.0)])
+def test_pairs_with_few_and_many_failures_equal_all_pairs(spark, monkeypatch, min_together, min_share):
+    monkeypatch.setattr(outages, "OFTEN", 32)
+    monkeypatch.setattr(outages, "BLOCK_DEVICES", 15)
+    rng = random.Random(5)
+    fails = {}
+    for device in range(0, 90, 3):
+        common = rng.sample(range(3_000), rng.choice([3, 6, 12, 28, 36, 70]))
+        for i in range(3):
+            fails[f"D{device + i:02}"] = {q for q in common if rng.random() < 0.8} | set(rng.sample(range(3_000), rng.randrange(1, 2 + len(common) // 3)))
+    rows = [(d, START - dt.timedelta(hours=1), "online") for d in fails]
+    for device, quarters in fails.items():
+        for q in quarters:
+            at = START + dt.timedelta(minutes=15 * q)
+            rows += [(device, at, "offline"), (device, at + dt.timedelta(seconds=300), "online")]
+    want = []
+    for a, b in combinations(sorted(fails), 2):
+        n = len(fails[a] & fails[b])
+        if n >= min_together and n >= min_share * max(len(fails[a]), len(fails[b])):
+            want.append((a, b, n, len(fails[a]), len(fails[b])))
+    assert (want or min_share == 1) and rows_of_spark(outages.devices_failing_together(_log(spark, rows), min_together, min_share)) == want
+
+
+def test_devices_that_meet_by_chance_are_not_compared(spark):
+    rng = random.Random(6)
+    fails = [(f"D{i}", rng.sample(range(2_700), rng.randrange(4, 60))) for i in range(600)]
+    met = outages._meetings(spark.createDataFrame([(d, q, len(q)) for d, q in fails], "device_id string, quarters array<bigint>, n bigint"), 3, 0.5).distinct().count()
+    together = sum(not set(a).isdisjoint(b) for (_, a), (_, b) in combinations(fails, 2))
+    assert together > 30_000 and met < together / 100
+
+
 def test_outages_go_on_over_midnight(spark):
     night = START + dt.timedelta(hours=23)
     rows = [("A", night, "offline"), ("B", night, "offline"), ("B", night + dt.timedelta(hours=1), "online"), ("A", START + dt.timedelta(days=2, hours=5), "online"), ("C", START + dt.timedelta(days=1, hours=9), "online")]
