@@ -32,13 +32,22 @@ def decode_chunk_lines(lines: DataFrame) -> DataFrame:
     return classify_chunk_lines(unique)
 
 
-def line_value(line: Column) -> Column:
-    """The JSON value that a whole line holds; NULL for blank and malformed lines."""
+def _with_end_mark(line: Column) -> Column:
+    """A line parsed as the first value of an array that ends with ``END_OF_LINE``; NULL for malformed lines."""
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f', "{END_OF_LINE}"]')))
+
+
+def _whole_value(marked: Column) -> Column:
+    """The value before the end mark, if the mark follows it directly."""
     # The parser stops after the first value. Inside an array with a mark behind it, the whole
     # line has to be that value for the mark to be the second one.
-    both = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f', "{END_OF_LINE}"]')))
-    whole = F.coalesce(F.try_variant_get(both, "$[1]", "string") == END_OF_LINE, F.lit(False))
-    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+    whole = F.coalesce(F.try_variant_get(marked, "$[1]", "string") == END_OF_LINE, F.lit(False))
+    return F.when(whole, F.try_variant_get(marked, "$[0]", "variant"))
+
+
+def line_value(line: Column) -> Column:
+    """The JSON value that a whole line holds; NULL for blank and malformed lines."""
+    return _whole_value(_with_end_mark(line))
 
 
 def ends_stream(line: Column) -> Column:
@@ -46,31 +55,35 @@ def ends_stream(line: Column) -> Column:
     value = line_value(line)
     done = F.try_variant_get(value, "$.done", "variant")
     found = F.startswith(F.schema_of_variant(value), F.lit("OBJECT")) & (F.schema_of_variant(done) == F.lit("BOOLEAN")) & F.try_variant_get(done, "$", "boolean")
-    return F.coalesce(found, F.lit(False))
+    # JSON has one way to write true, so lines without the word need no parsing.
+    return F.coalesce(F.when(F.contains(line, F.lit("true")), found), F.lit(False))
 
 
 def classify_chunk_lines(lines: DataFrame, *more: str) -> DataFrame:
     """``decode_chunk_lines`` without removing repeated lines (for streams, where the
     stateful gate ignores repeats itself); ``more`` columns are kept."""
-    v = line_value(F.col("line"))
-    is_object = F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
-    resp = F.try_variant_get(v, "$.response", "variant")
-    err = F.try_variant_get(v, "$.error", "variant")
-    resp_is_string = F.schema_of_variant(resp) == F.lit("STRING")
+    # Each step is a column of its own: an expression used twice in one step would be computed twice.
+    keys = ["request_id", "seq", *more]
+    marked = lines.select(*keys, "line", _with_end_mark(F.col("line")).alias("_marked"))
+    values = marked.select(*keys, "line", _whole_value(F.col("_marked")).alias("_v"))
+    is_object = F.startswith(F.schema_of_variant("_v"), F.lit("OBJECT"))
+    fields = values.select(
+        *keys, "line",
+        F.when(is_object, F.try_variant_get("_v", "$.response", "variant")).alias("_r"),
+        F.when(is_object, F.try_variant_get("_v", "$.error", "variant")).alias("_e"),
+    )
     kind = (
-        F.when(v.isNull() | ~is_object, "skip")
-        .when(resp.isNotNull() & resp_is_string, "text")
-        .when(resp.isNotNull(), "invalid")
-        .when(err.isNotNull(), "error")
+        F.when(F.schema_of_variant("_r") == F.lit("STRING"), "text")
+        .when(F.col("_r").isNotNull(), "invalid")
+        .when(F.col("_e").isNotNull(), "error")
         .otherwise("skip")
     )
     # A string field takes a string as it is and any other value as JSON text, keys in their order.
     err_text = F.coalesce(F.from_json("line", "error STRING")["error"], F.lit("null"))
-    decoded = lines.select("request_id", "seq", kind.alias("kind"), resp.alias("_r"), err_text.alias("_e"), *more)
-    return decoded.select(
+    return fields.select(*keys, "line", "_r", kind.alias("kind")).select(
         "request_id", "seq", "kind",
-        F.when(F.col("kind") == "text", F.try_variant_get(F.col("_r"), "$", "string")).alias("response"),
-        F.when(F.col("kind") == "error", F.col("_e")).alias("error"), *more,
+        F.when(F.col("kind") == "text", F.try_variant_get("_r", "$", "string")).alias("response"),
+        F.when(F.col("kind") == "error", err_text).alias("error"), *more,
     )
 
 

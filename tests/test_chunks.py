@@ -80,3 +80,9 @@ def test_only_whole_json_objects_count_and_errors_keep_their_text(spark):
         0: skip, 1: skip, 2: skip, 3: skip, 4: ("error", None, '{"b":1.0,"a":2}'), 5: ("error", None, "[1,2.5]"), 6: ("error", None, "null"),
         7: ("error", None, "café"), 8: ("text", "ok", None), 9: skip, 10: skip,
     }
+
+
+def test_each_line_is_parsed_once(spark):
+    lines = spark.createDataFrame([(1, 0, '{"response": "a"}')], "request_id long, seq int, line string")
+    plan = chunks.classify_chunk_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
