@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from netpulse.functions.timefmt import seconds_between, utc_day, utc_hour
 from netpulse.operators.generation import materialise
 from netpulse.operators.retrieval import _retrieval_cte
-from netpulse.operators.timeline import STATUS_SEQUENCE_CTE, status_intervals, status_sequence
+from netpulse.operators.timeline import STATUS_SEQUENCE_CTE, status_intervals, status_reports, status_sequence
 
 # From so many failures on, devices are compared as rows of a matrix, in blocks of at most about so many devices and failures.
 OFTEN = 128
@@ -30,7 +30,7 @@ def location_outage_peaks(logs: DataFrame, devices: DataFrame) -> DataFrame:
     Days have a row if one of the location's devices reported on them.
     """
     places = devices.where("device_id IS NOT NULL AND location IS NOT NULL").select("device_id", "location").distinct()
-    reports = status_sequence(logs).select("device_id", utc_day(F.col("timestamp")).alias("day")).distinct().join(places, "device_id")
+    reports = status_reports(logs).select("device_id", utc_day(F.col("timestamp")).alias("day")).distinct().join(places, "device_id")
     days = reports.select("location", "day").distinct()
     sizes = reports.groupBy("location").agg(F.count_distinct("device_id").alias("devices"))
 

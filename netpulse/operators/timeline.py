@@ -21,6 +21,13 @@ from netpulse.functions.vocabulary import STATUSES
 DEFAULT_BUCKET_SECONDS = 3600
 
 
+def status_reports(logs: DataFrame, statuses: Sequence[str] = STATUSES) -> DataFrame:
+    """The log rows that tell a device's status at a time, copies included."""
+    return logs.where(
+        F.col("device_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("status").isin(list(statuses))
+    ).select("device_id", "timestamp", "status")
+
+
 def status_sequence(
     logs: DataFrame, statuses: Sequence[str] = STATUSES, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
@@ -30,48 +37,49 @@ def status_sequence(
     changed (the row starts a period), run (0-based period index within the device).
     Order within a device: timestamp, then status ascending.
     """
-    keep = (
-        F.col("device_id").isNotNull()
-        & F.col("timestamp").isNotNull()
-        & F.col("status").isin(list(statuses))
-    )
+    # Statuses travel as their place in the alphabet: it sorts alike, and aggregates over numbers need no further sort.
+    names = F.array(*[F.lit(s) for s in sorted(set(statuses))])
     bucket = F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    # One shuffle by (device, bucket) serves the de-duplication, the ordered window and the
-    # join with the bucket table below: all three need rows clustered by these keys.
-    rows = (
-        logs.where(keep)
-        .select("device_id", "timestamp", "status", bucket.alias("bucket"))
-        .repartition("device_id", "bucket")
-        .distinct()
+    # One shuffle by (device, bucket) serves the ordered window and the join with the bucket table
+    # below: both need rows clustered by these keys.
+    rows = status_reports(logs, statuses).select(
+        "device_id", "timestamp", F.array_position(names, F.col("status")).cast("int").alias("code"), bucket.alias("bucket")
+    ).repartition("device_id", "bucket")
+    w = Window.partitionBy("device_id", "bucket").orderBy("timestamp", "code")
+    rows = rows.select(
+        "*", F.lag("code").over(w).alias("local_prev"), F.lead("code").over(w).alias("local_next"),
+        F.lag("timestamp").over(w).alias("prev_timestamp"),
     )
-    w = Window.partitionBy("device_id", "bucket").orderBy("timestamp", "status")
-    rows = rows.withColumn("local_prev", F.lag("status").over(w))
-    local_change = F.col("local_prev").isNotNull() & (F.col("local_prev") != F.col("status"))
-    rows = rows.withColumn("local_changes", F.sum(local_change.cast("long")).over(w))
+    local_change = F.col("local_prev").isNotNull() & (F.col("local_prev") != F.col("code"))
+    up_to_here = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("local_changes", F.sum(local_change.cast("long")).over(up_to_here))
 
     edges = rows.groupBy("device_id", "bucket").agg(
-        F.min(F.struct("timestamp", "status")).getField("status").alias("first_status"),
-        F.max(F.struct("timestamp", "status")).getField("status").alias("last_status"),
+        F.max(F.when(F.col("local_prev").isNull(), F.col("code"))).alias("first_code"),
+        F.max(F.when(F.col("local_next").isNull(), F.col("code"))).alias("last_code"),
         F.max("local_changes").alias("inner_changes"),
     )
     wb = Window.partitionBy("device_id").orderBy("bucket")
-    edges = edges.withColumn("carry_status", F.lag("last_status").over(wb))
-    edge_change = F.col("carry_status").isNull() | (F.col("carry_status") != F.col("first_status"))
+    edges = edges.withColumn("carry_code", F.lag("last_code").over(wb))
+    edge_change = F.col("carry_code").isNull() | (F.col("carry_code") != F.col("first_code"))
     edges = edges.withColumn("edge_change", edge_change.cast("long"))
     edges = edges.withColumn("bucket_changes", F.col("inner_changes") + F.col("edge_change"))
     edges = edges.withColumn(
         "changes_before",
         F.coalesce(F.sum("bucket_changes").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("device_id", "bucket", "carry_status", "edge_change", "changes_before")
+    ).select("device_id", "bucket", "carry_code", "edge_change", "changes_before")
 
-    seq = rows.join(edges, ["device_id", "bucket"])
-    prev = F.coalesce(F.col("local_prev"), F.col("carry_status"))
-    changed = prev.isNull() | (prev != F.col("status"))
+    # Copies of a row follow it directly and change nothing, so they are left out only here.
+    copy = F.col("prev_timestamp").eqNullSafe(F.col("timestamp")) & F.col("local_prev").eqNullSafe(F.col("code"))
+    seq = rows.where(~copy).join(edges, ["device_id", "bucket"])
+    prev = F.coalesce(F.col("local_prev"), F.col("carry_code"))
+    changed = prev.isNull() | (prev != F.col("code"))
     # Periods are numbered by the changes up to and including this row, minus one: the
     # device's first row always counts as a change.
     run = F.col("changes_before") + F.col("edge_change") + F.col("local_changes") - F.lit(1)
     return seq.select(
-        "device_id", "timestamp", "status", prev.alias("prev_status"), changed.alias("changed"), run.alias("run")
+        "device_id", "timestamp", F.element_at(names, F.col("code")).alias("status"),
+        F.when(prev.isNotNull(), F.element_at(names, prev)).alias("prev_status"), changed.alias("changed"), run.alias("run"),
     )
 
 
@@ -95,21 +103,21 @@ def flapping_devices(logs: DataFrame, threshold: int = 3, **kw) -> DataFrame:
 
 
 def _periods(seq: DataFrame) -> DataFrame:
-    periods = seq.groupBy("device_id", "run").agg(
-        F.first("status").alias("status"),
-        F.min("timestamp").alias("started_at"),
-        F.max("timestamp").alias("last_at"),
-        F.count(F.lit(1)).alias("events"),
+    """One row per device and period. The row that starts a period also ends the one before."""
+    no_time = F.lit(None).cast("timestamp")
+    own = F.struct("run", "status", F.col("timestamp").alias("at"), no_time.alias("end"))
+    before = F.struct((F.col("run") - 1).alias("run"), F.col("prev_status").alias("status"), no_time.alias("at"), F.col("timestamp").alias("end"))
+    ends_one = F.col("changed") & F.col("prev_status").isNotNull()
+    parts = seq.select("device_id", F.inline(F.when(ends_one, F.array(own, before)).otherwise(F.array(own))))
+    return parts.groupBy("device_id", "run", "status").agg(
+        F.min("at").alias("started_at"), F.max("at").alias("last_at"), F.count("at").alias("events"), F.min("end").alias("ended_at")
     )
-    nxt = periods.select("device_id", (F.col("run") - 1).alias("run"), F.col("started_at").alias("ended_at"))
-    return periods.join(nxt, ["device_id", "run"], "left")
 
 
 def status_intervals(logs: DataFrame, **kw) -> DataFrame:
     """Maximal runs of unchanged status: start, end (next period's start) and event count.
 
-    The end of period ``r`` is found by an equi-join with period ``r + 1`` of the same
-    device, which spreads by (device, period) rather than by device.
+    Periods are put together by (device, period) rather than by device, so a long history spreads over tasks.
     """
     return _periods(status_sequence(logs, **kw)).select("device_id", "status", "started_at", "ended_at", "events")
 

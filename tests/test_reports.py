@@ -68,3 +68,23 @@ def test_timeline_does_not_depend_on_bucket_size(spark):
         return sorted(tuple(r) for r in timeline.status_intervals(logs, bucket_seconds=bucket).collect())
 
     assert collect(60) == collect(3600) == collect(86400 * 400)
+
+
+def test_status_periods_with_copies_and_equal_times(spark):
+    logs = logs_df(spark, [
+        ("A", "DEV101", t(8, 0), "online"), ("B", "DEV101", t(8, 0), "online"), ("C", "DEV101", t(9, 0), "online"),
+        ("D", "DEV101", t(9, 0), "offline"), ("E", "DEV101", t(9, 30), "online"), ("F", "DEV101", t(9, 30), "online"),
+    ])
+    periods = timeline.status_intervals(logs)
+    assert sorted(tuple(r)[1:] for r in periods.collect()) == [
+        ("offline", t(9, 0), t(9, 0), 1), ("online", t(8, 0), t(9, 0), 1), ("online", t(9, 0), None, 2),
+    ]
+    # Rows are sorted once, and only the table of bucket edges is joined.
+    plan = periods._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+    assert "SortAggregate" not in periods._jdf.queryExecution().executedPlan().toString()
+
+
+def test_days_with_reports_need_no_status_history(spark):
+    logs = logs_df(spark, [("A", "DEV101", t(8, 0), "online"), ("B", "DEV101", t(8, 0), None), ("C", None, t(8, 0), "online"), ("D", "DEV102", None, "online")])
+    assert [tuple(r) for r in timeline.status_reports(logs).collect()] == [("DEV101", t(8, 0), "online")]
