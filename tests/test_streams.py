@@ -6,6 +6,9 @@ import json
 import os
 import random
 import time
+from unittest.mock import Mock
+
+import pandas as pd
 
 from netpulse import schemas
 from netpulse.operators import chunks, enrich, traffic
@@ -163,3 +166,18 @@ def test_a_long_backlog_is_read_in_batches(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(common, "BYTES_PER_BATCH", 1)
     activity_streams.device_state_stream(spark, src, out, ckpt)
     assert spark.read.parquet(out).select("batch").distinct().count() == 3
+
+
+def test_requests_share_a_call_of_the_gate(spark):
+    state = Mock(exists=False, hasTimedOut=False)
+    state.getCurrentWatermarkMs.return_value = 0
+    # Made-up chunks of two answers; the second one's first chunk is still missing.
+    lines = pd.DataFrame({"request_id": [1, 2, 1], "seq": [1, 1, 0], "kind": ["text"] * 3, "content": ["b", "c", "x</think>a"], "arrived_ms": [5, 9, 7]})
+    (frames,) = gate_stream._gate_fn("</think>", 1_000)((0,), iter([lines]), state)
+    assert frames.values.tolist() == [[1, 0, "a", None], [1, 1, "b", None]]
+    state.setTimeoutTimestamp.assert_called_once_with(1_007)
+    # Later only the second request is still waited for.
+    later = Mock(exists=True, hasTimedOut=True, get=state.update.call_args.args[0])
+    later.getCurrentWatermarkMs.return_value = 1_008
+    assert list(gate_stream._gate_fn("</think>", 1_000)((0,), iter([]), later)) == []
+    assert list(json.loads(later.update.call_args.args[0][0])) == ["2"]
