@@ -68,7 +68,9 @@ def hourly_status_stream(
 def read_hourly_status(spark: SparkSession, path: str) -> DataFrame:
     """Final (hour, status) counts from the versioned group rows: each group keeps its newest
     version, then events are summed and devices counted once per hour and status."""
-    rows = spark.read.parquet(path)
+    # Most groups have one version, so summing up before the shuffle would only fill a task's memory.
+    # With these keys, one shuffle serves both aggregations.
+    rows = spark.read.parquet(path).repartition("hour", "status", "device_id")
     newest = rows.groupBy("window_start", "hour", "status", "device_id").agg(
         F.max_by("events", "batch").alias("events")
     )

@@ -181,3 +181,13 @@ def test_requests_share_a_call_of_the_gate(spark):
     later.getCurrentWatermarkMs.return_value = 1_008
     assert list(gate_stream._gate_fn("</think>", 1_000)((0,), iter([]), later)) == []
     assert list(json.loads(later.update.call_args.args[0][0])) == ["2"]
+
+
+def test_versions_of_hourly_counts_are_combined_after_one_shuffle(spark, scratch_dir):
+    rows = [(t(8, 0), t(8, 0), "online", "DEV101", 1, 0), (t(8, 0), t(8, 0), "online", "DEV101", 3, 1), (t(7, 0), t(8, 0), "online", "DEV101", 1, 0), (t(8, 0), t(8, 0), "online", "DEV102", 2, 0)]
+    columns = "window_start timestamp, hour timestamp, status string, device_id string, events long, batch long"
+    spark.createDataFrame(rows, columns).write.partitionBy("batch").parquet(os.path.join(scratch_dir, "counts"))
+    counts = activity_streams.read_hourly_status(spark, os.path.join(scratch_dir, "counts"))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2
+    assert [tuple(r) for r in counts.collect()] == [(t(8, 0), "online", 6, 2)]
