@@ -49,3 +49,11 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, name):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.set(finely, many)
     assert few == rows_of_spark(getattr(jobs, name)(spark, folder))
+
+
+@pytest.mark.parametrize("name, most", [
+    ("open_outages", 0),
+])
+def test_status_histories_are_aggregated_without_further_sorts(spark, name, most):
+    df = getattr(jobs, name)(spark, os.path.join(data_dir(), "sf0.001"))
+    assert df._jdf.queryExecution().executedPlan().toString().count("SortAggregate") <= most
