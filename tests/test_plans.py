@@ -54,6 +54,7 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, name):
 @pytest.mark.parametrize("name, most", [
     ("outage_questions", 2),
     ("flapping_devices", 0),
+    ("location_outage_peaks", 2),
     ("open_outages", 0),
 ])
 def test_status_histories_are_aggregated_without_further_sorts(spark, name, most):
