@@ -55,6 +55,7 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, name):
     ("outage_questions", 2),
     ("flapping_devices", 0),
     ("location_outage_peaks", 2),
+    ("status_transition_counts", 0),
     ("open_outages", 0),
 ])
 def test_status_histories_are_aggregated_without_further_sorts(spark, name, most):
