@@ -26,7 +26,8 @@ def location_outage_peaks(logs: DataFrame, devices: DataFrame) -> DataFrame:
 
     Outages are swept in time: each adds one device at its start and takes it away at its end. The sums
     run within an hour of a location and go on from the hours before, which a small table of one row per
-    location and hour carries over. So neither a large location nor a long history lands in one task.
+    location and hour carries over. Status changes find their location by device and day, as a device has
+    reported on each day it changed. So neither a large location nor a busy device lands in one task.
     Days have a row if one of the location's devices reported on them.
     """
     places = devices.where("device_id IS NOT NULL AND location IS NOT NULL").select("device_id", "location").distinct()
@@ -34,9 +35,10 @@ def location_outage_peaks(logs: DataFrame, devices: DataFrame) -> DataFrame:
     days = reports.select("location", "day").distinct()
     sizes = reports.groupBy("location").agg(F.count_distinct("device_id").alias("devices"))
 
-    outages = status_intervals(logs).where("status = 'offline' AND (ended_at IS NULL OR ended_at > started_at)").join(places, "device_id")
-    ends = F.array(F.struct(F.col("started_at").alias("at"), F.lit(1).alias("change")), F.struct(F.col("ended_at").alias("at"), F.lit(-1).alias("change")))
-    changes = outages.select("location", F.inline(ends)).where("at IS NOT NULL")
+    moves = status_sequence(logs).where("changed AND (status = 'offline' OR prev_status = 'offline')").select(
+        "device_id", utc_day(F.col("timestamp")).alias("day"), F.col("timestamp").alias("at"), F.when(F.col("status") == "offline", 1).otherwise(-1).alias("change")
+    )
+    changes = moves.join(reports, ["device_id", "day"]).select("location", "at", "change")
     # Every reported day has a moment at midnight, where devices still offline from before count.
     midnights = days.select("location", F.col("day").cast("timestamp").alias("at"), F.lit(0).alias("change"))
     moments = changes.union(midnights).groupBy("location", "at").agg(F.sum("change").alias("change")).withColumn("hour", utc_hour(F.col("at")))

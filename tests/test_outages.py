@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -70,6 +71,22 @@ def test_devices_that_meet_by_chance_are_not_compared(spark):
     assert together > 30_000 and met < together / 100
 
 
+def test_outages_of_a_busy_device_find_their_location_day_by_day(spark):
+    rows = [("A", START + dt.timedelta(hours=h), "offline" if h % 2 else "online") for h in range(96)]
+    rows += [("B", START + dt.timedelta(hours=5), "offline"), ("B", START + dt.timedelta(hours=5), "online")]
+    devices = spark.createDataFrame([(d, "m", "x") for d in "AB"], schemas.DEVICE_INFO)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        peaks = outages.location_outage_peaks(_log(spark, rows), devices)
+        joins = re.findall(r"SortMergeJoin \[(.*?)\]", peaks._jdf.queryExecution().executedPlan().toString())
+        found = rows_of_spark(peaks)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert any("device_id" in keys and "day" in keys for keys in joins)
+    assert found == [("x", (START + dt.timedelta(days=i)).date(), 1, START + dt.timedelta(days=i, hours=1), 2) for i in range(4)]
+
+
 def test_outages_go_on_over_midnight(spark):
     night = START + dt.timedelta(hours=23)
     rows = [("A", night, "offline"), ("B", night, "offline"), ("B", night + dt.timedelta(hours=1), "online"), ("A", START + dt.timedelta(days=2, hours=5), "online"), ("C", START + dt.timedelta(days=1, hours=9), "online")]
