@@ -122,7 +122,8 @@ def device_state_stream(
 
 def read_device_state(spark: SparkSession, path: str) -> DataFrame:
     """The state table: each device's newest version among the batch partitions."""
-    rows = spark.read.parquet(path)
+    # Shuffled first, since otherwise each task also sorts all versions that it reads from files.
+    rows = spark.read.parquet(path).repartition("device_id")
     w = Window.partitionBy("device_id").orderBy(F.col("batch").desc())
     newest = rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
     return newest.select("device_id", "last_timestamp", "last_status", "first_timestamp", "events")

@@ -84,6 +84,13 @@ def test_hourly_stream_counts_on_time_rows_and_diverts_late(spark, scratch_dir):
     assert spark.read.parquet(os.path.join(scratch_dir, "late")).count() == logs.count() - on_time.count()
 
 
+def test_device_state_is_read_without_sorting_whole_files(spark, scratch_dir):
+    versions = spark.createDataFrame([("A", t(1, 0), "online", t(1, 0), 1)], "device_id string, last_timestamp timestamp, last_status string, first_timestamp timestamp, events long")
+    common.write_batch_version(versions, 0, scratch_dir)
+    plan = activity_streams.read_device_state(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
 def test_device_state_and_incremental_enrichment(spark, scratch_dir):
     logs = _late_logs(spark)
     src = os.path.join(scratch_dir, "in")
